@@ -1,30 +1,53 @@
-"""Dense, reproducible id assignment without a single-partition window.
+"""Dense, reproducible numbering without a single-partition window.
 
-``row_number()`` over an unpartitioned window moves every row into one
-task.  Instead rows are range-partitioned on the ordering key, numbered
-inside each partition, and shifted by the row counts of the partitions
-before them; the per-partition counts are one small row per partition.
+``row_number()`` over an unpartitioned window moves every row into one task,
+and over a window partitioned by a hot key moves that key into one task.
+Instead rows are range-partitioned on (key, ordering), so a large key is
+spread over several partitions; rows are numbered inside each partition and
+shifted by the row counts that earlier partitions hold for the same key.
+The count table has at most one row per (partition, key) that occurs in it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_sequence(df: DataFrame, order_cols: list[str], name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = start, start+1, ... following ``order_cols`` (which must be unique)."""
+def _cols(items) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in items]
+
+
+def number_rows(
+    df: DataFrame,
+    order: list,
+    name: str,
+    keys: list[str] | None = None,
+    start: int = 1,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``name`` = start, start+1, ... per key group following ``order``.
+
+    ``order`` should make the order total (end with a unique column) so the
+    numbering is reproducible.
+    """
+    keys = keys or []
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    )
+    sort = _cols(keys) + _cols(order)
+    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    inner = Window.partitionBy("_part", *keys).orderBy(*_cols(order))
+    local = ranged.withColumn("_local", F.row_number().over(inner))
+    counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (
-        local.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local") + F.lit(start - 1)).cast("bigint"))
+        local.join(offsets, ["_part", *keys])
+        .withColumn(name, (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint"))
         .drop("_part", "_local", "_offset")
     )
+
+
+def with_sequence(df: DataFrame, order_cols: list, name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = start, start+1, ... over the whole DataFrame following ``order_cols``."""
+    return number_rows(df, order_cols, name, None, start, partitions)

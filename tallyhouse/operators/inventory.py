@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import MONEY
 from tallyhouse.functions.text import nonblank, strip_unicode
 from tallyhouse.operators import stock as stock_ops
-from tallyhouse.operators.ids import with_sequence
+from tallyhouse.operators.ids import number_rows, with_sequence
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "category", "cost_price", "selling_price", "created_at"]
 
@@ -46,9 +46,9 @@ def with_stock(products: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def inventory_report(products: DataFrame, events: DataFrame) -> DataFrame:
-    joined = with_stock(products, events)
+    joined = number_rows(with_stock(products, events), ["name", "id"], "position")
     return joined.select(
-        F.row_number().over(Window.orderBy("name", "id")).cast("bigint").alias("position"),
+        "position",
         "id",
         "sku",
         "name",
@@ -104,8 +104,9 @@ def sales_history(products: DataFrame, events: DataFrame) -> DataFrame:
     sales = sale_events(events).join(
         products.select(F.col("id").alias("product_id"), "sku", "name"), "product_id"
     )
-    return sales.select(
-        F.row_number().over(Window.orderBy(F.desc("ts"), F.desc("seq"))).cast("bigint").alias("position"),
+    numbered = number_rows(sales, [F.desc("ts"), F.desc("seq")], "position")
+    return numbered.select(
+        "position",
         F.col("seq").alias("sale_id"),
         "product_id",
         "sku",
