@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_WIDTH = 1 << 20
+from tallyhouse.operators.replay import range_width
 
 
 def known_events(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -66,8 +66,13 @@ def current_stock(events: DataFrame) -> DataFrame:
     )
 
 
-def stock_ledger(events: DataFrame, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
-    """Each event with the product's level and last update time right after it."""
+def stock_ledger(events: DataFrame, chunk_width: int | None = None) -> DataFrame:
+    """Each event with the product's level and last update time right after it.
+
+    ``chunk_width`` is the width of the ``seq`` ranges; by default the span of
+    ``seq`` is split into a fixed number of ranges.
+    """
+    chunk_width = chunk_width or range_width(events, "seq")
     e = _signed(events).withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_width)).cast("bigint"))
     in_chunk = Window.partitionBy("product_id", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     e = e.withColumn("seg", F.sum(F.col("is_set").cast("int")).over(in_chunk))

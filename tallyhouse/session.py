@@ -46,8 +46,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     is replaced by a new temporary folder, registered for ``checkpoint()``.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if root and not registered:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or registered
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -72,3 +74,32 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python workers.
+
+    Operators that run Python in tasks (``mapInPandas``) refer to functions
+    of this package; the package is zipped once per application and added
+    with ``addPyFile``, the programmatic form of ``--py-files``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tallyhouse-lib-")
+    archive = os.path.join(folder, "tallyhouse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
