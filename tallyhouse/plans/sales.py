@@ -7,8 +7,11 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import sales as ops
+from tallyhouse.plans.publish import JobRun
+from tallyhouse.sources.sales_csv import read_sales_csv, read_sales_text, write_sales_csv
 from tallyhouse.tables import TableSource
 
 
@@ -126,3 +129,59 @@ def currency_convert(spark: SparkSession, root: str, rate: float = 83.2) -> Data
 
 def sales_validation_audit(spark: SparkSession, root: str) -> DataFrame:
     return ops.sales_validation_audit(_sales(spark, root))
+
+
+def sales_csv_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes sale_records as a folder of headered CSV files and returns the written fields as text.
+
+    Each run writes a new folder and then points the export at it, so a rerun
+    replaces what readers see.
+    """
+    run = JobRun(spark, "sales_csv_export", output)
+    write_sales_csv(_sales(spark, root), run.path("sales"))
+    run.publish()
+    return read_sales_text(spark, run.path("sales"))
+
+
+def sales_csv_scan(spark: SparkSession, csv_path: str) -> DataFrame:
+    typed, _ = read_sales_csv(spark, csv_path)
+    return typed
+
+
+REPORT_TABLES = {
+    "monthly": ops.monthly_summary,
+    "yearly": ops.yearly_summary,
+    "category": ops.category_performance,
+    "region": ops.region_revenue,
+    "weekday": ops.weekday_revenue,
+    "quarter": ops.quarterly_revenue,
+    "top_revenue": lambda v: ops.top_products(v, "revenue", 10),
+    "top_quantity": lambda v: ops.top_products(v, "quantity", 10),
+    "key_figures": ops.sales_kpis,
+}
+
+
+def sales_report_job(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """The whole sales analysis run over a folder of daily sale files.
+
+    Reads the files with a declared schema, sets aside unparsable lines and
+    rows without positive revenue (with a reason), writes the valid rows with
+    calendar fields partitioned by month, every report table and the text
+    report, then publishes the run.  Returns the valid rows.
+    """
+    typed, unparsable = read_sales_csv(spark, csv_path)
+    run = JobRun(spark, "sales_report", output)
+    valid = ops.with_calendar(ops.valid_sales(typed))
+    valid.write.partitionBy("year_month").parquet(run.path("valid_sales"))
+    rejects = ops.invalid_sales(typed).select(
+        "sale_id", F.to_json(F.struct(*ops.SALE_COLUMNS)).alias("raw_line"), "reject_reason"
+    ).unionByName(unparsable)
+    run.write(rejects, "rejects")
+    stored = spark.read.parquet(run.path("valid_sales"))
+    for name, build in REPORT_TABLES.items():
+        run.write(build(stored), f"report_{name}")
+    lines = ops.sales_report_lines(stored).select("section", "line_no", "text").orderBy("section", "line_no")
+    lines.coalesce(1).select("text").write.text(run.path("summary_report"))
+    run.publish()
+    cols = [*ops.SALE_COLUMNS, "year", "month", "year_month", "month_name", "quarter", "year_quarter", "weekday"]
+    return spark.read.parquet(run.path("valid_sales")).select(*cols)
