@@ -7,7 +7,7 @@ created_at)``; stock and sales come from the stock event log (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import MONEY
@@ -127,8 +127,12 @@ def insert_products(submissions: DataFrame, order_col: str = "id") -> tuple[Data
     """
     s = submissions.withColumn("key", strip_unicode("sku"))
     blank = F.coalesce(F.col("key"), F.lit("")) == ""
-    first = F.row_number().over(Window.partitionBy("key").orderBy(order_col))
-    ranked = s.withColumn("nth", F.when(blank, F.lit(None)).otherwise(first))
+    # The first submission per key comes from an aggregate, so a key repeated
+    # by a large share of the batch is still counted in parallel.
+    firsts = s.filter(~blank).groupBy("key").agg(F.min(order_col).alias("_first"))
+    ranked = s.join(firsts, "key", "left").withColumn(
+        "nth", F.when(blank, F.lit(None)).when(F.col(order_col) == F.col("_first"), F.lit(1)).otherwise(F.lit(2))
+    )
     accepted = with_sequence(ranked.filter(F.col("nth") == 1), [order_col], "new_id").select(
         "new_id",
         F.col(order_col).alias("source_id"),
@@ -161,8 +165,8 @@ def update_by_key(
     unknown keys do nothing.
     """
     if order:
-        w = Window.partitionBy(key).orderBy(F.desc(order))
-        changes = changes.withColumn("_n", F.row_number().over(w)).filter("_n = 1").drop("_n")
+        last = changes.groupBy(key).agg(F.max(order).alias("_last"))
+        changes = changes.join(last, key).filter(F.col(order) == F.col("_last")).drop("_last")
     current = table.select(key, *[F.col(f).alias(f"_old_{f}") for f in fields if f in table.columns])
     matched = changes.join(current, key, "inner")
     if unique:

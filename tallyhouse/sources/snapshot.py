@@ -62,7 +62,12 @@ def user_documents(users: DataFrame, files: int) -> DataFrame:
     return docs.select(F.to_json(F.struct("users")).alias("value"), "_file")
 
 
-def write_user_documents(users: DataFrame, path: str, files: int = 16) -> None:
+RECORDS_PER_DOCUMENT = 50_000
+
+
+def write_user_documents(users: DataFrame, path: str, files: int | None = None) -> None:
+    """Writes users as documents; by default each document holds about RECORDS_PER_DOCUMENT users."""
+    files = files or max(1, -(-users.count() // RECORDS_PER_DOCUMENT))
     user_documents(users, files).repartition(files, "_file").select("value").write.mode("errorifexists").text(path)
 
 

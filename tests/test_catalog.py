@@ -4,13 +4,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import catalog as ops
 from tallyhouse.operators.grading import grade
-from tallyhouse.plans import catalog
 from tallyhouse.sources import snapshot
 from tallyhouse.sources.weather import flatten_payloads
 from tests.conftest import data_root

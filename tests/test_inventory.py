@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.operators import inventory as inv_ops
 from tallyhouse.operators import stock as stock_ops

@@ -8,7 +8,6 @@ import pandas as pd
 import pytest
 
 from tallyhouse.operators import shop as ops
-from tallyhouse.plans import shop
 from tests.conftest import data_root
 
 METHODS = {"card", "upi", "bank_transfer", "cod"}
