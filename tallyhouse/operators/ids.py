@@ -6,6 +6,12 @@ Instead rows are range-partitioned on (key, ordering), so a large key is
 spread over several partitions; rows are numbered inside each partition and
 shifted by the row counts that earlier partitions hold for the same key.
 The count table has at most one row per (partition, key) that occurs in it.
+
+The range-partitioned rows are read twice (for the counts and for the
+numbering), and range boundaries come from sampling, which may differ
+between two evaluations of a shuffled input; the partitioned rows are
+therefore written once with a reliable ``checkpoint()`` and both reads use
+that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import checkpoint_root
+
 
 def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
@@ -35,7 +43,8 @@ def number_rows(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort = _cols(keys) + _cols(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id())
+    checkpoint_root(spark)
+    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id()).checkpoint()
     inner = Window.partitionBy("_part", *keys).orderBy(*_cols(order))
     local = ranged.withColumn("_local", F.row_number().over(inner))
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
