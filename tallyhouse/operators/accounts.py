@@ -128,7 +128,9 @@ def session_attribution(log: DataFrame, users: DataFrame) -> DataFrame:
         F.col("action") == "logout", F.struct(F.lit(False).alias("live"), F.lit(None).cast("string").alias("user"))
     )
     carried = carry_last(marks, ["token"], "seq", state, "_state", inclusive=False)
-    requests = carried.filter(F.col("action") == "request")
+    # A request without a token belongs to no session.
+    tokenless = log.filter((F.col("action") == "request") & F.col("token").isNull()).select("seq", "token")
+    requests = carried.filter(F.col("action") == "request").select("seq", "token", "_state").unionByName(tokenless, allowMissingColumns=True)
     names = users.select(F.col("username").alias("_u")).distinct().withColumn("_exists", F.lit(True))
     live = F.coalesce(F.col("_state.live"), F.lit(False))
     joined = requests.join(names, F.col("_state.user") == F.col("_u"), "left")
@@ -153,6 +155,9 @@ def reset_redemptions(log: DataFrame, users: DataFrame) -> DataFrame:
     marks = issues.unionByName(redeems).filter(F.col("token").isNotNull())
     issued = F.when(F.col("action") == "issue", F.struct(F.col("ts").alias("at"), F.col("username").alias("user")))
     carried = carry_last(marks, ["token"], "seq", issued, "_issue", inclusive=False).filter(F.col("action") == "redeem")
+    # A redemption without a token matches no issue.
+    tokenless = redeems.filter(F.col("token").isNull()).select("seq", "token", "ts")
+    carried = carried.select("seq", "token", "ts", "_issue").unionByName(tokenless, allowMissingColumns=True)
     limit = F.col("_issue.at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(RESET_TOKEN_MINUTES))
     valid = F.col("_issue").isNotNull() & (F.col("ts") <= limit)
     checked = carried.withColumn("_valid", valid)

@@ -93,7 +93,7 @@ def redemption_model(log, users):
         if r.action == "issue" and r.username in names and r.token is not None:
             issued[r.token] = (_to_utc(r.ts), r.username)
         elif r.action == "redeem":
-            hit = issued.get(r.token)
+            hit = issued.get(r.token) if r.token is not None else None
             if hit and _to_utc(r.ts) <= hit[0] + RESET and r.token not in used:
                 used.add(r.token)
                 out[r.seq] = (r.token, hit[1], "ok")
@@ -107,9 +107,7 @@ def test_redemptions_match_sequential_model(spark, folder):
     root = _folder(folder)
     log, users = _load(root)
     got = {r.seq: (r.token, r.username, r.outcome) for r in accounts.reset_token_redemptions(spark, root).collect()}
-    expected = redemption_model(log, users)
-    expected = {k: v for k, v in expected.items() if v[0] is not None}
-    assert got == expected
+    assert got == redemption_model(log, users)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -121,6 +119,8 @@ def test_sessions_match_sequential_model(spark, folder):
     expected = {}
     for r in log.itertuples():
         if r.token is None:
+            if r.action == "request":
+                expected[r.seq] = (None, None, "expired")
             continue
         if r.action == "session":
             live[r.token] = r.username
