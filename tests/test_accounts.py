@@ -210,3 +210,20 @@ def test_lookups_match_reference_sql(spark, name, folder):
 
     root = _folder(folder)
     assert_same_rows(getattr(accounts, name)(spark, root).collect(), duck_rows(root, reference_sql(name)))
+
+
+def test_redemption_at_exactly_thirty_minutes(spark):
+    t0 = dt.datetime(2026, 5, 1, 9, 0, tzinfo=dt.timezone.utc)
+    # Made-up tokens: one redeemed at exactly 30 minutes, then again; one a second too late.
+    rows = [
+        (1, t0, "issue", "amy", "tok-a"),
+        (2, t0 + RESET, "redeem", None, "tok-a"),
+        (3, t0 + RESET, "redeem", None, "tok-a"),
+        (4, t0, "issue", "amy", "tok-b"),
+        (5, t0 + RESET + dt.timedelta(seconds=1), "redeem", None, "tok-b"),
+        (6, t0, "redeem", None, None),
+    ]
+    log = spark.createDataFrame(rows, "seq long, ts timestamp, action string, username string, token string")
+    users = spark.createDataFrame([("u1", "amy")], "id string, username string")
+    got = {r.seq: (r.username, r.outcome) for r in ops.reset_redemptions(log, users).collect()}
+    assert got == {2: ("amy", "ok"), 3: (None, "invalid"), 5: (None, "invalid"), 6: (None, "invalid")}
