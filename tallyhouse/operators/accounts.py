@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip_unicode
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import checkpoint_root, durable
 from tallyhouse.operators.replay import carry_last, keyed_fold
 
 MAX_FAILURES = 5
@@ -199,7 +199,7 @@ def register_accounts(signups: DataFrame, users: DataFrame, checkpoint: bool = T
         checkpoint_root(signups.sparkSession)
     while True:
         if checkpoint:
-            pending = pending.checkpoint()
+            pending = durable(pending)
         if pending.isEmpty():
             break
         by_user = pending.groupBy("username").agg(F.min("seq").alias("_u_first"))
@@ -207,7 +207,7 @@ def register_accounts(signups: DataFrame, users: DataFrame, checkpoint: bool = T
         ranked = pending.join(by_user, "username").join(by_mail, "email")
         winners = ranked.filter((F.col("seq") == F.col("_u_first")) & (F.col("seq") == F.col("_m_first"))).select("seq", "username", "email")
         if checkpoint:
-            winners = winners.checkpoint()
+            winners = durable(winners)
         accepted_parts.append(winners)
         rest = pending.join(winners.select("seq"), "seq", "left_anti")
         lost = rest.join(winners.select(F.col("username").alias("_wu")), F.col("username") == F.col("_wu"), "left_semi").unionByName(

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import durable
 
 
 def _cols(items) -> list[Column]:
@@ -43,8 +43,7 @@ def number_rows(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     sort = _cols(keys) + _cols(order)
-    checkpoint_root(spark)
-    ranged = df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = durable(df.repartitionByRange(n, *sort).withColumn("_part", F.spark_partition_id()))
     inner = Window.partitionBy("_part", *keys).orderBy(*_cols(order))
     local = ranged.withColumn("_local", F.row_number().over(inner))
     counts = local.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))

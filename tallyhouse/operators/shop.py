@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.replay import carry_last, keyed_fold
-from tallyhouse.session import checkpoint_root
+from tallyhouse.session import durable
 
 # Default payment rules: method, initial receipt status, whether it needs a
 # confirmation, reference prefix and how a confirmation is judged.
@@ -266,8 +266,7 @@ def replay_shop(
     )
     if materialize:
         # The replay feeds several outputs; keep one reliable copy instead of replaying per output.
-        checkpoint_root(spark)
-        out = out.checkpoint()
+        out = durable(out)
 
     event_rows = out.filter(F.col("kind") == "event").select("seq", "product_id", "action", "outcome", "stock_after", "anomaly")
     line_rows = out.filter(F.col("kind") == "line").select("user_id", "seg", "product_id", "quantity", "created_seq")

@@ -15,10 +15,42 @@ def _t(spark: SparkSession, root: str) -> TableSource:
     return TableSource(spark, root)
 
 
+# Replays already materialized in this application, by input file signature.
+_REPLAYS: dict[tuple, ops.ShopReplay] = {}
+
+
+def _signature(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of a table's files."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        f = files.next()
+        entries.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def _replay(spark: SparkSession, root: str, rules: DataFrame | None = None) -> tuple[ops.ShopReplay, DataFrame]:
+    """The shop replay of the tables under ``root``.
+
+    The replay is checkpointed when built; later reports in the same
+    application reuse it while the input files are unchanged, as they would
+    read a materialized table.  Custom payment rules always replay afresh.
+    """
     t = _t(spark, root)
     products = t.shop_products
-    return ops.replay_shop(t.shop_events, products, rules), products
+    if rules is not None:
+        return ops.replay_shop(t.shop_events, products, rules), products
+    key = (
+        spark.sparkContext.applicationId,
+        _signature(spark, t.path("shop_events")),
+        _signature(spark, t.path("shop_products")),
+    )
+    if key not in _REPLAYS:
+        _REPLAYS[key] = ops.replay_shop(t.shop_events, products)
+    return _REPLAYS[key], products
 
 
 def stock_reservation(spark: SparkSession, root: str) -> DataFrame:

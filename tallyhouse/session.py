@@ -103,3 +103,19 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def durable(df):
+    """A reliable checkpoint of ``df`` that computes it only once.
+
+    A reliable checkpoint writes the data in a second job after the first
+    action; keeping the rows cached meanwhile spares that job from running
+    the plan again.  The cache is released once the files are written.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
