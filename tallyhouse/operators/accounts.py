@@ -12,54 +12,17 @@ failed_attempts, locked_until)``, matched on the exact username.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip_unicode
 from tallyhouse.session import checkpoint_root, durable
-from tallyhouse.operators.replay import carry_last, keyed_fold
+from tallyhouse.operators.lockout import replay_known
+from tallyhouse.operators.replay import carry_last
 
 MAX_FAILURES = 5
 LOCK_MINUTES = 15
 RESET_TOKEN_MINUTES = 30
-_MICROS_PER_MINUTE = 60_000_000
-
-
-def lockout_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Replays one user's login, reset and unlock events.
-
-    Rows: (seq, ts_micros, action, password_ok, known, active, failures0, locked0).
-    Yields (seq, action, outcome, failures, locked_until_micros) per event.
-    """
-    failures = None
-    locked = None
-    for seq, ts, action, password_ok, known, active, failures0, locked0 in rows:
-        if failures is None:
-            failures = int(failures0 or 0)
-            locked = locked0
-        if not known:
-            yield (seq, action, "invalid" if action == "login" else "ignored", None, None)
-            continue
-        if action in ("reset", "unlock"):
-            failures, locked = 0, None
-            yield (seq, action, "cleared", failures, locked)
-            continue
-        if not active:
-            yield (seq, action, "invalid", None, None)
-            continue
-        if locked is not None and locked > ts:
-            yield (seq, action, "locked", failures, locked)
-        elif password_ok is True:
-            failures, locked = 0, None
-            yield (seq, action, "ok", failures, locked)
-        else:
-            failures += 1
-            if failures >= MAX_FAILURES:
-                locked = ts + LOCK_MINUTES * _MICROS_PER_MINUTE
-                failures = 0
-            yield (seq, action, "failed", failures, locked)
 
 
 def lockout_replay(events: DataFrame, users: DataFrame) -> DataFrame:
@@ -67,7 +30,9 @@ def lockout_replay(events: DataFrame, users: DataFrame) -> DataFrame:
 
     ``events`` holds (seq, ts, action, username, password_ok) with actions
     login, reset or unlock.  Events of unknown users are settled without
-    replay; the others are replayed per username in seq order.
+    replay; the others are replayed per user in seq order, split at pauses
+    (see :mod:`tallyhouse.operators.lockout`) so one busy user still spreads
+    over many tasks.
     """
     # A username held by several accounts keeps the first one (by id).
     accounts = users.groupBy("username").agg(
@@ -89,14 +54,7 @@ def lockout_replay(events: DataFrame, users: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("locked_until"),
     )
     known = joined.filter(F.col("known")).withColumn("ts_micros", F.unix_micros("ts"))
-    replayed = keyed_fold(
-        known,
-        ["username"],
-        ["seq"],
-        ["seq", "ts_micros", "action", "password_ok", "known", "active", "failures0", "locked0"],
-        lockout_fold,
-        "username string, seq long, action string, outcome string, failures int, locked_micros long",
-    ).select(
+    replayed = replay_known(known).select(
         "seq",
         "username",
         "action",

@@ -227,3 +227,35 @@ def test_redemption_at_exactly_thirty_minutes(spark):
     users = spark.createDataFrame([("u1", "amy")], "id string, username string")
     got = {r.seq: (r.username, r.outcome) for r in ops.reset_redemptions(log, users).collect()}
     assert got == {2: ("amy", "ok"), 3: (None, "invalid"), 5: (None, "invalid"), 6: (None, "invalid")}
+
+
+def test_chunked_lockout_composes_across_ranges(spark, monkeypatch):
+    import random
+
+    from tallyhouse.operators import lockout
+
+    monkeypatch.setattr(lockout, "CHUNKS_PER_RANGE", 3)
+    rng = random.Random(7)
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    # Made-up attempts for two users: bursts of failures with short and long pauses, resets and good logins.
+    for seq in range(1, 1200):
+        t += dt.timedelta(minutes=rng.choice([1, 2, 3, 16, 40]))
+        user = "amy" if seq % 3 else "bob"
+        action = rng.choices(["login", "reset", "unlock"], weights=[30, 1, 1])[0]
+        ok = rng.random() < 0.15
+        rows.append((seq, t, action, user, ok))
+    log = spark.createDataFrame(rows, "seq long, ts timestamp, action string, username string, password_ok boolean")
+    locked0 = t.replace(year=2026, month=1, day=1, hour=5)
+    users = spark.createDataFrame(
+        [("u1", "amy", True, 3, None), ("u2", "bob", True, 0, locked0)],
+        "id string, username string, active boolean, failed_attempts int, locked_until timestamp",
+    )
+    pdf_log = pd.DataFrame(rows, columns=["seq", "ts", "action", "username", "password_ok"]).astype(object)
+    pdf_users = pd.DataFrame(
+        [("u1", "amy", True, 3, None), ("u2", "bob", True, 0, locked0)],
+        columns=["id", "username", "active", "failed_attempts", "locked_until"],
+    ).astype(object)
+    expected, _ = lockout_model(pdf_log, pdf_users)
+    got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in ops.login_outcomes(log, users).collect()}
+    assert got == expected
