@@ -24,9 +24,14 @@ How the work splits:
   a reverse prefix scan assigns it.
 * Payment outcomes depend only on the receipt and the confirmations of one
   reference, so they are aggregations and joins.
-* Only the stock-dependent part is sequential: accepting adds.  It is replayed
-  per product (all products in parallel) together with markers for the
-  checkouts and failed payments that touch the product.
+* Only accepting adds depends on stock.  A first pass assumes every valid
+  add is accepted: cart lines are running sums floored at zero, restocks
+  follow from the lines at checkout, and stock is a running sum per product
+  (all prefix scans, parallel even within one product).  Where that stock
+  never falls below zero at an add, every add was indeed accepted and the
+  pass is exact.  Only products that run short are replayed event by event
+  (products in parallel), with markers for the checkouts and failed payments
+  that touch them.
 """
 
 from __future__ import annotations
@@ -37,7 +42,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.replay import carry_last, keyed_fold
+from tallyhouse.operators.replay import carry_last, keyed_fold, running_sum
 from tallyhouse.session import durable
 
 # Default payment rules: method, initial receipt status, whether it needs a
@@ -206,6 +211,135 @@ def _confirm_outcomes(confirms: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def _optimistic(cart_seg: DataFrame, probe_rows: DataFrame, failures: DataFrame, stock0: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The replay rows of every product assuming each valid add is accepted, and the products that run short.
+
+    With every valid add accepted, a cart line is a running sum floored at
+    zero, restocks follow from the lines at checkout, and stock is a running
+    sum per product.  Where that stock never falls below zero at an add, every
+    add was indeed accepted and these rows are exact; products where it does
+    fall below zero are returned as short, for the sequential replay.
+    """
+    known = F.coalesce(F.col("known"), F.lit(False))
+    q = F.col("quantity")
+    rows = (
+        cart_seg.select("seq", "user_id", "seg", "product_id", "action", "quantity")
+        .unionByName(probe_rows.select("seq", "user_id", "seg", "product_id", F.lit("probe").alias("action"), F.lit(None).cast("long").alias("quantity")))
+        .join(stock0, "product_id", "left")
+        .withColumn("known", known)
+    )
+    valid_add = (F.col("action") == "add") & F.col("known") & (q >= 1)
+    valid_remove = (F.col("action") == "remove") & (q >= 1)
+    rows = rows.withColumns(
+        {
+            "valid_add": F.coalesce(valid_add, F.lit(False)),
+            "valid_remove": F.coalesce(valid_remove, F.lit(False)),
+        }
+    )
+    d = F.when(F.col("valid_add"), q).when(F.col("valid_remove"), -q).otherwise(F.lit(0))
+    line = ["user_id", "seg", "product_id"]
+    upto = Window.partitionBy(*line).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_d", d).withColumn("_s", F.sum("_d").over(upto))
+    # A line floored at zero after each event: running sum minus its lowest negative dip.
+    rows = rows.withColumn("x", F.col("_s") - F.least(F.lit(0), F.min("_s").over(upto)))
+    rows = rows.withColumn("held", F.coalesce(F.lag("x").over(Window.partitionBy(*line).orderBy("seq")), F.lit(0)))
+    created = F.col("valid_add") & (F.col("held") == 0)
+    rows = rows.withColumn("created_seq", F.last(F.when(created, F.col("seq")), ignorenulls=True).over(upto))
+    # Lines, restocks, levels and events all derive from these rows; compute them once.
+    rows = durable(rows)
+    finals = rows.filter(F.col("action") != "probe").groupBy(*line).agg(
+        F.max_by("x", "seq").alias("q"), F.max_by("created_seq", "seq").alias("created_seq")
+    )
+    restocks = failures.join(finals.filter(F.col("seg").isNotNull() & (F.col("q") > 0)), ["user_id", "seg"]).select(
+        "product_id", "seq", "user_id", "seg", F.col("q").alias("quantity")
+    )
+    moves = rows.filter(F.col("action") != "probe").select(
+        "product_id",
+        "seq",
+        F.when(F.col("valid_add"), -q).when(F.col("valid_remove") & F.col("known"), q).otherwise(F.lit(0)).alias("delta"),
+    ).unionByName(restocks.select("product_id", "seq", F.col("quantity").alias("delta")))
+    levels = running_sum(moves.join(stock0.select("product_id"), "product_id", "left_semi"), ["product_id"], "seq", F.col("delta"), "moved")
+    levels = durable(
+        levels.join(stock0.select("product_id", "stock0"), "product_id").withColumn("level", F.col("stock0") + F.col("moved"))
+    )
+    level_at = levels.select("product_id", "seq", "level")
+    short = (
+        rows.filter("valid_add")
+        .select("product_id", "seq")
+        .join(level_at, ["product_id", "seq"])
+        .filter(F.col("level") < 0)
+        .select("product_id")
+        .distinct()
+    )
+    events = rows.filter(F.col("action") != "probe").join(level_at, ["product_id", "seq"], "left").select(
+        "product_id",
+        F.lit("event").alias("kind"),
+        "seq",
+        "action",
+        "user_id",
+        "seg",
+        F.when(F.col("valid_add") | F.col("valid_remove"), F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+        F.when(F.col("known"), F.col("level")).alias("stock_after"),
+        (F.col("valid_remove") & (q > F.col("held"))).alias("anomaly"),
+        "quantity",
+        F.lit(None).cast("long").alias("created_seq"),
+    )
+    lines = finals.filter(F.col("q") > 0).select(
+        "product_id",
+        F.lit("line").alias("kind"),
+        F.col("seg").alias("seq"),
+        F.lit(None).cast("string").alias("action"),
+        "user_id",
+        "seg",
+        F.lit(None).cast("string").alias("outcome"),
+        F.lit(None).cast("long").alias("stock_after"),
+        F.lit(None).cast("boolean").alias("anomaly"),
+        F.col("q").alias("quantity"),
+        "created_seq",
+    )
+    restock_rows = restocks.join(level_at, ["product_id", "seq"]).select(
+        "product_id",
+        F.lit("restock").alias("kind"),
+        "seq",
+        F.lit(None).cast("string").alias("action"),
+        "user_id",
+        "seg",
+        F.lit(None).cast("string").alias("outcome"),
+        F.col("level").alias("stock_after"),
+        F.lit(None).cast("boolean").alias("anomaly"),
+        "quantity",
+        F.lit(None).cast("long").alias("created_seq"),
+    )
+    probes = rows.filter(F.col("action") == "probe").select(
+        "product_id",
+        F.lit("probe").alias("kind"),
+        "seq",
+        F.lit(None).cast("string").alias("action"),
+        "user_id",
+        "seg",
+        F.lit(None).cast("string").alias("outcome"),
+        F.lit(None).cast("long").alias("stock_after"),
+        F.lit(None).cast("boolean").alias("anomaly"),
+        F.col("x").alias("quantity"),
+        F.lit(None).cast("long").alias("created_seq"),
+    )
+    final_stock = levels.groupBy("product_id").agg(F.max_by("level", "seq").alias("stock_after")).select(
+        "product_id",
+        F.lit("stock").alias("kind"),
+        F.lit(None).cast("long").alias("seq"),
+        F.lit(None).cast("string").alias("action"),
+        F.lit(None).cast("string").alias("user_id"),
+        F.lit(None).cast("long").alias("seg"),
+        F.lit(None).cast("string").alias("outcome"),
+        "stock_after",
+        F.lit(None).cast("boolean").alias("anomaly"),
+        F.lit(None).cast("long").alias("quantity"),
+        F.lit(None).cast("long").alias("created_seq"),
+    )
+    out = events.unionByName(lines).unionByName(restock_rows).unionByName(probes).unionByName(final_stock)
+    return out, short
+
+
 def replay_shop(
     events: DataFrame, products: DataFrame, rules: DataFrame | None = None, materialize: bool = True
 ) -> ShopReplay:
@@ -223,7 +357,7 @@ def replay_shop(
     )
     marks = marks.withColumn("neg_seq", -F.col("seq"))
     marks = carry_last(marks, ["user_id"], "neg_seq", F.when(F.col("action") == "checkout", F.col("seq")), "next_ck", inclusive=False)
-    seg_rows = marks.select("seq", "user_id", "action", "product_id", "quantity", F.col("next_ck").alias("seg"))
+    seg_rows = durable(marks.select("seq", "user_id", "action", "product_id", "quantity", F.col("next_ck").alias("seg")))
     cart_seg = seg_rows.filter(F.col("action").isin("add", "remove"))
     probes = seg_rows.filter(F.col("action") == "probe").select("seq", "user_id", "seg")
 
@@ -255,8 +389,12 @@ def replay_shop(
     )
     stream = cart_rows.unionByName(close_rows).unionByName(fail_rows).unionByName(probe_rows)
     stock0 = products.select(F.col("id").alias("product_id"), F.col("stock").alias("stock0"), F.lit(True).alias("known"))
-    stream = stream.join(stock0, "product_id", "left").withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
-    out = keyed_fold(
+    # Products whose stock never runs short are settled in parallel; the rest are replayed per product.
+    optimistic, short = _optimistic(cart_seg, probe_rows, failures, stock0)
+    stream = stream.join(short, "product_id", "left_semi").join(stock0, "product_id", "left").withColumn(
+        "known", F.coalesce(F.col("known"), F.lit(False))
+    )
+    folded = keyed_fold(
         stream,
         ["product_id"],
         ["seq"],
@@ -264,6 +402,7 @@ def replay_shop(
         _fold,
         FOLD_SCHEMA,
     )
+    out = optimistic.join(short, "product_id", "left_anti").unionByName(folded)
     if materialize:
         # The replay feeds several outputs; keep one reliable copy instead of replaying per output.
         out = durable(out)
