@@ -231,15 +231,19 @@ def resolve_identifiers(users: DataFrame) -> DataFrame:
     return best.select("identifier", F.col("b.id").alias("user_id"), F.col("b.kind").alias("matched_on"))
 
 
-def security_state(log: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-event lockout replay including valid reset redemptions, final state per user)."""
-    redeemed = reset_redemptions(log, users).filter(F.col("outcome") == "ok").select(
+def security_state(log: DataFrame, users: DataFrame, redemptions: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(per-event lockout replay including valid reset redemptions, final state per user).
+
+    The replay is materialized once, since both results read it.
+    """
+    redemptions = redemptions if redemptions is not None else reset_redemptions(log, users)
+    redeemed = redemptions.filter(F.col("outcome") == "ok").select(
         "seq", F.col("username"), F.lit("reset").alias("action")
     )
     redeem_rows = log.filter(F.col("action") == "redeem").select("seq", "ts").join(redeemed, "seq").select(
         "seq", "ts", "action", "username", F.lit(None).cast("boolean").alias("password_ok")
     )
-    replay = lockout_replay(login_events(log).unionByName(redeem_rows), users)
+    replay = durable(lockout_replay(login_events(log).unionByName(redeem_rows), users))
     last = replay.filter(F.col("outcome").isin("ok", "failed", "locked", "cleared"))
     final = last.groupBy("username").agg(
         F.max_by(F.struct("failures", "locked_until"), F.col("seq")).alias("s"),

@@ -23,6 +23,10 @@ whose only unknown on entry is the failure counter, one of five values.
 Only the first chunk of a user can start inside a lock from the account
 table; it is replayed from that known state.  A user without pauses is one
 chunk replayed in one pass.
+
+When no user's log exceeds ``tallyhouse.replay.maxKeyRows`` events (checked
+with one small aggregate), each user is simply replayed in one pass instead,
+which needs fewer stages.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.replay import carry_last, keyed_fold, running_sum
+from tallyhouse.operators.replay import carry_last, keyed_fold, key_limit, largest_key, running_sum
+from tallyhouse.session import durable
 
 MAX_FAILURES = 5
 LOCK_MICROS = 15 * 60_000_000
@@ -108,7 +113,7 @@ def _range_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     yield ([s[0] for s in states], [s[1] for s in states], [s[2] for s in states])
 
 
-def _user_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+def _ranges_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Rows: (range, exit failures, exit locks, exit touched).  Entry of each range."""
     f, lock = 0, None
     for rng, exit_f, exit_l, exit_t in rows:
@@ -130,6 +135,16 @@ def _entry_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
         f = exit_f[f]
 
 
+def _user_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Rows: (seq, ts, action, ok, active, failures0, locked0).  One user's whole log in one pass."""
+    failures = locked = None
+    for seq, ts, action, ok, active, failures0, locked0 in rows:
+        if failures is None:
+            failures, locked = int(failures0 or 0), locked0
+        outcome, failures, locked, _ = _step(failures, locked, ts, action, ok, active)
+        yield (seq, action, outcome, failures, locked)
+
+
 def replay_known(known: DataFrame) -> DataFrame:
     """Lockout results of known users' events.
 
@@ -138,18 +153,44 @@ def replay_known(known: DataFrame) -> DataFrame:
     locked_micros) per event.
     """
     k = known.withColumn("ok", F.when(F.col("password_ok"), F.lit(1)).otherwise(F.lit(0)))
+    if largest_key(k, ["username"]) > key_limit(k.sparkSession):
+        return _replay_chunked(k)
+    out = keyed_fold(
+        k,
+        ["username"],
+        ["seq"],
+        ["seq", "ts_micros", "action", "ok", "active", "failures0", "locked0"],
+        _user_fold,
+        "username string, seq long, action string, outcome string, failures int, locked_micros long",
+    )
+    settled = F.col("outcome") != "invalid"
+    return out.select(
+        "seq",
+        "username",
+        "action",
+        "outcome",
+        F.when(settled, F.col("failures")).alias("failures"),
+        F.when(settled, F.col("locked_micros")).alias("locked_micros"),
+    )
+
+
+def _replay_chunked(k: DataFrame) -> DataFrame:
+    """The parallel replay: chunks at pauses, five entry states, composed transfer tables."""
     k = carry_last(k, ["username"], "seq", F.col("ts_micros"), "prev_ts", inclusive=False)
     pause = F.col("prev_ts").isNull() | (
         (F.col("ts_micros") - F.col("prev_ts") >= LOCK_MICROS) & (F.col("locked0").isNull() | (F.col("ts_micros") >= F.col("locked0")))
     )
     k = running_sum(k, ["username"], "seq", pause.cast("long"), "chunk")
-    chunks = keyed_fold(
-        k,
-        ["username", "chunk"],
-        ["seq"],
-        ["seq", "ts_micros", "action", "ok", "active", "failures0", "locked0"],
-        _chunk_fold,
-        CHUNK_SCHEMA,
+    # The chunk results feed both the event picks and the transfer tables; replay the chunks once.
+    chunks = durable(
+        keyed_fold(
+            k,
+            ["username", "chunk"],
+            ["seq"],
+            ["seq", "ts_micros", "action", "ok", "active", "failures0", "locked0"],
+            _chunk_fold,
+            CHUNK_SCHEMA,
+        )
     )
     events = chunks.filter(F.col("kind") == "event")
     tables = chunks.filter(F.col("kind") == "chunk").select(
@@ -161,7 +202,7 @@ def replay_known(known: DataFrame) -> DataFrame:
         "username string, rng long, exit_f array<int>, exit_l array<long>, exit_t array<boolean>",
     )
     range_entries = keyed_fold(
-        ranges, ["username"], ["rng"], ["rng", "exit_f", "exit_l", "exit_t"], _user_fold,
+        ranges, ["username"], ["rng"], ["rng", "exit_f", "exit_l", "exit_t"], _ranges_fold,
         "username string, rng long, entry_f int, entry_l long",
     )
     chunk_entries = keyed_fold(

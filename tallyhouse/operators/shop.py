@@ -31,7 +31,9 @@ How the work splits:
   never falls below zero at an add, every add was indeed accepted and the
   pass is exact.  Only products that run short are replayed event by event
   (products in parallel), with markers for the checkouts and failed payments
-  that touch them.
+  that touch them.  When no product's log exceeds
+  ``tallyhouse.replay.maxKeyRows`` rows, every product is simply replayed
+  event by event, which needs fewer stages.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.replay import carry_last, keyed_fold, running_sum
+from tallyhouse.operators.replay import carry_last, key_limit, keyed_fold, largest_key, running_sum
 from tallyhouse.session import durable
 
 # Default payment rules: method, initial receipt status, whether it needs a
@@ -389,12 +391,13 @@ def replay_shop(
     )
     stream = cart_rows.unionByName(close_rows).unionByName(fail_rows).unionByName(probe_rows)
     stock0 = products.select(F.col("id").alias("product_id"), F.col("stock").alias("stock0"), F.lit(True).alias("known"))
-    # Products whose stock never runs short are settled in parallel; the rest are replayed per product.
-    optimistic, short = _optimistic(cart_seg, probe_rows, failures, stock0)
-    stream = stream.join(short, "product_id", "left_semi").join(stock0, "product_id", "left").withColumn(
-        "known", F.coalesce(F.col("known"), F.lit(False))
-    )
-    folded = keyed_fold(
+    optimistic = None
+    if largest_key(stream, ["product_id"]) > key_limit(spark):
+        # Products whose stock never runs short are settled in parallel; the rest are replayed per product.
+        optimistic, short = _optimistic(cart_seg, probe_rows, failures, stock0)
+        stream = stream.join(short, "product_id", "left_semi")
+    stream = stream.join(stock0, "product_id", "left").withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
+    out = keyed_fold(
         stream,
         ["product_id"],
         ["seq"],
@@ -402,7 +405,8 @@ def replay_shop(
         _fold,
         FOLD_SCHEMA,
     )
-    out = optimistic.join(short, "product_id", "left_anti").unionByName(folded)
+    if optimistic is not None:
+        out = optimistic.join(short, "product_id", "left_anti").unionByName(out)
     if materialize:
         # The replay feeds several outputs; keep one reliable copy instead of replaying per output.
         out = durable(out)

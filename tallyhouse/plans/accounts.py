@@ -52,11 +52,11 @@ def account_security_job(spark: SparkSession, root: str, output: str | None = No
     """
     t = _t(spark, root)
     log, users = t.account_events, t.shop_users
-    replay, state = ops.security_state(log, users)
     run = JobRun(spark, "account_security", output)
+    run.write(ops.reset_redemptions(log, users), "redemptions")
+    replay, state = ops.security_state(log, users, run.read("redemptions"))
     run.write(replay.filter(F.col("action") == "login").select("seq", "username", "outcome", "failures", "locked_until"), "login_outcomes")
     run.write(ops.session_attribution(log, users), "requests")
-    run.write(ops.reset_redemptions(log, users), "redemptions")
     run.write(ops.register_accounts(log.filter(F.col("action") == "signup"), users), "signups")
     run.write(state, "user_state")
     run.publish()

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.operators import accounts as ops
+from tallyhouse.operators.replay import KEY_LIMIT_SETTING
 from tallyhouse.plans import accounts
 from tests.conftest import data_root
 
@@ -75,12 +76,18 @@ def lockout_model(log, users, resets=None):
     return out, state
 
 
+@pytest.mark.parametrize("limit", [None, "0"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_lockout_matches_sequential_model(spark, folder):
+def test_lockout_matches_sequential_model(spark, folder, limit):
     root = _folder(folder)
     log, users = _load(root)
     expected, _ = lockout_model(log, users)
-    got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in accounts.login_lockout(spark, root).collect()}
+    if limit is not None:
+        spark.conf.set(KEY_LIMIT_SETTING, limit)
+    try:
+        got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in accounts.login_lockout(spark, root).collect()}
+    finally:
+        spark.conf.unset(KEY_LIMIT_SETTING)
     assert got == expected
 
 
@@ -235,6 +242,7 @@ def test_chunked_lockout_composes_across_ranges(spark, monkeypatch):
     from tallyhouse.operators import lockout
 
     monkeypatch.setattr(lockout, "CHUNKS_PER_RANGE", 3)
+    spark.conf.set(KEY_LIMIT_SETTING, "0")
     rng = random.Random(7)
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     rows = []
@@ -257,5 +265,8 @@ def test_chunked_lockout_composes_across_ranges(spark, monkeypatch):
         columns=["id", "username", "active", "failed_attempts", "locked_until"],
     ).astype(object)
     expected, _ = lockout_model(pdf_log, pdf_users)
-    got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in ops.login_outcomes(log, users).collect()}
+    try:
+        got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in ops.login_outcomes(log, users).collect()}
+    finally:
+        spark.conf.unset(KEY_LIMIT_SETTING)
     assert got == expected

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse.operators import shop as ops
+from tallyhouse.operators.replay import KEY_LIMIT_SETTING
 from tests.conftest import data_root
 
 METHODS = {"card", "upi", "bank_transfer", "cod"}
@@ -103,14 +104,19 @@ def shop_model(events, products):
     return stock, carts, orders, ev_out, ck_out, cf_out
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=[("sf0.01", None), ("odd", None), ("sf0.01", "0"), ("odd", "0")])
 def case(request, spark):
-    root = _folder(request.param)
+    """Each table set replayed with the default strategy and with the parallel one forced (limit 0)."""
+    folder, limit = request.param
+    root = _folder(folder)
+    if limit is not None:
+        spark.conf.set(KEY_LIMIT_SETTING, limit)
     events = _frame(os.path.join(root, "shop_events.parquet"))
     products = _frame(os.path.join(root, "shop_products.parquet"))
     users = _frame(os.path.join(root, "shop_users.parquet"))
     model = shop_model(events, products)
     replay = ops.replay_shop(spark.read.parquet(os.path.join(root, "shop_events.parquet")), spark.read.parquet(os.path.join(root, "shop_products.parquet")))
+    spark.conf.unset(KEY_LIMIT_SETTING)
     return root, events, products, users, model, replay
 
 
