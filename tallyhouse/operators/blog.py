@@ -281,3 +281,18 @@ def load_with_defaults(posts: DataFrame, as_of=None) -> DataFrame:
 
 def page_count(matches: int, per_page: int = PER_PAGE) -> int:
     return max(1, math.ceil(matches / per_page))
+
+
+def author_activity(posts: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
+    """Per author and month of writing: live posts, their stored views and accepted comments."""
+    live = live_posts(posts).filter(F.col("created_at").isNotNull()).select(
+        F.col("id").alias("post_id"), "author_id", F.date_format("created_at", "yyyy-MM").alias("month"), "views"
+    )
+    accepted = validate_comments(comments, posts, users).filter(F.col("reject_reason").isNull())
+    per_post = accepted.groupBy("post_id").agg(F.count(F.lit(1)).alias("comments"))
+    joined = live.join(per_post, "post_id", "left")
+    return joined.groupBy("author_id", "month").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
+        F.coalesce(F.sum("comments"), F.lit(0)).cast("bigint").alias("comments"),
+    )

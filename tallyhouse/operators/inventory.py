@@ -210,3 +210,25 @@ def lookup_first(table: DataFrame, probes: DataFrame, key: str, order: str, colu
     first = table.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_hit"))
     joined = probes.select(key).distinct().join(first, key, "left")
     return joined.select(key, F.col("_hit").isNotNull().alias("found"), *[F.col(f"_hit.{c}").alias(c) for c in columns])
+
+
+def valuation(products: DataFrame, events: DataFrame) -> DataFrame:
+    """Stock value per category at cost and at selling price.
+
+    Only positive stock has value; products with negative stock (sold ahead of
+    a count) are counted separately.  Products without a category form one
+    group with a NULL category.
+    """
+    stocked = with_stock(products, events)
+    units = F.greatest(F.col("stock"), F.lit(0))
+    return (
+        stocked.groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("products"),
+            F.sum(units).cast("bigint").alias("units"),
+            F.coalesce(F.sum(units * F.col("cost_price")), F.lit(0)).cast("decimal(38,2)").alias("cost_value"),
+            F.coalesce(F.sum(units * F.col("selling_price")), F.lit(0)).cast("decimal(38,2)").alias("retail_value"),
+            F.count_if(F.col("stock") < 0).alias("negative_products"),
+        )
+        .orderBy(F.col("category").asc_nulls_last())
+    )

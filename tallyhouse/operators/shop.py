@@ -567,3 +567,14 @@ def cart_totals(replay: ShopReplay, products: DataFrame, users: DataFrame) -> Da
         F.coalesce(F.col("units"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.col("total"), F.lit(0)).cast("decimal(38,2)").alias("total"),
     )
+
+
+def open_carts(replay: ShopReplay, products: DataFrame) -> DataFrame:
+    """Per product: carts still holding it after the log, units and their value at current prices."""
+    open_lines = replay.lines.filter(F.col("seg").isNull())
+    per_product = open_lines.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("carts"), F.sum("quantity").cast("bigint").alias("units")
+    )
+    return per_product.join(products.select(F.col("id").alias("product_id"), "name", "price"), "product_id", "left").select(
+        "product_id", "name", "carts", "units", (F.col("units") * F.col("price")).cast("decimal(38,2)").alias("value")
+    )

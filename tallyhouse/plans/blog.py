@@ -148,3 +148,8 @@ def blog_activity_job(spark: SparkSession, root: str, output: str | None = None)
     run.write(result, "activity")
     run.publish()
     return run.read("activity")
+
+
+def blog_author_activity(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.author_activity(t.blog_posts, t.blog_comments, t.blog_users)

@@ -131,3 +131,8 @@ def inventory_sync_job(spark: SparkSession, root: str, threshold: int = 5, outpu
     run.write(published.filter("low_stock").select("id", "sku", "name", F.col("stock").alias("quantity")), "low_stock")
     run.publish()
     return run.read("stock")
+
+
+def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.valuation(t.stock_products, t.stock_events)

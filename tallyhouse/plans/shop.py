@@ -138,3 +138,9 @@ def shop_order_job(spark: SparkSession, root: str, output: str | None = None) ->
     run.write(deltas, "stock_returns")
     run.publish()
     return run.read("stock")
+
+
+def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Carts left open after the whole log, per product, with units and value at current prices."""
+    replay, products = _replay(spark, root)
+    return ops.open_carts(replay, products)

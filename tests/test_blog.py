@@ -132,3 +132,26 @@ def test_view_counts_count_each_seq_once(spark):
     )
     got = sorted(tuple(r) for r in ops.view_counts(posts, hits).collect())
     assert got == [(1, 2, t0 + dt.timedelta(hours=2)), (4, 2, t0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_author_activity_matches_python(spark, folder):
+    root = _folder(folder)
+    posts = pd.read_parquet(os.path.join(root, "blog_posts.parquet"), dtype_backend="numpy_nullable")
+    comments = pd.read_parquet(os.path.join(root, "blog_comments.parquet"), dtype_backend="numpy_nullable")
+    posts = posts.astype(object).where(posts.notna(), None)
+    comments = comments.astype(object).where(comments.notna(), None)
+    live_ids = {r.id for r in posts.itertuples() if r.is_deleted is False}
+    accepted = {}
+    for c in comments.itertuples():
+        if c.post_id in live_ids and _strip(c.body):
+            accepted[c.post_id] = accepted.get(c.post_id, 0) + 1
+    expected = {}
+    for r in posts.itertuples():
+        if r.is_deleted is not False or r.created_at is None:
+            continue
+        key = (r.author_id, r.created_at.strftime("%Y-%m"))
+        n, v, k = expected.get(key, (0, 0, 0))
+        expected[key] = (n + 1, v + (r.views or 0), k + accepted.get(r.id, 0))
+    got = {(r.author_id, r.month): (r.posts, r.views, r.comments) for r in blog.blog_author_activity(spark, root).collect()}
+    assert got == expected

@@ -12,7 +12,7 @@ from tallyhouse.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_root
 
-SQL_QUERIES = ["inventory_report", "low_stock_report", "sales_history", "sale_posting", "keyed_upsert", "stock_ledger", "constraint_audit"]
+SQL_QUERIES = ["inventory_report", "low_stock_report", "sales_history", "sale_posting", "keyed_upsert", "stock_ledger", "constraint_audit", "inventory_valuation"]
 
 
 def _folder(name):

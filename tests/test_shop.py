@@ -203,3 +203,17 @@ def test_reference_scenarios(spark):
     assert {r.product_id: r.stock for r in replay.stock.collect()} == {"p1": 4, "p2": 2, "p3": 2}
     result, _ = ops.order_reconciliation(replay, products)
     assert {r.order_id: r.status for r in result.collect()} == {"o1": "paid", "o2": "paid", "o3": "failed"}
+
+
+def test_open_carts_per_product(spark, case):
+    root, events, products, users, model, replay = case
+    _, carts, _, _, _, _ = model
+    price = {p.id: p.price for p in products.itertuples()}
+    expected = {}
+    for c in carts.values():
+        for p, q in c.items():
+            n, u = expected.get(p, (0, 0))
+            expected[p] = (n + 1, u + q)
+    spark_products = spark.read.parquet(os.path.join(root, "shop_products.parquet"))
+    got = {r.product_id: (r.carts, r.units, r.value) for r in ops.open_carts(replay, spark_products).collect()}
+    assert got == {p: (n, u, price[p] * u) for p, (n, u) in expected.items()}
