@@ -86,6 +86,7 @@ class ShopReplay:
     checkouts: DataFrame  # every checkout: seq, user_id, method, order_id, reference, outcome fields
     confirmations: DataFrame  # per confirm: seq, reference, method, outcome, ack, anomaly, order_id
     restocks: DataFrame  # per failed payment and product: seq, order_id, product_id, quantity
+    restock_levels: DataFrame  # per restock: seq, product_id, stock_after
 
 
 def _fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -456,7 +457,8 @@ def replay_shop(
     restock_rows = out.filter(F.col("kind") == "restock").select("seq", "user_id", "seg", "product_id", "quantity")
     orders = checkout_rows.filter("accepted").select(F.col("seq").alias("seg"), "user_id", "order_id")
     restocks = restock_rows.join(orders, ["user_id", "seg"]).select("seq", "order_id", "product_id", "quantity")
-    return ShopReplay(event_rows, line_rows, stock, checkout_rows, confirmations, restocks)
+    restock_levels = out.filter(F.col("kind") == "restock").select("seq", "product_id", "stock_after")
+    return ShopReplay(event_rows, line_rows, stock, checkout_rows, confirmations, restocks, restock_levels)
 
 
 def cart_contents(replay: ShopReplay) -> DataFrame:
@@ -578,3 +580,12 @@ def open_carts(replay: ShopReplay, products: DataFrame) -> DataFrame:
     return per_product.join(products.select(F.col("id").alias("product_id"), "name", "price"), "product_id", "left").select(
         "product_id", "name", "carts", "units", (F.col("units") * F.col("price")).cast("decimal(38,2)").alias("value")
     )
+
+
+def stock_ledger(replay: ShopReplay) -> DataFrame:
+    """Stock of each known product after every cart event and every restock from a failed payment."""
+    events = replay.events.filter(F.col("stock_after").isNotNull()).select(
+        "seq", "product_id", F.col("action").alias("kind"), "outcome", "stock_after"
+    )
+    restocks = replay.restock_levels.select("seq", "product_id", F.lit("restock").alias("kind"), F.lit("accepted").alias("outcome"), "stock_after")
+    return events.unionByName(restocks)

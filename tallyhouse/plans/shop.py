@@ -144,3 +144,9 @@ def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Carts left open after the whole log, per product, with units and value at current prices."""
     replay, products = _replay(spark, root)
     return ops.open_carts(replay, products)
+
+
+def shop_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of each shop product after every event of the replay, restocks included."""
+    replay, _ = _replay(spark, root)
+    return ops.stock_ledger(replay)

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import shop as ops
 from tallyhouse.operators.replay import KEY_LIMIT_SETTING
@@ -126,6 +127,9 @@ def test_reservations_and_stock(spark, case):
     got = {r.seq: (r.product_id, r.action, r.outcome, r.stock_after, r.anomaly) for r in replay.events.collect()}
     assert got == ev_out
     assert {r.product_id: r.stock for r in replay.stock.collect()} == stock
+    # The last ledger entry of each product is its final stock.
+    ledger = ops.stock_ledger(replay).groupBy("product_id").agg(F.max_by("stock_after", "seq").alias("last"))
+    assert {r.product_id: r["last"] for r in ledger.collect()} == {p: s for p, s in stock.items() if p in {r.product_id for r in ledger.collect()}}
 
 
 def test_cart_contents_and_totals(spark, case):
