@@ -496,30 +496,30 @@ def dashboard_series(valid: DataFrame, top_n: int = 10) -> DataFrame:
         return mask
 
     g = F.col("gid")
+    # Each aggregated row becomes the points of the panels its grouping set feeds.
     panel_rows = [
-        ("top_revenue", only(0), "product", "rev", [F.desc("value"), F.asc("label")]),
-        ("top_quantity", only(0), "product", "qty", [F.desc("value"), F.asc("label")]),
-        ("monthly_revenue", only(1), "year_month", "rev", [F.asc("label")]),
-        ("monthly_count", only(1), "year_month", "cnt", [F.asc("label")]),
-        ("monthly_mean", only(1), "year_month", "rev / cnt", [F.asc("label")]),
-        ("category", only(2), "category", "rev", [F.desc("value"), F.asc("label")]),
-        ("region", only(3), "region", "rev", [F.desc("value"), F.asc("label")]),
-        ("weekday", only(4, 5), "weekday", "rev", [F.asc("sort_key")]),
-        ("quarter", only(6), "year_quarter", "rev", [F.asc("label")]),
+        ("top_revenue", only(0), "product", F.col("rev")),
+        ("top_quantity", only(0), "product", F.col("qty")),
+        ("monthly_revenue", only(1), "year_month", F.col("rev")),
+        ("monthly_count", only(1), "year_month", F.col("cnt")),
+        ("monthly_mean", only(1), "year_month", F.col("rev") / F.col("cnt")),
+        ("category", only(2), "category", F.col("rev")),
+        ("region", only(3), "region", F.col("rev")),
+        ("weekday", only(4, 5), "weekday", F.col("rev")),
+        ("quarter", only(6), "year_quarter", F.col("rev")),
     ]
-    parts = []
-    for panel, gid, label, value, _ in panel_rows:
-        parts.append(
-            grouped.filter((g == gid) & F.col(label).isNotNull()).select(
-                F.lit(panel).alias("panel"),
-                F.col(label).alias("label"),
-                F.expr(value).cast("double").alias("value"),
-                F.coalesce(F.col("day_number"), F.lit(0)).alias("sort_key"),
+    points = F.array(
+        *[
+            F.when(
+                (g == gid) & F.col(label).isNotNull(),
+                F.struct(F.lit(panel).alias("panel"), F.col(label).alias("label"), value.cast("double").alias("value")),
             )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
+            for panel, gid, label, value in panel_rows
+        ]
+    )
+    union = grouped.select(
+        F.explode(F.array_compact(points)).alias("p"), F.coalesce(F.col("day_number"), F.lit(0)).alias("sort_key")
+    ).select("p.panel", "p.label", "p.value", "sort_key")
     order = (
         F.when(F.col("panel").isin("top_revenue", "top_quantity", "category", "region"), -F.col("value"))
         .when(F.col("panel") == "weekday", F.col("sort_key").cast("double"))
