@@ -305,17 +305,31 @@ def category_share(valid: DataFrame) -> DataFrame:
     )
 
 
-def _leader(valid: DataFrame, key: str) -> DataFrame:
-    grouped = valid.filter(F.col(key).isNotNull()).groupBy(key).agg(F.sum("revenue").alias("rev"))
-    return grouped.agg(
-        F.min_by(F.struct(F.col(key).alias("name"), F.col("rev").alias("rev")), F.struct(-F.col("rev"), F.col(key))).alias(key)
+def revenue_leaders(valid: DataFrame) -> DataFrame:
+    """Top product, region and category with their shares, from one grouping-sets aggregate.
+
+    The product, region, category and grand totals are computed in one scan;
+    a second, tiny aggregate picks each leader (ties to the smallest name).
+    """
+    grouped = valid.groupingSets([["product"], ["region"], ["category"], []], "product", "region", "category").agg(
+        F.sum("revenue").alias("rev"), F.grouping_id("product", "region", "category").alias("gid")
     )
+    g = F.col("gid")
 
+    def leader(key: str, gid: int):
+        hit = (g == gid) & F.col(key).isNotNull()
+        return F.min_by(
+            F.when(hit, F.struct(F.col(key).alias("name"), F.col("rev").alias("rev"))),
+            F.when(hit, F.struct(-F.col("rev"), F.col(key))),
+        )
 
-def revenue_leaders(valid: DataFrame) -> DataFrame:
-    total = valid.agg(F.coalesce(sum_money("revenue"), F.lit(0).cast(MONEY_TOTAL)).alias("total_revenue"))
-    joined = total.crossJoin(_leader(valid, "product")).crossJoin(_leader(valid, "region")).crossJoin(_leader(valid, "category"))
-    return joined.select(
+    picked = grouped.agg(
+        F.coalesce(F.max(F.when(g == 7, F.col("rev"))), F.lit(0)).cast(MONEY_TOTAL).alias("total_revenue"),
+        leader("product", 3).alias("product"),
+        leader("region", 5).alias("region"),
+        leader("category", 6).alias("category"),
+    )
+    return picked.select(
         "total_revenue",
         F.col("product.name").alias("top_product"),
         percent(F.col("product.rev"), F.col("total_revenue")).alias("top_product_pct"),
