@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import blog as ops
-from tallyhouse.plans.publish import JobRun
+from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.tables import TableSource
 
 
@@ -96,13 +96,19 @@ def post_soft_delete(spark: SparkSession, root: str, keys: DataFrame) -> DataFra
     return ops.soft_delete(_t(spark, root).blog_posts, keys).select("id", "is_deleted", "views")
 
 
-def category_get_or_create(spark: SparkSession, root: str) -> DataFrame:
-    return ops.category_usage(_t(spark, root).blog_posts)
+def category_get_or_create(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Creates the categories named on posts; publishes the category table and each post's link."""
+    posts = _t(spark, root).blog_posts
+    table, links = ops.categories_from_posts(posts)
+    publish_tables(spark, "post_categories", {"categories": table, "post_links": links}, output)
+    return ops.category_usage(posts)
 
 
-def post_tags_replace(spark: SparkSession, root: str) -> DataFrame:
+def post_tags_replace(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Replaces each post's tag set; publishes the tag table (each name once) and the post-tag bridge."""
     tags, bridge = ops.replace_tags(_t(spark, root).blog_posts.select("id", "tag_text"))
-    return bridge.join(tags, "tag_id").select("post_id", "tag_name", "tag_id")
+    run = publish_tables(spark, "post_tags", {"tags": tags, "post_tags": bridge}, output)
+    return run.read("post_tags").join(run.read("tags"), "tag_id").select("post_id", "tag_name", "tag_id")
 
 
 def table_load_defaults(spark: SparkSession, root: str, as_of=None, output: str | None = None) -> DataFrame:

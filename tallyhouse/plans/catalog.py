@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import catalog as ops
+from tallyhouse.plans.publish import publish_tables
 from tallyhouse.session import scratch_dir
 from tallyhouse.sources import snapshot
 from tallyhouse.tables import TableSource
@@ -19,9 +20,11 @@ def catalog_admission(spark: SparkSession, root: str, categories: DataFrame) ->
     return ops.admit_products(TableSource(spark, root).shop_products, categories)
 
 
-def category_cascade_delete(spark: SparkSession, root: str, keys: DataFrame) -> DataFrame:
+def category_cascade_delete(spark: SparkSession, root: str, keys: DataFrame, output: str | None = None) -> DataFrame:
+    """Products left after deleting categories and all their products; publishes the remaining category table."""
     products = TableSource(spark, root).shop_products
-    _, kept = ops.delete_categories(ops.categories_from_products(products), products, keys)
+    categories, kept = ops.delete_categories(ops.categories_from_products(products), products, keys)
+    publish_tables(spark, "catalog_categories", {"categories": categories}, output)
     return kept.select("id", "category_id")
 
 

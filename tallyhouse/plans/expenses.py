@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import expenses as ops
+from tallyhouse.plans.publish import publish_tables
 from tallyhouse.session import scratch_dir
 from tallyhouse.sources import ledger
 from tallyhouse.streaming import expenses as stream
 from tallyhouse.tables import TableSource
 
 
-def monthly_expenses(spark: SparkSession, root: str) -> DataFrame:
-    clean, _ = ops.clean_and_rejects(TableSource(spark, root).expense_entries)
+def monthly_expenses(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Monthly totals of valid entries; rejected entries are published with line_no and reason."""
+    clean, rejects = ops.clean_and_rejects(TableSource(spark, root).expense_entries)
+    publish_tables(spark, "expense_rejects", {"rejects": rejects}, output)
     return ops.monthly_totals(clean)
 
 

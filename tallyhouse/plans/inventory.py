@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import audit
 from tallyhouse.operators import inventory as ops
 from tallyhouse.operators import stock as stock_ops
-from tallyhouse.plans.publish import JobRun
+from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.tables import TableSource
 
 
@@ -35,8 +35,21 @@ def sales_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.sales_history(t.stock_products, t.stock_events)
 
 
-def sale_posting(spark: SparkSession, root: str) -> DataFrame:
-    recorded, _ = ops.post_sales(_t(spark, root).stock_events)
+def sale_posting(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Records a batch of sales; publishes the sales, rejects and the stock lowered by the units sold."""
+    t = _t(spark, root)
+    recorded, rejects = ops.post_sales(t.stock_events)
+    levels = stock_ops.current_stock(stock_ops.known_events(t.stock_events.filter(F.col("action") != "sale"), t.stock_products))
+    stock = t.stock_products.select(F.col("id").alias("product_id")).join(levels, "product_id", "left").select(
+        "product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("quantity")
+    )
+    known_sales = recorded.join(t.stock_products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
+    publish_tables(
+        spark,
+        "sale_posting",
+        {"sales": recorded, "rejects": rejects, "stock": ops.stock_after_sales(stock, known_sales)},
+        output,
+    )
     return recorded
 
 
@@ -51,13 +64,18 @@ def keyed_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ops.upsert_latest(sets, "product_id", "quantity", "seq")
 
 
-def product_insert(spark: SparkSession, root: str) -> DataFrame:
-    accepted, _ = ops.insert_products(_t(spark, root).stock_products)
+def product_insert(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Inserts products with new skus; publishes the rejects and one stock row per new product."""
+    accepted, rejects = ops.insert_products(_t(spark, root).stock_products)
+    stock = accepted.select(F.col("new_id").alias("product_id"), F.col("stock_quantity").alias("quantity"))
+    publish_tables(spark, "product_insert", {"rejects": rejects, "stock": stock}, output)
     return accepted
 
 
-def keyed_update(spark: SparkSession, root: str, changes: DataFrame, fields: list[str]) -> DataFrame:
-    table, _ = ops.update_by_key(_t(spark, root).stock_products, changes, fields)
+def keyed_update(spark: SparkSession, root: str, changes: DataFrame, fields: list[str], output: str | None = None) -> DataFrame:
+    """The next product table after the changes; rejected changes are published with their reason."""
+    table, rejects = ops.update_by_key(_t(spark, root).stock_products, changes, fields)
+    publish_tables(spark, "product_update", {"rejects": rejects}, output)
     return table
 
 

@@ -83,3 +83,12 @@ def read_published(spark: SparkSession, job: str, table: str, root: str | None =
     if run_dir is None:
         raise FileNotFoundError(f"job {job} has not published yet")
     return spark.read.format(fmt).load(f"{run_dir}/{table}")
+
+
+def publish_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame], output: str | None = None) -> JobRun:
+    """Writes a query's side tables (rejects, quarantines, maintained tables) as one published run."""
+    run = JobRun(spark, job, output)
+    for name, df in tables.items():
+        run.write(df, name)
+    run.publish()
+    return run

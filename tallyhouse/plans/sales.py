@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import sales as ops
-from tallyhouse.plans.publish import JobRun
+from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.sources.sales_csv import read_sales_csv, read_sales_text, write_sales_csv
 from tallyhouse.tables import TableSource
 
@@ -127,8 +127,12 @@ def currency_convert(spark: SparkSession, root: str, rate: float = 83.2) -> Data
     return ops.currency_convert(_sales(spark, root), rate)
 
 
-def sales_validation_audit(spark: SparkSession, root: str) -> DataFrame:
-    return ops.sales_validation_audit(_sales(spark, root))
+def sales_validation_audit(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Rows flagged per quality rule; the flagged rows and their rules are published as a quarantine table."""
+    sales = _sales(spark, root)
+    flagged = ops.flag_sale_quality(sales).filter(F.size("rules") > 0)
+    publish_tables(spark, "sales_quarantine", {"quarantine": flagged}, output)
+    return ops.sales_validation_audit(sales)
 
 
 def sales_csv_export(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -143,8 +147,10 @@ def sales_csv_export(spark: SparkSession, root: str, output: str | None = None)
     return read_sales_text(spark, run.path("sales"))
 
 
-def sales_csv_scan(spark: SparkSession, csv_path: str) -> DataFrame:
-    typed, _ = read_sales_csv(spark, csv_path)
+def sales_csv_scan(spark: SparkSession, csv_path: str, output: str | None = None) -> DataFrame:
+    """Typed sale rows of a folder of sales CSV files; unparsable lines are published with their raw text."""
+    typed, rejects = read_sales_csv(spark, csv_path)
+    publish_tables(spark, "sales_csv_rejects", {"rejects": rejects}, output)
     return typed
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import shop as ops
 from tallyhouse.operators.ids import number_rows
-from tallyhouse.plans.publish import JobRun
+from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.tables import TableSource
 
 
@@ -63,9 +63,11 @@ def cart_contents(spark: SparkSession, root: str) -> DataFrame:
     return ops.cart_contents(replay)
 
 
-def checkout_orders(spark: SparkSession, root: str) -> DataFrame:
+def checkout_orders(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Orders of the accepted checkouts; refused checkouts are published with their reason."""
     replay, products = _replay(spark, root)
-    accepted, _ = ops.checkout_orders(replay, products)
+    accepted, refused = ops.checkout_orders(replay, products)
+    publish_tables(spark, "checkout_rejects", {"rejects": refused}, output)
     return accepted
 
 
@@ -74,9 +76,11 @@ def payment_settlement(spark: SparkSession, root: str) -> DataFrame:
     return replay.confirmations.select("seq", "reference", "method", "outcome", "ack", "anomaly")
 
 
-def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+def order_reconciliation(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Final order statuses; the units returned to each product by failed payments are published."""
     replay, products = _replay(spark, root)
-    result, _ = ops.order_reconciliation(replay, products)
+    result, deltas = ops.order_reconciliation(replay, products)
+    publish_tables(spark, "stock_returns", {"stock_returns": deltas}, output)
     return result
 
 
@@ -90,9 +94,11 @@ def cart_totals(spark: SparkSession, root: str) -> DataFrame:
     return ops.cart_totals(replay, products, _t(spark, root).shop_users)
 
 
-def order_lines(spark: SparkSession, root: str) -> DataFrame:
+def order_lines(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Order items at current prices; lines whose product is missing are published as rejects."""
     replay, products = _replay(spark, root)
-    lines, _ = ops.order_lines(replay, products)
+    lines, missing = ops.order_lines(replay, products)
+    publish_tables(spark, "order_line_rejects", {"rejects": missing}, output)
     return lines
 
 
