@@ -14,7 +14,7 @@ EXACT = [
     "yearly_summary", "average_monthly_revenue", "category_performance", "region_revenue", "weekday_revenue",
     "quarterly_revenue", "top_products_by_revenue", "top_products_by_quantity", "monthly_growth", "yoy_growth",
     "best_worst_month", "revenue_trend", "revenue_concentration", "category_share", "revenue_leaders",
-    "currency_convert", "sales_validation_audit", "dashboard_series",
+    "currency_convert", "sales_validation_audit", "dashboard_series", "executive_summary",
 ]
 
 FOLDERS = ["sf0.01", "odd"]
