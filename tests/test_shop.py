@@ -221,3 +221,18 @@ def test_open_carts_per_product(spark, case):
     spark_products = spark.read.parquet(os.path.join(root, "shop_products.parquet"))
     got = {r.product_id: (r.carts, r.units, r.value) for r in ops.open_carts(replay, spark_products).collect()}
     assert got == {p: (n, u, price[p] * u) for p, (n, u) in expected.items()}
+
+
+def test_shop_order_job_publishes_model_stock(spark, tmp_path):
+    from tallyhouse.plans import publish
+    from tallyhouse.plans import shop as shop_plans
+
+    root = _folder("sf0.01")
+    events = _frame(os.path.join(root, "shop_events.parquet"))
+    products = _frame(os.path.join(root, "shop_products.parquet"))
+    stock, _, orders, _, _, _ = shop_model(events, products)
+    got = {r.product_id: r.stock for r in shop_plans.shop_order_job(spark, root, output=str(tmp_path)).collect()}
+    assert got == stock
+    run = publish.current_run_dir(spark, "shop_orders", str(tmp_path))
+    published = spark.read.parquet(f"{run}/orders")
+    assert published.count() == len(orders)
