@@ -41,30 +41,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return capped.withColumn("target", target).select("source", "place", "source_size", "source_blocks", "target")
 
 
-def _log_factorial(x: str) -> str:
-    """SQL for ln(x!) by Stirling's series, shifted by seven to be exact to about 1e-12 for small x."""
-    z = f"({x} + 8D)"
-    product = " * ".join(f"({x} + {k}D)" for k in range(1, 8))
-    return f"(({z} - 0.5D) * ln({z}) - {z} + 0.9189385332046727D + 1 / (12D * {z}) - 1 / (360D * pow({z}, 3)) + 1 / (1260D * pow({z}, 5)) - ln({product}))"
-
-
 def _hypergeometric(pool: str, marked: str, draws: str, chance: str) -> str:
     """SQL for a hypergeometric number: marked items among ``draws`` from ``pool``, by inversion at ``chance``.
 
-    Walks the values within nine standard deviations of the mean; the rest has a chance below 1e-17.
+    Walks the values within nine standard deviations of the mean (the rest has a chance below 1e-17); each value's
+    weight follows from the one before.
     """
     mean = f"({draws} * 1D * {marked} / {pool})"
     spread = f"(9 * sqrt({mean} * greatest(0D, 1 - {marked} * 1D / {pool}) * ({pool} - {draws}) / greatest({pool} - 1, 1)) + 2)"
     low = f"greatest(0L, {draws} - {pool} + {marked}, cast(floor({mean} - {spread}) as bigint))"
     high = f"least({marked}, {draws}, cast(ceil({mean} + {spread}) as bigint))"
-    weight = lambda k: "-(" + " + ".join(
-        _log_factorial(f"({x})") for x in (k, f"{marked} - {k}", f"{draws} - {k}", f"{pool} - {marked} - {draws} + {k}")
-    ) + ")"
-    middle = f"least(greatest(cast({mean} as bigint), {low}), {high})"
-    terms = f"transform(sequence({low}, {high}), k -> struct(k as k, exp({weight('k')} - ({weight(middle)})) as w))"
+    values = f"sequence({low}, {high})"
+    following = f"a.w * ({marked} - k) * ({draws} - k) / ((k + 1D) * ({pool} - {marked} - {draws} + k + 1))"
+    whole = f"aggregate({values}, named_struct('w', 1D, 'sum', 0D), (a, k) -> named_struct('w', {following}, 'sum', a.sum + a.w), a -> a.sum)"
     return (
-        f"aggregate(array({terms}), {low}, (x, t) -> aggregate(t, named_struct('left', {chance} * aggregate(t, 0D, (s, e) -> s + e.w), 'k', {low}),"
-        " (a, e) -> named_struct('left', a.left - e.w, 'k', if(a.left > 0, e.k, a.k)), a -> a.k))"
+        f"aggregate({values}, named_struct('w', 1D, 'left', {chance} * {whole}, 'at', {low}),"
+        f" (a, k) -> named_struct('w', {following}, 'left', a.left - a.w, 'at', if(a.left > 0, k, a.at)), a -> a.at)"
     )
 
 
@@ -77,16 +69,17 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     nodes = quotas.agg(F.sort_array(F.collect_list(F.struct("place", "quota"))).alias("q")).select(
         F.lit(0).alias("first"), F.lit(shards).alias("width"), F.col("q.place").alias("places"), F.col("q.quota").alias("counts")
     )
-    step = _hypergeometric("s.pool", "c", "s.draws", "u")
+    total = "aggregate(counts, 0L, (s, c) -> s + c)"
+    half = "cast(width / 2 as int)"
+    chance = f"((shiftrightunsigned(xxhash64({seed}, first, width, size(s.taken)), 11) + 0.5D) / {float(1 << 53)}D)"
+    left = (
+        f"aggregate(counts, named_struct('pool', {total}, 'draws', cast(round({total} * 1D * {half} / width) as bigint), 'taken', cast(array() as array<bigint>)),"
+        f" (s, c) -> aggregate(array(if(c = 0 or s.draws = 0, 0L, {_hypergeometric('s.pool', 'c', 's.draws', chance)})), s,"
+        " (z, t) -> named_struct('pool', s.pool - c, 'draws', s.draws - t, 'taken', concat(s.taken, array(t)))), s -> s.taken)"
+    )
+    level = 1
     while shards > 1:
-        half = "cast(width / 2 as int)"
-        total = "aggregate(counts, 0L, (s, c) -> s + c)"
-        chance = f"((shiftrightunsigned(xxhash64({seed}, first, width, size(s.taken)), 11) + 0.5D) / {float(1 << 53)}D)"
-        left = (
-            f"aggregate(counts, named_struct('pool', {total}, 'draws', cast(round({total} * 1D * {half} / width) as bigint), 'taken', cast(array() as array<bigint>)),"
-            f" (s, c) -> aggregate(array(if(s.pool = 0 or c = 0 or s.draws = 0, 0L, {step.replace('u *', chance + ' *', 1)})), s,"
-            " (z, t) -> named_struct('pool', s.pool - c, 'draws', s.draws - t, 'taken', concat(s.taken, array(t)))), s -> s.taken)"
-        )
+        nodes = nodes.repartition(min(level, nodes.sparkSession.sparkContext.defaultParallelism), "first")
         split = nodes.withColumn("taken", F.when(F.col("width") > 1, F.expr(left)).otherwise(F.col("counts")))
         nodes = saved(
             split.select(
@@ -101,7 +94,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
             ).select("n.first", "n.width", "places", "n.counts"),
             "mix-tree",
         )
-        shards = (shards + 1) // 2
+        shards, level = (shards + 1) // 2, level * 2
     return nodes.select(F.col("first").alias("shard"), F.explode(F.arrays_zip("places", "counts")).alias("x")).select(
         F.col("x.places").alias("place"), "shard", F.col("x.counts").alias("n")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import line_chunks, mixing, secrets, simhash
+from tallyhouse.llm import decontaminate, embeddings, line_chunks, mixing, secrets, simhash, substrings
 from tallyhouse.tables import TableSource
 
 
@@ -27,3 +27,19 @@ def repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all documents by source weights takes of each document."""
     return mixing.mix_report(TableSource(spark, root).documents)
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the passages that occurred before, whatever their line breaks."""
+    return substrings.drop_repeated_substrings(TableSource(spark, root).documents)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds, whole or edited."""
+    tables = TableSource(spark, root)
+    return decontaminate.leaks(tables.documents, tables.benchmark)
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and their group."""
+    return embeddings.near_vectors(TableSource(spark, root).embeddings)
