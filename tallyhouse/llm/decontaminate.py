@@ -118,3 +118,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, least_simi
     schema = keyed_schema(docs, "doc_id", "").add(benchmark.schema["item_id"]).add("similarity", "double")
     scored = map_arrow(both.select("doc_id", "item_id", "item_words", "words"), partial(_score, names=schema.names), schema)
     return scored.groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity")).where(F.col("similarity") >= least_similarity)
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the texts that hold a benchmark item; all columns pass through, null doc_ids stay."""
+    found = saved(leaks(docs.select("doc_id", "text"), benchmark).select(F.col("doc_id").alias("_doc")).distinct(), "leak-documents")
+    return docs.join(found, docs.doc_id == F.col("_doc"), "left_anti")

@@ -57,8 +57,8 @@ def repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3) -> DataF
     )
 
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3) -> DataFrame:
-    """``docs`` with repeated multi-line chunks removed from ``text``, plus ``lines_removed``.
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3, count_as: str | None = None) -> DataFrame:
+    """``docs`` with repeated multi-line chunks removed from ``text``; ``count_as`` adds the number of lines removed.
 
     Needs the columns ``doc_id`` and ``text``; all others pass through.  Only the first occurrence of a chunk
     (smallest doc_id, then position) stays.  Single lines and blank chunks are never removed.  A null text stays
@@ -93,5 +93,5 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3) ->
             F.when(changed, F.array_join(F.flatten("_kept"), "\n")).otherwise(F.col("text")).alias("text") if c == "text" else docs[c]
             for c in docs.columns
         ],
-        F.when(changed, lines("_chunks") - lines("_kept")).otherwise(0).alias("lines_removed"),
+        *([F.when(changed, lines("_chunks") - lines("_kept")).otherwise(0).alias(count_as)] if count_as else []),
     )

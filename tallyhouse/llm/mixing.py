@@ -175,3 +175,21 @@ def mix_report(docs: DataFrame) -> DataFrame:
         .join(taken, "row", "left")
         .select("doc_id", "size", "source_size", "target", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("taken", "blocks_taken", "shards")])
     )
+
+
+def mixed_blocks(docs: DataFrame, block_words: int = 256) -> DataFrame:
+    """The mix itself: rows (shard, turn, doc_id, source, block, pass, text), each shard in its shuffled order.
+
+    ``text`` is a stretch of up to ``block_words`` words with the blanks before them.  Texts without words give no row.
+    """
+    numbered = saved(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), "mix-documents")
+    draws, _ = draw_blocks(numbered.select("row", "doc_id", "source", word_count(F.col("text")).alias("size")), block_words)
+    words = numbered.withColumn("words", F.expr(r"regexp_extract_all(text, '[\\x20\\x09-\\x0D]*[^\\x20\\x09-\\x0D]+', 0)"))
+    blocks = words.select(
+        "row", "doc_id", "source",
+        F.posexplode_outer(
+            F.expr(f"transform(sequence(0, (size(words) - 1) div {block_words}), b -> array_join(slice(words, b * {block_words} + 1, {block_words}), ''))")
+        ).alias("block", "text"),
+    )
+    mixed = draws.drop("words").join(blocks, ["row", "block"]).select("shard", "turn", "doc_id", "source", "block", "pass", "text")
+    return mixed.repartition("shard").sortWithinPartitions("shard", "turn")

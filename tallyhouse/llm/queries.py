@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import decontaminate, embeddings, line_chunks, mixing, secrets, simhash, substrings
+from tallyhouse.llm import (
+    decontaminate,
+    embeddings,
+    html_text,
+    language,
+    line_chunks,
+    mixing,
+    secrets,
+    simhash,
+    substrings,
+)
 from tallyhouse.tables import TableSource
 
 
@@ -21,7 +31,7 @@ def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the multi-line passages that occurred before."""
     docs = TableSource(spark, root).documents
-    return line_chunks.drop_repeated_chunks(docs.select("doc_id", "text"))
+    return line_chunks.drop_repeated_chunks(docs.select("doc_id", "text"), count_as="lines_removed")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -43,3 +53,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding with its number of near duplicates and their group."""
     return embeddings.near_vectors(TableSource(spark, root).embeddings)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones outside a held-out quarter."""
+    return language.label_languages(TableSource(spark, root).documents)
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page."""
+    return html_text.extract_main_text(TableSource(spark, root).pages)

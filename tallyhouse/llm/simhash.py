@@ -165,3 +165,13 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest doc_id.
+
+    All columns pass through; rows with a null doc_id stay.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
+    later = found.where("doc_id > component_id").select(F.col("doc_id").alias("_doc"))
+    return docs.join(later, docs.doc_id == F.col("_doc"), "left_anti")
