@@ -11,6 +11,7 @@ from tallyhouse.llm import (
     language,
     line_chunks,
     mixing,
+    repeats,
     secrets,
     simhash,
     substrings,
@@ -63,3 +64,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page."""
     return html_text.extract_main_text(TableSource(spark, root).pages)
+
+
+def earlier_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that earlier documents hold."""
+    return repeats.drop_repeats(TableSource(spark, root).documents).drop("kept")

@@ -11,18 +11,20 @@ INVERSE = pow(FACTOR, -1, 1 << 64)
 #: Byte values that belong to words: ASCII letters and digits, and all bytes of other characters.
 IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
-_powers: dict[int, np.ndarray] = {}
+_known: dict[int, np.ndarray] = {}
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if len(_powers.get(base, ())) < n:
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of ``base`` modulo 2**64, kept for later calls."""
+    if len(_known.get(base, ())) < n:
         steps = np.full(max(n, 1 << 16), base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.cumprod(steps)
-    return _powers[base][:n]
+        _known[base] = np.cumprod(steps)
+    return _known[base][:n]
 
 
-def _mix(h: np.ndarray) -> np.ndarray:
+def mix(h: np.ndarray) -> np.ndarray:
+    """Spreads every bit of ``h`` over the whole number."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return h ^ (h >> np.uint64(29))
 
@@ -34,8 +36,8 @@ def word_hashes(text: str) -> np.ndarray:
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
-    sums = np.r_[np.uint64(0), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * _power(FACTOR, len(raw)))]
-    return _mix((sums[ends] - sums[starts]) * _power(INVERSE, len(raw))[starts])
+    sums = np.r_[np.uint64(0), np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers(FACTOR, len(raw)))]
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(raw))[starts])
 
 
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -45,5 +47,5 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
         return words
     total = np.zeros(len(words) - n + 1, np.uint64)
     for k in range(n):
-        total = _mix(total * np.uint64(FACTOR) + words[k : len(words) - n + 1 + k])
+        total = mix(total * np.uint64(FACTOR) + words[k : len(words) - n + 1 + k])
     return total
