@@ -160,8 +160,10 @@ def update_by_key(
 
     ``changes`` holds the key and the new values of ``fields`` (NULL is a
     value that gets written).  The last change per key wins when ``order``
-    is given.  A change that gives ``unique`` a new value held by another
-    row of the table as it stood before the batch is rejected.  Changes to
+    is given.  A change that gives ``unique`` a value held by another row of
+    the table as it stood before the batch is rejected.  A boolean column
+    ``<unique>_given`` tells which changes set it; without one, those whose
+    value differs from the row's.  Changes to
     unknown keys do nothing.
     """
     if order:
@@ -171,7 +173,8 @@ def update_by_key(
     matched = changes.join(current, key, "inner")
     if unique:
         new_unique = F.col(unique) if unique in fields else F.col(f"_old_{unique}")
-        changed = ~new_unique.eqNullSafe(F.col(f"_old_{unique}"))
+        given = f"{unique}_given"
+        changed = F.col(given) if given in changes.columns else ~new_unique.eqNullSafe(F.col(f"_old_{unique}"))
         taken = table.select(F.col(unique).alias("_taken"), F.col(key).alias("_holder"))
         clash = matched.filter(changed).join(
             taken, (new_unique == F.col("_taken")) & (F.col(key) != F.col("_holder")), "left_semi"

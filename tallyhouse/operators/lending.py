@@ -5,15 +5,13 @@ Books are ``(isbn, title)``, members ``(member_id, name)`` and loan actions
 ``return``, ordered by ``seq``.  An unknown member or book is ``not_found``;
 a borrow needs an available book (else ``unavailable``); only the holder may
 return it (else ``not_holder``).  Whether an action succeeds depends on the
-earlier ones of the same book, so each book's actions are replayed in order
-(all books in parallel).
-
-When one book's log exceeds ``tallyhouse.replay.maxKeyRows`` actions, the
-book's log is cut into ``seq`` ranges instead.  A range's effect depends on
-who holds the book at its start only until that member returns it, so each
-range is simulated from "available", from every member who returns the book
-in it, and once for any other holder (nothing succeeds); the ranges' entry
-holders then follow from composing these small maps in order.
+earlier ones of the same book.
+
+A book's log is cut into ``seq`` ranges.  A range's effect depends on who holds
+the book at its start only until that member returns it, so each range is
+simulated from "available", from every member who returns the book in it, and
+once for any other holder (nothing succeeds); the ranges' entry holders then
+follow from composing these small maps in order.
 """
 
 from __future__ import annotations
@@ -23,37 +21,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.replay import key_limit, keyed_fold, largest_key, range_width
+from tallyhouse.operators.replay import keyed_fold, range_width
 
-# Width of the seq ranges of the parallel path; None sizes them from the span of seq.
+# Width of the seq ranges; None sizes them from the span of seq.
 RANGE_WIDTH = None
 
-FOLD_SCHEMA = "isbn string, kind string, seq long, event_id long, member_id string, action string, outcome string, holder string, taken_seq long"
-
-
-def _fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Rows: (seq, event_id, member_id, action, member_known, book_known)."""
-    holder = None
-    taken = None
-    book = None
-    for seq, event_id, member, action, member_known, book_known in rows:
-        book = bool(book_known)
-        if not book or not member_known:
-            outcome = "not_found"
-        elif action == "borrow":
-            if holder is None:
-                holder, taken, outcome = member, seq, "ok"
-            else:
-                outcome = "unavailable"
-        elif holder is not None and holder == member:
-            holder, taken, outcome = None, None, "ok"
-        else:
-            outcome = "not_holder"
-        yield ("action", seq, event_id, member, action, outcome, holder if book else None, None)
-    if book:
-        yield ("final", None, None, None, None, None, holder, taken)
-
-
 def _step(holder, taken, seq, member, action, member_known, book_known):
     """(outcome, holder, taken) after one action on a book."""
     if not book_known or not member_known:
@@ -121,7 +93,7 @@ def _range_replay_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _loan_replay_ranges(marked: DataFrame, width: int | None = None) -> DataFrame:
-    """The parallel replay: per-range transfer maps, composed per book, then each range replayed."""
+    """Per-range transfer maps, composed per book, then each range replayed."""
     width = width or range_width(marked, "seq")
     ranged = marked.withColumn("rng", F.floor(F.col("seq") / F.lit(width)).cast("long"))
     transfers = keyed_fold(
@@ -136,8 +108,10 @@ def _loan_replay_ranges(marked: DataFrame, width: int | None = None) -> DataFram
         transfers, ["isbn"], ["rng"], ["rng", "entries", "holders", "taken"], _compose_fold,
         "isbn string, rng long, entry_holder string, entry_taken long",
     )
+    # Actions may lack a book id; they are refused but must keep their row.
+    entry = entries.select(F.col("isbn").alias("_isbn"), F.col("rng").alias("_rng"), "entry_holder", "entry_taken")
     replayed = keyed_fold(
-        ranged.join(entries, ["isbn", "rng"]),
+        ranged.join(entry, F.col("isbn").eqNullSafe(F.col("_isbn")) & (F.col("rng") == F.col("_rng"))),
         ["isbn", "rng"],
         ["seq"],
         ["seq", "event_id", "member_id", "action", "member_known", "book_known", "entry_holder", "entry_taken"],
@@ -163,25 +137,11 @@ def loan_replay(books: DataFrame, members: DataFrame, actions: DataFrame) -> tup
             }
         )
     )
-    if largest_key(marked, ["isbn"]) > key_limit(marked.sparkSession):
-        out = _loan_replay_ranges(marked, RANGE_WIDTH)
-        outcomes, final = out
-        known = books.select("isbn").distinct()
-        return (
-            outcomes.select("seq", "event_id", "member_id", "isbn", "action", "outcome", "holder"),
-            final.join(known, "isbn", "left_semi").select("isbn", "holder", "taken_seq"),
-        )
-    out = keyed_fold(
-        marked,
-        ["isbn"],
-        ["seq"],
-        ["seq", "event_id", "member_id", "action", "member_known", "book_known"],
-        _fold,
-        FOLD_SCHEMA,
+    outcomes, final = _loan_replay_ranges(marked, RANGE_WIDTH)
+    return (
+        outcomes.select("seq", "event_id", "member_id", "isbn", "action", "outcome", "holder"),
+        final.join(books.select("isbn").distinct(), "isbn", "left_semi").select("isbn", "holder", "taken_seq"),
     )
-    outcomes = out.filter(F.col("kind") == "action").select("seq", "event_id", "member_id", "isbn", "action", "outcome", "holder")
-    final = out.filter(F.col("kind") == "final").select("isbn", "holder", "taken_seq")
-    return outcomes, final
 
 
 def holdings(books: DataFrame, members: DataFrame, final: DataFrame) -> DataFrame:

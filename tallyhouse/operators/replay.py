@@ -30,19 +30,6 @@ from tallyhouse.session import ship_library
 
 TARGET_RANGES = 65536
 OUTPUT_BATCH = 8192
-# Largest per-key log replayed by a single task; keys beyond it take a parallel path.
-KEY_LIMIT_SETTING = "tallyhouse.replay.maxKeyRows"
-DEFAULT_KEY_LIMIT = 2_000_000
-
-
-def key_limit(spark) -> int:
-    return int(spark.conf.get(KEY_LIMIT_SETTING, str(DEFAULT_KEY_LIMIT)))
-
-
-def largest_key(df: DataFrame, keys: list[str]) -> int:
-    """Rows of the largest key group (one small aggregate), 0 for no rows."""
-    row = df.groupBy(*keys).count().agg(F.max("count").alias("n")).first()
-    return int(row["n"] or 0) if row is not None else 0
 
 
 def range_width(df: DataFrame, order: str, target: int = TARGET_RANGES) -> int:

@@ -36,7 +36,10 @@ def sales_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sale_posting(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Records a batch of sales; publishes the sales, rejects and the stock lowered by the units sold."""
+    """Records a batch of sales and publishes the rejects and the stock lowered by the units sold.
+
+    The sales table keeps every batch: each run appends its rows under an id of its own.
+    """
     t = _t(spark, root)
     recorded, rejects = ops.post_sales(t.stock_events)
     levels = stock_ops.current_stock(stock_ops.known_events(t.stock_events.filter(F.col("action") != "sale"), t.stock_products))
@@ -44,12 +47,13 @@ def sale_posting(spark: SparkSession, root: str, output: str | None = None) -> D
         "product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("quantity")
     )
     known_sales = recorded.join(t.stock_products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    publish_tables(
+    run = publish_tables(
         spark,
         "sale_posting",
-        {"sales": recorded, "rejects": rejects, "stock": ops.stock_after_sales(stock, known_sales)},
+        {"rejects": rejects, "stock": ops.stock_after_sales(stock, known_sales)},
         output,
     )
+    recorded.withColumn("batch", F.lit(run.run_id)).write.mode("append").parquet(f"{run.job_dir}/sales")
     return recorded
 
 

@@ -15,42 +15,13 @@ def _t(spark: SparkSession, root: str) -> TableSource:
     return TableSource(spark, root)
 
 
-# Replays already materialized in this application, by input file signature.
-_REPLAYS: dict[tuple, ops.ShopReplay] = {}
-
-
-def _signature(spark: SparkSession, path: str) -> tuple:
-    """Paths, sizes and modification times of a table's files."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    entries = []
-    while files.hasNext():
-        f = files.next()
-        entries.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(entries))
-
-
 def _replay(spark: SparkSession, root: str, rules: DataFrame | None = None) -> tuple[ops.ShopReplay, DataFrame]:
     """The shop replay of the tables under ``root``.
 
-    The replay is checkpointed when built; later reports in the same
-    application reuse it while the input files are unchanged, as they would
-    read a materialized table.  Custom payment rules always replay afresh.
+    The replay is checkpointed once per report, since reports read it more than once.
     """
     t = _t(spark, root)
-    products = t.shop_products
-    if rules is not None:
-        return ops.replay_shop(t.shop_events, products, rules), products
-    key = (
-        spark.sparkContext.applicationId,
-        _signature(spark, t.path("shop_events")),
-        _signature(spark, t.path("shop_products")),
-    )
-    if key not in _REPLAYS:
-        _REPLAYS[key] = ops.replay_shop(t.shop_events, products)
-    return _REPLAYS[key], products
+    return ops.replay_shop(t.shop_events, t.shop_products, rules), t.shop_products
 
 
 def stock_reservation(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +52,7 @@ def order_reconciliation(spark: SparkSession, root: str, output: str | None = No
     replay, products = _replay(spark, root)
     result, deltas = ops.order_reconciliation(replay, products)
     publish_tables(spark, "stock_returns", {"stock_returns": deltas}, output)
-    return result
+    return result.drop("seq")
 
 
 def payment_method_rules(spark: SparkSession, root: str, rules: list[tuple] | None = None) -> DataFrame:
@@ -132,7 +103,8 @@ def shop_order_job(spark: SparkSession, root: str, output: str | None = None) ->
     nested = lines.groupBy("order_id").agg(
         F.sort_array(F.collect_list(F.struct("position", "product_id", "quantity", "price"))).alias("items")
     )
-    orders = accepted.join(reconciled.select("order_id", F.col("status").alias("final_status")), "order_id").join(nested, "order_id", "left")
+    # Orders are matched by their checkout, as a checkout may lack an order id.
+    orders = accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "order_id", "left")
     run = JobRun(spark, "shop_orders", output)
     run.write(replay.events, "cart_events")
     run.write(refused, "checkout_rejects")

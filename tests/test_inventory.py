@@ -87,3 +87,19 @@ def test_insert_assigns_ids_in_submission_order(spark):
     accepted, rejects = inv_ops.insert_products(subs)
     assert [(r.new_id, r.source_id, r.sku) for r in accepted.orderBy("new_id").collect()] == [(1, 2, "Y"), (2, 5, "X"), (3, 11, "Z")]
     assert sorted((r.source_id, r.reject_reason) for r in rejects.collect()) == [(7, "duplicate_sku"), (9, "sku_required")]
+
+
+def test_sale_postings_accumulate(spark, tmp_path):
+    root = os.path.join(data_root(), "sf0.001")
+    posted = [inventory.sale_posting(spark, root, output=str(tmp_path)).count() for _ in range(2)]
+    kept = spark.read.parquet(f"{tmp_path}/sale_posting/sales")
+    assert kept.count() == sum(posted) > 0
+    assert kept.select("batch").distinct().count() == 2
+
+
+def test_update_rejects_a_given_value_that_another_row_holds(spark):
+    table = spark.createDataFrame([(1, "A", "x"), (2, "A", "y"), (3, "B", "z")], "id long, sku string, name string")
+    changes = spark.createDataFrame([(1, "A", "x2", True), (2, "A", "y2", False)], "id long, sku string, name string, sku_given boolean")
+    after, rejects = inv_ops.update_by_key(table, changes, ["sku", "name"])
+    assert sorted(map(tuple, after.collect())) == [(1, "A", "x"), (2, "A", "y2"), (3, "B", "z")]
+    assert [r.id for r in rejects.collect()] == [1]

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import shop as ops
-from tallyhouse.operators.replay import KEY_LIMIT_SETTING
 from tests.conftest import data_root
 
 METHODS = {"card", "upi", "bank_transfer", "cod"}
@@ -105,19 +104,14 @@ def shop_model(events, products):
     return stock, carts, orders, ev_out, ck_out, cf_out
 
 
-@pytest.fixture(scope="module", params=[("sf0.01", None), ("odd", None), ("sf0.01", "0"), ("odd", "0")])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, spark):
-    """Each table set replayed with the default strategy and with the parallel one forced (limit 0)."""
-    folder, limit = request.param
-    root = _folder(folder)
-    if limit is not None:
-        spark.conf.set(KEY_LIMIT_SETTING, limit)
+    root = _folder(request.param)
     events = _frame(os.path.join(root, "shop_events.parquet"))
     products = _frame(os.path.join(root, "shop_products.parquet"))
     users = _frame(os.path.join(root, "shop_users.parquet"))
     model = shop_model(events, products)
     replay = ops.replay_shop(spark.read.parquet(os.path.join(root, "shop_events.parquet")), spark.read.parquet(os.path.join(root, "shop_products.parquet")))
-    spark.conf.unset(KEY_LIMIT_SETTING)
     return root, events, products, users, model, replay
 
 
@@ -185,28 +179,28 @@ def test_orders_payments_and_reconciliation(spark, case):
     assert summaries == {o: (o[:8], ", ".join(f"{name[p]} x{q}" for p, q in v["items"])) for o, v in keyed.items()}
 
 
-def test_reference_scenarios(spark):
-    # Made-up scenarios: instant payment, card with the right code, card with a wrong code.
+def test_repeated_failures_and_over_removal(spark):
+    """A cash order refused at the door twice returns its units twice; removing more than the cart holds still restocks."""
     products = spark.createDataFrame(
-        [("p1", "Mug", Decimal("15.00"), 5), ("p2", "Lamp", Decimal("199.99"), 3), ("p3", "Pen", Decimal("30.00"), 2)],
-        "id string, name string, price decimal(18,2), stock long",
+        [("tea", "Tea", Decimal("4.20"), 40), ("pot", "Pot", Decimal("31.00"), 9)], "id string, name string, price decimal(18,2), stock long"
     )
-    cols = "seq long, user_id string, action string, product_id string, quantity long, method string, order_id string, reference string, issued_code string, otp string, transaction_id string, delivered boolean"
-    rows = [
-        (1, "u1", "add", "p1", 1, None, None, None, None, None, None, None),
-        (2, "u1", "checkout", None, None, "upi", "o1", "UPI-1", None, None, None, None),
-        (3, "u2", "add", "p2", 1, None, None, None, None, None, None, None),
-        (4, "u2", "checkout", None, None, "card", "o2", "VISA-2", "123456", None, None, None),
-        (5, "u2", "confirm", None, None, None, None, "VISA-2", None, "123456", None, None),
-        (6, "u3", "add", "p3", 1, None, None, None, None, None, None, None),
-        (7, "u3", "checkout", None, None, "card", "o3", "VISA-3", "111111", None, None, None),
-        (8, "u3", "confirm", None, None, None, None, "VISA-3", None, "999999", None, None),
+    names = "seq user_id action product_id quantity method order_id reference issued_code otp transaction_id delivered".split()
+    kinds = dict(seq="long", quantity="long", delivered="boolean")
+    # Made-up log: 7 tea bought on delivery and refused twice; 2 pots added, 3 removed.
+    log = [
+        dict(seq=10, user_id="ida", action="add", product_id="tea", quantity=7),
+        dict(seq=20, user_id="ida", action="checkout", method="cod", order_id="K-77", reference="COD-77"),
+        dict(seq=30, user_id="ida", action="confirm", reference="COD-77", delivered=False),
+        dict(seq=40, user_id="ida", action="confirm", reference="COD-77", delivered=False),
+        dict(seq=50, user_id="ole", action="add", product_id="pot", quantity=2),
+        dict(seq=60, user_id="ole", action="remove", product_id="pot", quantity=3),
     ]
-    events = spark.createDataFrame(rows, cols)
+    events = spark.createDataFrame([tuple(r.get(n) for n in names) for r in log], ", ".join(f"{n} {kinds.get(n, 'string')}" for n in names))
     replay = ops.replay_shop(events, products)
-    assert {r.product_id: r.stock for r in replay.stock.collect()} == {"p1": 4, "p2": 2, "p3": 2}
-    result, _ = ops.order_reconciliation(replay, products)
-    assert {r.order_id: r.status for r in result.collect()} == {"o1": "paid", "o2": "paid", "o3": "failed"}
+    result, returned = ops.order_reconciliation(replay, products)
+    assert [(r.order_id, r.status, r.failures, r.restocked_units) for r in result.collect()] == [("K-77", "failed", 2, 14)]
+    assert {r.product_id: r.returned_units for r in returned.collect()} == {"tea": 14}
+    assert {r.product_id: r.stock for r in replay.stock.collect()} == {"tea": 47, "pot": 10}
 
 
 def test_open_carts_per_product(spark, case):
