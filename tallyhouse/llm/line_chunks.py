@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import saved
 
 
-def _chunked(docs: DataFrame, window: int, spacing: int) -> DataFrame:
+def _chunked(docs: DataFrame, window: int) -> DataFrame:
     """Adds ``_chunks``: the document cut into arrays of whole lines.
 
-    A chunk ends after a line when the hash of the last ``window`` line hashes is a multiple of ``spacing``.
+    A chunk ends after a line where the hash over the last ``window`` line hashes is smaller than at the lines next
+    to it.  Such ends lie two lines apart or more, three on average, and depend on nearby lines only.
     """
     hashed = docs.withColumn("_lines", F.split("text", "\n")).withColumn(
         "_hashes", F.transform("_lines", lambda line: F.xxhash64(line))
     )
     rolled = ", ".join(f"get(_hashes, i - {k})" for k in range(window))
-    ends = hashed.withColumn(
+    ends = hashed.withColumn("_rolled", F.expr(f"transform(_hashes, (h, i) -> xxhash64({rolled}))")).withColumn(
         "_ends",
-        F.expr(f"filter(sequence(0, size(_lines) - 1), i -> i = size(_hashes) - 1 or pmod(xxhash64({rolled}), {spacing}) = 0)"),
+        F.expr(
+            "filter(sequence(0, size(_lines) - 1), i -> i = size(_lines) - 1"
+            " or (get(_rolled, i) < get(_rolled, i - 1) and get(_rolled, i) <= get(_rolled, i + 1)))"
+        ),
     )
     # Exploded as "outer": for plain explodes the optimizer adds a filter that evaluates these arrays per element.
     return ends.withColumn(
@@ -33,16 +37,16 @@ def _chunked(docs: DataFrame, window: int, spacing: int) -> DataFrame:
         F.expr(
             "transform(_ends, (e, k) -> if(k = 0, slice(_lines, 1, e + 1), slice(_lines, _ends[k - 1] + 2, e - _ends[k - 1])))"
         ),
-    ).drop("_lines", "_hashes", "_ends")
+    ).drop("_lines", "_hashes", "_rolled", "_ends")
 
 
-def repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3) -> DataFrame:
+def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
     """Rows (digest, doc_id, chunk): chunks that occur more than once, with their first occurrence.
 
     The first occurrence is the smallest (doc_id, position).  Should two different texts ever share a digest,
     both are left out, so a digest in the result always stands for one text.
     """
-    chunks = _chunked(docs.select("doc_id", "text"), window, spacing)
+    chunks = _chunked(docs.select("doc_id", "text"), window)
     texts = chunks.select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines")).where("size(lines) > 1")
     same = (
         texts.groupBy(F.array_join("lines", "\n").alias("text"))
@@ -57,16 +61,16 @@ def repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3) -> DataF
     )
 
 
-def drop_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3, count_as: str | None = None) -> DataFrame:
+def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None = None) -> DataFrame:
     """``docs`` with repeated multi-line chunks removed from ``text``; ``count_as`` adds the number of lines removed.
 
     Needs the columns ``doc_id`` and ``text``; all others pass through.  Only the first occurrence of a chunk
     (smallest doc_id, then position) stays.  Single lines and blank chunks are never removed.  A null text stays
     null; rows that repeat a doc_id count as one place, so exact copies of a row keep the same text.
     """
-    repeats = saved(repeated_chunks(docs, window, spacing), "line-repeats")
+    repeats = saved(repeated_chunks(docs, window), "line-repeats")
     places = (
-        _chunked(docs.select("doc_id", "text"), window, spacing)
+        _chunked(docs.select("doc_id", "text"), window)
         .select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines"))
         .where("size(lines) > 1")
         .select("doc_id", "chunk", F.xxhash64(F.array_join("lines", "\n")).alias("digest"))
@@ -79,7 +83,7 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, spacing: int = 3, cou
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.collect_set(F.struct("chunk", "digest")).alias("_drops"))
     )
-    joined = _chunked(docs.join(drops, docs.doc_id == F.col("_doc"), "left"), window, spacing)
+    joined = _chunked(docs.join(drops, docs.doc_id == F.col("_doc"), "left"), window)
     kept = joined.withColumn(
         "_kept",
         F.expr(
