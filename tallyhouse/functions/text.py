@@ -1,4 +1,4 @@
-"""Text expressions with the semantics of the original application code.
+"""Text expressions for stored and displayed text.
 
 Spark's ``trim`` removes only spaces, ``initcap`` breaks words only at
 spaces and ``ilike`` folds every Unicode letter; the helpers below give the
