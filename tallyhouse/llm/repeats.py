@@ -180,12 +180,10 @@ def drop_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     find = partial(_candidates, least=least, bitmap=bitmap)
     schema = keyed_schema(docs, "doc_id", "hash long, anchor long, text binary")
     texts = map_arrow(source, partial(find, with_text=True, names=schema.names), schema).where("doc_id is not null")
-    distinct = saved(texts.groupBy("anchor", "hash", "text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "repeat-texts")
-    # Anchors of a single document have nothing to compare; the others are dealt out in groups of about a megabyte.
-    several = distinct.groupBy("anchor").agg(F.min("first").alias("a"), F.max("last").alias("b")).where("a < b").select("anchor")
-    compared = saved(distinct.drop("last").join(several, "anchor"), "repeat-compared")
-    size = compared.agg(F.sum(F.length("text"))).first()[0] or 0
-    cells = compared.withColumn("cell", F.pmod(F.xxhash64("anchor"), F.lit(size // (1 << 20) + 1)))
+    distinct = saved(texts.groupBy("anchor", "hash", "text").agg(F.min("doc_id").alias("first")), "repeat-texts")
+    # Anchors are dealt out in groups of about a megabyte of text.
+    size = distinct.agg(F.sum(F.length("text"))).first()[0] or 0
+    cells = distinct.withColumn("cell", F.pmod(F.xxhash64("anchor"), F.lit(size // (1 << 20) + 1)))
 
     def expand(table: pa.Table) -> pa.Table:
         return _first_documents(table, least)
