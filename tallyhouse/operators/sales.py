@@ -545,6 +545,11 @@ def dashboard_series(valid: DataFrame, top_n: int = 10) -> DataFrame:
     return numbered.filter(keep).select("panel", "position", "label", "value").orderBy("panel", "position")
 
 
+def _fmt_percent(name: str):
+    """One decimal and a percent sign, without thousands separators; null stays null."""
+    return F.when(F.col(name).isNotNull(), F.format_string("%.1f%%", F.col(name)))
+
+
 def _fmt_money(c: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(c.cast("double"), 2))
 
@@ -560,18 +565,18 @@ def insights_table(valid: DataFrame, top_n: int = 10) -> DataFrame:
             F.lit(1).alias("o"),
             F.lit("Top Product by Revenue").alias("metric"),
             F.col("top_product").alias("value"),
-            F.concat(F.lit("Share of revenue: "), F.format_string("%.1f%%", F.col("top_product_pct"))).alias("details"),
+            F.concat(F.lit("Share of revenue: "), _fmt_percent("top_product_pct")).alias("details"),
         ),
         conc.filter(F.col("share_pct").isNotNull()).select(
             F.lit(2).alias("o"),
             F.lit("Revenue Concentration (Top 5)").alias("metric"),
-            F.concat(F.format_string("%.1f%%", F.col("share_pct"))).alias("value"),
+            _fmt_percent("share_pct").alias("value"),
             F.concat(F.lit("Top "), F.col("top_k").cast("string"), F.lit(" products' share of total revenue")).alias("details"),
         ),
         yoy.select(
             F.lit(3).alias("o"),
             F.lit("Year-over-Year Growth").alias("metric"),
-            F.concat(F.format_string("%.1f%%", F.col("growth_pct"))).alias("value"),
+            _fmt_percent("growth_pct").alias("value"),
             F.concat(F.col("to_year").cast("string"), F.lit(" vs "), F.col("from_year").cast("string")).alias("details"),
         ),
         avg_month.filter(F.col("months") > 0).select(
