@@ -41,10 +41,10 @@ def _chunked(docs: DataFrame, window: int) -> DataFrame:
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Rows (digest, doc_id, chunk): chunks that occur more than once, with their first occurrence.
+    """Rows (digest, first_doc, first_chunk): chunks that occur more than once, with their first occurrence.
 
-    The first occurrence is the smallest (doc_id, position).  Should two different texts ever share a digest,
-    both are left out, so a digest in the result always stands for one text.
+    Chunks are grouped by their own bytes.  The first occurrence is the smallest (doc_id, position); the 128-bit
+    digest names the chunk from there on.
     """
     chunks = _chunked(docs.select("doc_id", "text"), window)
     texts = chunks.select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines")).where("size(lines) > 1")
@@ -53,12 +53,7 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first"))
         .where("n > 1 and trim(text) != ''")
     )
-    return (
-        same.groupBy(F.xxhash64("text").alias("digest"))
-        .agg(F.count("*").alias("texts"), F.min("first").alias("first"))
-        .where("texts = 1")
-        .select("digest", F.col("first.doc_id").alias("first_doc"), F.col("first.chunk").alias("first_chunk"))
-    )
+    return same.select(F.md5("text").alias("digest"), F.col("first.doc_id").alias("first_doc"), F.col("first.chunk").alias("first_chunk"))
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None = None) -> DataFrame:
@@ -73,7 +68,7 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None
         _chunked(docs.select("doc_id", "text"), window)
         .select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines"))
         .where("size(lines) > 1")
-        .select("doc_id", "chunk", F.xxhash64(F.array_join("lines", "\n")).alias("digest"))
+        .select("doc_id", "chunk", F.md5(F.array_join("lines", "\n")).alias("digest"))
     )
     later = (F.col("doc_id") > F.col("first_doc")) | (
         (F.col("doc_id") == F.col("first_doc")) & (F.col("chunk") > F.col("first_chunk"))
@@ -87,7 +82,7 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None
     kept = joined.withColumn(
         "_kept",
         F.expr(
-            "filter(_chunks, (c, k) -> not array_contains(_drops, struct(k as chunk, xxhash64(array_join(c, '\\n')) as digest)))"
+            "filter(_chunks, (c, k) -> not array_contains(_drops, struct(k as chunk, md5(array_join(c, '\\n')) as digest)))"
         ),
     )
     changed = F.col("_drops").isNotNull()
