@@ -21,19 +21,35 @@ from tallyhouse.llm.common import keyed_schema, map_arrow, saved
 GEAR = np.random.default_rng(2016).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
-def chunk_ends(text: bytes, least: int = 24, bits: int = 6) -> list[int]:
-    """Ends of the chunks of ``text``: where the top ``bits`` of the gear hash are zero, ``least`` bytes apart or more."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest number in each window of ``width`` values, by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def chunk_ends(text: bytes, reach: int = 24) -> list[int]:
+    """Ends of the chunks of ``text``: where the gear hash is smallest among all places up to ``reach`` bytes away.
+
+    So ends lie more than ``reach`` bytes apart, twice that on average, and each depends on nearby bytes only: a
+    shared passage is cut alike in every text, whatever comes before it.  A short pattern that goes on and on has
+    many equal smallest places; those too close to the last end are skipped, which leaves equal chunks.
+    """
     if not text:
         return []
     gear = GEAR[np.frombuffer(text, np.uint8)]
     for step in (1, 2, 4, 8, 16):  # each pass doubles the bytes that a hash covers
         gear[step:] = gear[step:] + (gear[:-step] << np.uint32(step))
-    ends, last = [], 0
-    for end in (np.flatnonzero(gear >> np.uint32(32 - bits) == 0) + 1).tolist():
-        if end - last >= least:
+    beyond = np.full(reach, np.iinfo(np.uint32).max, np.uint32)
+    lowest = _lowest(np.concatenate([beyond, gear, beyond]), reach)
+    ends: list[int] = []
+    for end in (np.flatnonzero((gear <= lowest[: len(gear)]) & (gear <= lowest[reach + 1 :])) + 1).tolist():
+        if not ends or end - ends[-1] > reach:
             ends.append(end)
-            last = end
-    if last < len(text):
+    if not ends or ends[-1] < len(text):
         ends.append(len(text))
     return ends
 
@@ -65,15 +81,16 @@ def _cut(batches, least_run, names):
             whole = text or b""
             ends = chunk_ends(whole)
             earlier = {a.to_bytes(8, "little", signed=True) + b.to_bytes(8, "little", signed=True) for a, b in zip(*[iter(seen.as_py() or ())] * 2)}
+            own, before = set(), None
             cuts, start = [], 0  # maximal runs of repeated chunks
             for end, digest in zip(ends, digests(whole, ends)):
-                if digest in earlier:
+                if digest in earlier or (digest in own and digest != before):
                     if cuts and cuts[-1][1] == start:
                         cuts[-1][1] = end
                     else:
                         cuts.append([start, end])
-                earlier.add(digest)
-                start = end
+                own.add(digest)
+                start, before = end, digest
             cuts = [c for c in cuts if c[1] - c[0] >= least_run]
             rest = b"".join(whole[s:e] for s, e in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(whole)]))
             texts.append(None if text is None else rest.decode("utf-8", "ignore"))  # a cut may halve a character
@@ -89,8 +106,8 @@ def _cut(batches, least_run, names):
 def drop_repeated_substrings(docs: DataFrame, least_run: int = 100) -> DataFrame:
     """Rows (doc_id, text, n_bytes, n_removed, n_spans): every text without passages that occurred before.
 
-    A chunk is a repeat if it is in a document with a smaller doc_id or earlier in the same text; runs of repeats of
-    ``least_run`` bytes or more are removed.  Null texts stay null, empty ones empty; rows that repeat a doc_id are
+    A chunk is a repeat if it is in a document with a smaller doc_id or earlier in the same text, but not if it only
+    goes on with a pattern, like a row of dashes; runs of repeats of ``least_run`` bytes or more are removed.  Null texts stay null, empty ones empty; rows that repeat a doc_id are
     judged by the same earlier documents.  Only doc_id and text are read.
     """
     source = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
