@@ -11,6 +11,7 @@ What still shares an interval then is equal.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,20 +22,24 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import keyed_schema, map_arrow, saved
 from tallyhouse.llm.words import FACTOR, INVERSE, mix, powers
 
-GRAM = 24
+GRAM = 18
 #: A stretch holds at most so many strings; longer ones (a line of dashes) are cut.
 LONGEST = 256
 #: The filter of shared anchors has 2**28 bits (32 MB) at any size: a fuller one only lets more stretches pass.
 PARTS, SLOT_BITS = 256, 20
 
 
+def _prefix_sums(raw: np.ndarray) -> np.ndarray:
+    return np.r_[np.uint64(0), np.cumsum((raw + np.uint64(1)) * powers(FACTOR, len(raw)))]
+
+
 def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(anchor, start, end, hash) of the stretches that hold all strings of ``least`` bytes in ``text``."""
     raw = np.frombuffer(text, np.uint8)
     if len(raw) < least:
         return (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
     back = powers(INVERSE, len(raw))
-    sums = np.r_[np.uint64(0), np.cumsum((raw + np.uint64(1)) * powers(FACTOR, len(raw)))]
+    sums = _prefix_sums(raw)
     low = mix((sums[GRAM:] - sums[:-GRAM]) * back[: len(raw) - GRAM + 1])
     width, covered = least - GRAM + 1, 1
     while covered < width:  # smallest hash of each window, by doubling
@@ -68,43 +73,50 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def _candidates(batches, least, bitmap, with_text, names):
-    """Stretches whose anchor several documents may have."""
+def _candidates(batches, least, bitmap, cells, names):
+    """Stretches whose anchor several documents may have: their texts dealt to ``cells`` by anchor, or without cells their places."""
     for batch in batches:
-        ids, starts, hashes, anchors, texts = [], [], [], [], []
+        ids, starts, hashes, dealt, texts = [], [], [], [], []
         for i, text in enumerate(batch.column(1)):
             text = text.as_py() or b""
             anchor, start, end, digest = stretches(text, least)
             slot = (anchor >> np.uint64(64 - 8 - SLOT_BITS)).astype(np.int64)
             may = np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
             ids.append(np.full(len(may), i))
-            starts.append(start[may])
-            hashes.append(digest[may])
-            if with_text:
-                anchors.append(anchor[may])
+            if cells:
+                dealt.append(mix(anchor[may]) % np.uint64(cells))
                 texts.extend(text[s:e] for s, e in zip(start[may].tolist(), end[may].tolist()))
+            else:
+                starts.append(start[may])
+                hashes.append(digest[may])
         if not ids:
             continue
         owner = batch.column(0).take(pa.array(np.concatenate(ids)))
-        digest = pa.array(np.concatenate(hashes).view(np.int64))
-        rest = [pa.array(np.concatenate(anchors).view(np.int64)), pa.array(texts, pa.binary())] if with_text else [pa.array(np.concatenate(starts).astype(np.int64))]
-        yield pa.RecordBatch.from_arrays([owner, digest, *rest], names=names)
+        if cells:
+            rest = [pa.array(np.concatenate(dealt).view(np.int64)), pa.array(texts, pa.binary())]
+        else:
+            rest = [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int64))]
+        yield pa.RecordBatch.from_arrays([owner, *rest], names=names)
 
 
 def _suffix_order(text: np.ndarray, least: int) -> np.ndarray:
-    """Positions of the cyclic ``text`` sorted by their next ``least`` bytes or more (prefix doubling)."""
-    rank, size = text.astype(np.int64), 1
-    for _ in range(2):  # four bytes fit a number
-        rank = (rank << (8 * size)) | np.roll(rank, -size)
+    """Positions of the cyclic ``text`` sorted by their next ``least`` bytes or more; each pass joins as many ranks as fit a number."""
+    rank, size = text.astype(np.uint64), 1
+    for _ in range(3):  # eight bytes fit a number
+        rank = (rank << np.uint64(8 * size)) | np.roll(rank, -size)
         size *= 2
+    bits = max(1, len(text).bit_length())
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         if size >= least:
             return order
         ahead = rank[order]
-        rank[order] = np.cumsum(np.r_[0, ahead[1:] != ahead[:-1]])
-        rank = rank * len(text) + np.roll(rank, -size)
-        size *= 2
+        place = np.empty(len(text), np.uint64)
+        place[order] = np.cumsum(np.r_[False, ahead[1:] != ahead[:-1]])
+        rank = place
+        for k in range(1, 64 // bits):
+            rank = (rank << np.uint64(bits)) | np.roll(place, -k * size)
+        size *= 64 // bits
 
 
 def equal_prefixes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +145,8 @@ def _first_documents(table: pa.Table, least: int) -> pa.Table:
     texts, owners = table["text"].to_pylist(), table["first"].to_numpy()
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
-    order, group = equal_prefixes(np.frombuffer(b"".join(texts), np.uint8), least)
+    raw = np.frombuffer(b"".join(texts), np.uint8)
+    order, group = equal_prefixes(raw, least)
     member = np.repeat(np.arange(len(texts)), sizes)
     within = np.arange(len(member)) - begins[member]
     whole = within <= sizes[member] - least  # strings that end inside their stretch
@@ -145,7 +158,9 @@ def _first_documents(table: pa.Table, least: int) -> pa.Table:
     member, within, first = member[whole], within[whole], first[whole]
     runs = np.flatnonzero(np.r_[True, (member[1:] != member[:-1]) | (first[1:] != first[:-1])])
     until = np.r_[runs[1:], len(member)] - 1
-    return pa.table({"hash": table["hash"].to_numpy()[member[runs]], "since": within[runs], "until": within[until] + least, "first": first[runs]})
+    sums = _prefix_sums(raw)
+    hashes = mix((sums[begins + sizes] - sums[begins]) * powers(INVERSE, len(raw))[begins]).view(np.int64)
+    return pa.table({"hash": hashes[member[runs]], "since": within[runs], "until": within[until] + least, "first": first[runs]})
 
 
 def _cut(batches, names):
@@ -165,32 +180,41 @@ def _cut(batches, names):
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
 
-def drop_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
-    """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs``.
-
-    Removed is each byte under a string of ``least`` bytes that also starts in a document with a smaller doc_id, as
-    judged on the whole input; ``n_spans`` counts the removed runs, ``kept`` are the bytes left.  Null texts count as
-    empty.  Rows that repeat a doc_id count as one document that holds all their texts; doc_id must be a 64-bit number.
-    """
-    source = docs.select("doc_id", F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"))
+def _shared_anchors(source: DataFrame, least: int) -> np.ndarray:
+    """The filter of anchors that several documents have."""
     anchors = map_arrow(source.where("doc_id is not null").select("text"), partial(_anchors, least=least), "part int, anchors binary")
     bitmap = np.zeros(PARTS << (SLOT_BITS - 3), np.uint8)
     for part, bits in anchors.groupBy("part").applyInArrow(_shared, "part int, bits binary").toLocalIterator():
         bitmap[part << (SLOT_BITS - 3) : (part + 1) << (SLOT_BITS - 3)] = np.frombuffer(bits, np.uint8)
-    find = partial(_candidates, least=least, bitmap=bitmap)
-    schema = keyed_schema(docs, "doc_id", "hash long, anchor long, text binary")
-    texts = map_arrow(source, partial(find, with_text=True, names=schema.names), schema).where("doc_id is not null")
-    distinct = saved(texts.groupBy("anchor", "hash", "text").agg(F.min("doc_id").alias("first")), "repeat-texts")
-    # Anchors are dealt out in groups of about a megabyte of text.
-    size = distinct.agg(F.sum(F.length("text"))).first()[0] or 0
-    cells = distinct.withColumn("cell", F.pmod(F.xxhash64("anchor"), F.lit(size // (1 << 20) + 1)))
+    return bitmap
+
+
+def _runs(source: DataFrame, find: Callable, least: int) -> DataFrame:
+    """Rows (hash, since, until, first) of ``_first_documents`` for the stretches of all texts."""
+    # Anchors are dealt out in cells of well below a megabyte of text: one for each 512 KB of input.
+    size = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    schema = keyed_schema(source, "doc_id", "cell long, text binary")
+    texts = map_arrow(source, partial(find, cells=size // (1 << 19) + 1, names=schema.names), schema).where("doc_id is not null")
+    distinct = texts.groupBy("cell", "text").agg(F.min("doc_id").alias("first"))
 
     def expand(table: pa.Table) -> pa.Table:
         return _first_documents(table, least)
 
-    found = saved(cells.groupBy("cell").applyInArrow(expand, "hash long, since long, until long, first long"), "repeat-runs")
+    return saved(distinct.groupBy("cell").applyInArrow(expand, "hash long, since long, until long, first long"), "repeat-runs")
+
+
+def drop_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
+    """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs``.
+
+    Removed is each byte under a string of ``least`` bytes that also starts in a document with a smaller doc_id, as
+    judged on the whole input; ``n_spans`` counts the removed runs, ``kept`` are the bytes left.  Null texts count as
+    empty.  Rows that repeat a doc_id count as one document that holds all their texts; doc_id must be a 64-bit number.
+    """
+    source = docs.select("doc_id", F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"))
+    find = partial(_candidates, least=least, bitmap=_shared_anchors(source, least))
+    found = _runs(source, find, least)
     schema = keyed_schema(docs, "doc_id", "hash long, start long")
-    places = map_arrow(source, partial(find, with_text=False, names=schema.names), schema)
+    places = map_arrow(source, partial(find, cells=0, names=schema.names), schema)
     covers = (
         places.join(found, "hash").where("first < doc_id")
         .groupBy(F.col("doc_id").alias("_doc"))
