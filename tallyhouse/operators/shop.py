@@ -487,6 +487,23 @@ def order_lines(replay: ShopReplay, products: DataFrame) -> tuple[DataFrame, Dat
     return good, missing
 
 
+def cart_outcomes(replay: ShopReplay, events: DataFrame, products: DataFrame) -> DataFrame:
+    """The replay's add and remove events with the reason of every refusal.
+
+    ``reject_reason`` is ``bad_quantity`` (missing or below one), ``unknown_product`` or ``out_of_stock``; null where
+    the event was accepted.
+    """
+    asked = events.filter(F.col("action").isin("add", "remove")).select("seq", "quantity").dropDuplicates(["seq"])
+    listed = products.select(F.col("id").alias("product_id"), F.lit(True).alias("_listed")).dropDuplicates(["product_id"])
+    reason = (
+        F.when(F.coalesce(F.col("quantity"), F.lit(0)) < 1, "bad_quantity")
+        .when(F.col("_listed").isNull(), "unknown_product")
+        .otherwise("out_of_stock")
+    )
+    joined = replay.events.join(asked, "seq", "left").join(listed, "product_id", "left")
+    return joined.select(*replay.events.columns, F.when(F.col("outcome") == "rejected", reason).alias("reject_reason"))
+
+
 def checkout_orders(replay: ShopReplay, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted checkouts as orders with receipt, refused checkouts with reason)."""
     subtotal = _order_lines(replay, products).groupBy("seg").agg(F.sum("line_total").cast("decimal(38,2)").alias("subtotal"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import shop as ops
 from tallyhouse.operators.ids import number_rows
-from tallyhouse.plans.publish import JobRun, publish_tables
+from tallyhouse.plans.publish import JobRun, output_root, publish_tables
+from tallyhouse.sources import snapshot
 from tallyhouse.tables import TableSource
 
 
@@ -91,10 +92,11 @@ def orders_for_user(spark: SparkSession, root: str, user_id: str | None = None,
 def shop_order_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Replays the shop log and publishes outcomes, orders, receipts and stock.
 
-    Outputs of one run: ``cart_events`` (per add/remove outcome),
+    Outputs of one run: ``cart_events`` (per add/remove outcome, with reject reasons),
     ``checkout_rejects``, ``orders`` (with nested lines), ``receipts``,
     ``confirmations``, ``carts``, ``stock`` and ``stock_returns``.
-    Returns the stock table.
+    The ``products`` and ``orders`` sections of the snapshot under
+    ``shop_snapshot`` are renewed.  Returns the stock table.
     """
     replay, products = _replay(spark, root)
     accepted, refused = ops.checkout_orders(replay, products)
@@ -106,7 +108,7 @@ def shop_order_job(spark: SparkSession, root: str, output: str | None = None) ->
     # Orders are matched by their checkout, as a checkout may lack an order id.
     orders = accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "order_id", "left")
     run = JobRun(spark, "shop_orders", output)
-    run.write(replay.events, "cart_events")
+    run.write(ops.cart_outcomes(replay, _t(spark, root).shop_events, products), "cart_events")
     run.write(refused, "checkout_rejects")
     run.write(orders, "orders")
     run.write(accepted.select("order_id", "method", F.col("subtotal").alias("amount"), "reference", "receipt_status"), "receipts")
@@ -115,6 +117,10 @@ def shop_order_job(spark: SparkSession, root: str, output: str | None = None) ->
     run.write(replay.stock, "stock")
     run.write(deltas, "stock_returns")
     run.publish()
+    left = run.read("stock").dropDuplicates(["product_id"]).withColumnRenamed("product_id", "id")
+    sections = f"{output or output_root(spark)}/shop_snapshot"
+    snapshot.write_section(snapshot.product_records(products.drop("stock").join(left, "id", "left")), sections, "products")
+    snapshot.write_section(snapshot.order_records(run.read("orders")), sections, "orders")
     return run.read("stock")
 
 

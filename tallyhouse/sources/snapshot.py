@@ -115,6 +115,20 @@ def product_records(products: DataFrame) -> DataFrame:
     )
 
 
+def order_records(orders: DataFrame) -> DataFrame:
+    """Orders with their nested lines shaped as snapshot records."""
+    return orders.select(
+        F.col("order_id").alias("id"),
+        "user_id",
+        "method",
+        F.col("final_status").alias("status"),
+        F.transform(
+            "items",
+            lambda line: F.struct(line["product_id"].alias("product_id"), line["quantity"].alias("quantity"), line["price"].cast("string").alias("price_text")),
+        ).alias("items"),
+    )
+
+
 def write_section(records: DataFrame, snapshot_root: str, section: str) -> str:
     """Publishes a new version of one section; other sections are untouched."""
     run = JobRun(records.sparkSession, section, snapshot_root)

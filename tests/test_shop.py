@@ -220,6 +220,7 @@ def test_open_carts_per_product(spark, case):
 def test_shop_order_job_publishes_model_stock(spark, tmp_path):
     from tallyhouse.plans import publish
     from tallyhouse.plans import shop as shop_plans
+    from tallyhouse.sources import snapshot
 
     root = _folder("sf0.01")
     events = _frame(os.path.join(root, "shop_events.parquet"))
@@ -230,3 +231,26 @@ def test_shop_order_job_publishes_model_stock(spark, tmp_path):
     run = publish.current_run_dir(spark, "shop_orders", str(tmp_path))
     published = spark.read.parquet(f"{run}/orders")
     assert published.count() == len(orders)
+
+    listed = set(products.id)
+    asked = {e.seq: e for e in events.itertuples() if e.action in ("add", "remove")}
+    reasons = set()
+    for r in spark.read.parquet(f"{run}/cart_events").collect():
+        event = asked[r.seq]
+        if not event.quantity >= 1:
+            expected = "bad_quantity"
+        elif event.action == "remove" or event.product_id in listed and r.outcome == "accepted":
+            expected = None
+        else:
+            expected = "out_of_stock" if event.product_id in listed else "unknown_product"
+        assert r.reject_reason == expected
+        reasons.add(expected)
+    assert {None, "bad_quantity", "unknown_product"} <= reasons
+
+    sections = str(tmp_path / "shop_snapshot")
+    exported = snapshot.read_section(spark, sections, "products", snapshot.PRODUCT_RECORD).collect()
+    assert {p.id: p.stock for p in exported} == stock
+    items = "array<struct<product_id string, quantity long, price_text string>>"
+    saved = snapshot.read_section(spark, sections, "orders", f"id string, user_id string, status string, items {items}")
+    assert saved.count() == len(orders)
+    assert saved.where("status is null or user_id is null").count() == 0
