@@ -63,7 +63,7 @@ def payment_rules(spark: SparkSession, rules: list[tuple] | None = None) -> Data
 
 def method_rules(checkouts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each checkout with its method's rule (NULLs and known=false for unknown methods)."""
-    r = F.broadcast(rules.withColumn("known", F.lit(True)))
+    r = rules.withColumn("known", F.lit(True))
     return checkouts.join(r, "method", "left").select(
         "seq",
         "method",
@@ -347,7 +347,7 @@ def replay_shop(
     spark = events.sparkSession
     rules = rules if rules is not None else payment_rules(spark)
     e = events
-    checkouts = e.filter(F.col("action") == "checkout").join(F.broadcast(rules), "method", "left")
+    checkouts = e.filter(F.col("action") == "checkout").join(rules, "method", "left")
     valid_ck = checkouts.filter(F.col("initial_status").isNotNull())
     cart = e.filter(F.col("action").isin("add", "remove"))
 
