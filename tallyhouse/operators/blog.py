@@ -14,7 +14,6 @@ exactly ('Published' is not 'published').
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -279,10 +278,6 @@ def load_with_defaults(posts: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def page_count(matches: int, per_page: int = PER_PAGE) -> int:
-    return max(1, math.ceil(matches / per_page))
-
-
 def author_activity(posts: DataFrame, comments: DataFrame, users: DataFrame) -> DataFrame:
     """Per author and month of writing: live posts, their stored views and accepted comments."""
     live = live_posts(posts).filter(F.col("created_at").isNotNull()).select(

@@ -29,11 +29,6 @@ def admit_products(submissions: DataFrame, categories: DataFrame) -> DataFrame:
     return checked.select("id", "name", "category_id", "stock", reason.isNull().alias("admitted"), reason.alias("reject_reason"))
 
 
-def admit_categories(existing: DataFrame, submissions: DataFrame) -> DataFrame:
-    """New categories are always admitted; repeated names are allowed."""
-    return existing.unionByName(submissions, allowMissingColumns=True)
-
-
 def delete_categories(categories: DataFrame, products: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(categories, products) without the listed categories and all of their products.
 

@@ -208,13 +208,6 @@ def upsert_latest(writes: DataFrame, key: str, value: str, order: str = "seq") -
     )
 
 
-def lookup_first(table: DataFrame, probes: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    """Exact lookup of many keys; the row with the smallest ``order`` wins a duplicate key."""
-    first = table.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("_hit"))
-    joined = probes.select(key).distinct().join(first, key, "left")
-    return joined.select(key, F.col("_hit").isNotNull().alias("found"), *[F.col(f"_hit.{c}").alias(c) for c in columns])
-
-
 def valuation(products: DataFrame, events: DataFrame) -> DataFrame:
     """Stock value per category at cost and at selling price.
 

@@ -460,19 +460,6 @@ def sales_validation_audit(sales: DataFrame) -> DataFrame:
     return wide.selectExpr(f"stack({len(QUALITY_RULES)}, {stacked}) as (rule, flagged_rows)")
 
 
-DASHBOARD_PANELS = [
-    "top_revenue",
-    "top_quantity",
-    "monthly_revenue",
-    "monthly_count",
-    "monthly_mean",
-    "category",
-    "region",
-    "weekday",
-    "quarter",
-]
-
-
 def dashboard_series(valid: DataFrame, top_n: int = 10) -> DataFrame:
     """The points of all nine dashboard charts from one scan.
 

@@ -19,12 +19,6 @@ def monthly_expenses(spark: SparkSession, root: str, output: str | None = None)
     return ops.monthly_totals(clean)
 
 
-def expense_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected entries with their line number and reason."""
-    _, rejects = ops.clean_and_rejects(TableSource(spark, root).expense_entries)
-    return rejects
-
-
 def expense_csv_scan(spark: SparkSession, ledger_path: str) -> DataFrame:
     return ledger.read_ledger(spark, ledger_path)
 
