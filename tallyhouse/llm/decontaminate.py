@@ -1,8 +1,9 @@
 """Benchmark decontamination: seeds find passages, alignment scores them.
 
-Word n-grams of the benchmark items that few items share (rare seeds) are looked
-up in every training text.  Each hit's surroundings and the item are then aligned
-word by word (Smith-Waterman), which also scores edited and paraphrased copies.
+Short word runs of the benchmark items (seeds) are looked up in every training
+text, also with one added word among them.  A similarity sets how many seeds of an
+item must be left in a copy; passages with so many are aligned with the item word by
+word (Smith-Waterman), which also scores edited and paraphrased copies.
 """
 
 from __future__ import annotations
@@ -15,39 +16,71 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import keyed_schema, map_arrow, saved
-from tallyhouse.llm.words import ngram_hashes, word_hashes
+from tallyhouse.llm.words import ngram_hashes, spaced_hashes, word_hashes
 
-#: Bits of the seed filter: 8 MB, whatever the benchmark's size; a fuller filter only lets more rows on to the join.
-FILTER_BITS = 26
+#: Places of the seed filter, a byte each: 8 MB, whatever the benchmark's size; a fuller filter only lets more rows on to the join.
+FILTER_BITS = 23
 
 
-def _items(batches, seed_words, names):
+def allowance(n_words: int, least_similarity: float) -> int:
+    """What edits may cost a copy of ``n_words`` words: 1 for an added word, 3 for a replaced or missing one, 2 at the item's ends."""
+    return int(3 * (1 - least_similarity) * n_words + 1e-9)
+
+
+def seed_width(n_words: int) -> int:
+    """Words per seed of an item."""
+    return 1 if n_words == 1 else 2 if n_words <= 5 else 3
+
+
+def seeds_left(n_words: int, least_similarity: float) -> int:
+    """How many seeds of an item every copy of that similarity keeps, with at most one word added inside each.
+
+    An added word spoils one seed at most (it takes two to break one), a replaced or missing word as many as a seed
+    has words.  At a similarity of 0.8 some are left at any length.
+    """
+    width = seed_width(n_words)
+    return max(1, n_words - width + 1 - allowance(n_words, least_similarity) * width // 3)
+
+
+def _items(batches, least_similarity, names):
     for batch in batches:
         words = [word_hashes(t.as_py() or "") for t in batch.column(1)]
-        seeds = [ngram_hashes(w, seed_words).view(np.int64) for w in words]
+        widths = [seed_width(len(w)) for w in words]
+        seeds = [ngram_hashes(w, n).view(np.int64) for w, n in zip(words, widths)]
+        least = [seeds_left(len(w), least_similarity) for w in words]
         long_list = pa.list_(pa.int64())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([w.view(np.int64) for w in words], long_list), pa.array(seeds, long_list)], names=names
-        )
+        columns = [pa.array([w.view(np.int64) for w in words], long_list), pa.array(seeds, long_list), pa.array(widths, pa.int32()), pa.array(least, pa.int64())]
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=names)
+
 
+def _passages(batches, widths, margin, wanted, names):
+    """Stretches of text around seed hits: (id, first word, words, hits).
 
-def _passages(batches, seed_words, margin, bitmap, names):
-    """Stretches of text around seed hits: (id, first word, words, hits)."""
+    ``wanted`` holds, by the first bits of a seed, how many hits the least demanding item with such a seed needs; a
+    hit with fewer around it is left out.
+    """
     shift = np.uint64(64 - FILTER_BITS)
     for batch in batches:
         ids, starts, tokens, hits = [], [], [], []
         for i, text in enumerate(batch.column(1)):
             words = word_hashes(text.as_py() or "")
-            grams = ngram_hashes(words, seed_words)
-            slots = (grams >> shift).astype(np.int64)
-            at = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7).astype(np.uint8) & 1)
+            found = [(grams, wanted[(grams >> shift).astype(np.int64)]) for n in widths for grams in spaced_hashes(words, n)]
+            at = np.concatenate([np.flatnonzero(least) for _, least in found] or [np.zeros(0, np.int64)])
+            if not len(at):
+                continue
+            grams, least = (np.concatenate([pair[k][pair[1] > 0] for pair in found]) for k in (0, 1))
+            places = np.unique(at)
+            around = np.searchsorted(places, at + margin, "right") - np.searchsorted(places, at - margin)
+            order = np.argsort(at, kind="stable")
+            order = order[around[order] >= least[order]]
+            at, grams = at[order], grams[order]
             if not len(at):
                 continue
-            for group in np.split(at, np.flatnonzero(np.diff(at) > 2 * margin) + 1):
-                start = max(0, int(group[0]) - margin)
+            for group in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > 2 * margin) + 1):
+                start = max(0, int(at[group[0]]) - margin)
                 ids.append(i)
                 starts.append(start)
-                tokens.append(words[start : int(group[-1]) + seed_words + margin].view(np.int64))
+                tokens.append(words[start : int(at[group[-1]]) + margin].view(np.int64))
                 hits.append(np.unique(grams[group]).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
@@ -84,36 +117,35 @@ def _score(batches, names):
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(scores, pa.float64())], names=names)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, seed_words: int = 5, least_similarity: float = 0.8, most_items: int = 100) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8, most_items: int = 100) -> DataFrame:
     """Rows (doc_id, item_id, similarity): training texts that hold a benchmark item, whole or edited.
 
-    A pair's similarity is the best over the text's passages, at least ``least_similarity``.  Seeds that more than
-    ``most_items`` different benchmark texts share are no evidence and are skipped, unless an item has no other.
+    A pair's similarity is the best over the text's passages, at least ``least_similarity``.  Seeds that more than ``most_items`` different benchmark texts share are no evidence and are
+    skipped, unless an item has no other.  An item of one word is in every text with that word.
     Null and empty texts or items match nothing; rows that repeat a doc_id or item_id give one row per pair.
     """
-    schema = keyed_schema(benchmark, "item_id", "item_words array<long>, seeds array<long>")
+    schema = keyed_schema(benchmark, "item_id", "item_words array<long>, seeds array<long>, width int, least long")
     named = benchmark.select("item_id", F.col("text").cast("string"))
-    items = saved(map_arrow(named, partial(_items, seed_words=seed_words, names=schema.names), schema).where("size(item_words) > 0"), "leak-items")
-    each = items.select("item_id", "item_words", F.explode(F.array_distinct("seeds")).alias("seed"))
+    read = map_arrow(named, partial(_items, least_similarity=least_similarity, names=schema.names), schema)
+    items = saved(read.where("size(item_words) > 0 and item_id is not null").distinct(), "leak-items")
+    item = ["item_id", "item_words", "least"]
+    each = items.select(*item, F.explode("seeds").alias("seed")).groupBy(*item, "seed").agg(F.count("*").alias("weight"))
     per_seed = each.groupBy("seed").agg(F.countDistinct("item_words").alias("spread"))
-    rarest = F.min("spread").over(Window.partitionBy("item_id"))
-    seeds = saved(
-        each.select("item_id", "seed").join(per_seed, "seed").withColumn("rarest", rarest)
-        .where((F.col("spread") <= most_items) | (F.col("spread") == F.col("rarest"))).select("seed", "item_id").distinct(),
-        "leak-seeds",
-    )
-    slots = seeds.select(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot"))
-    taken = slots.groupBy(F.expr("slot div 8").alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(slot % 8 as int))")).alias("bits"))
-    bitmap = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for byte, bits in taken.toLocalIterator():  # at most one row per byte of the filter
-        bitmap[byte] = bits
-    longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
+    rarest = F.min("spread").over(Window.partitionBy(*item))
+    judged = each.join(per_seed, "seed").withColumn("skipped", (F.col("spread") > most_items) & (F.col("spread") > rarest))
+    spared = F.sum(F.when(F.col("skipped"), F.col("weight")).otherwise(0)).over(Window.partitionBy(*item))
+    seeds = saved(judged.withColumn("needed", F.greatest(F.lit(1), F.col("least") - spared)).where("not skipped").select("seed", "item_id", "weight", "needed"), "leak-seeds")
+    slots = seeds.groupBy(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).agg(F.least(F.min("needed"), F.lit(255)).alias("needed"))
+    wanted = np.zeros(1 << FILTER_BITS, np.uint8)
+    for slot, needed in slots.toLocalIterator():  # at most one row per place of the filter
+        wanted[slot] = needed
+    longest, widths = items.agg(F.max(F.size("item_words")), F.sort_array(F.collect_set("width"))).first()
+    margin = (longest or 0) + allowance(longest or 0, least_similarity) + 1  # no copy is longer
     schema = keyed_schema(docs, "doc_id", "start long, words array<long>, hits array<long>")
-    find = partial(_passages, seed_words=seed_words, margin=longest + longest // 4, bitmap=bitmap, names=schema.names)
+    find = partial(_passages, widths=widths, margin=margin, wanted=wanted, names=schema.names)
     passages = saved(map_arrow(docs.select("doc_id", F.col("text").cast("string")), find, schema), "leak-passages")
-    pairs = saved(
-        passages.select("doc_id", "start", F.explode("hits").alias("seed")).join(seeds, "seed").select("doc_id", "start", "item_id").distinct(), "leak-pairs"
-    )
+    shared = passages.select("doc_id", "start", F.explode("hits").alias("seed")).join(seeds, "seed").groupBy("doc_id", "start", "item_id")
+    pairs = saved(shared.agg(F.sum("weight").alias("found"), F.min("needed").alias("needed")).where("found >= needed").drop("found", "needed"), "leak-pairs")
     both = pairs.join(passages.select("doc_id", "start", "words"), ["doc_id", "start"]).join(items.select("item_id", "item_words"), "item_id")
     schema = keyed_schema(docs, "doc_id", "").add(benchmark.schema["item_id"]).add("similarity", "double")
     scored = map_arrow(both.select("doc_id", "item_id", "item_words", "words"), partial(_score, names=schema.names), schema)

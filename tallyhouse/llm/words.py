@@ -49,3 +49,16 @@ def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         total = mix(total * np.uint64(FACTOR) + words[k : len(words) - n + 1 + k])
     return total
+
+
+def spaced_hashes(words: np.ndarray, n: int) -> list[np.ndarray]:
+    """Hashes of ``n`` words in a row, by their first word, then of ``n`` words with another one left out among them.
+
+    Equal to those of ``ngram_hashes`` for the same ``n`` words.
+    """
+    onward = lambda total, at: mix(total[: max(0, len(words) - at)] * np.uint64(FACTOR) + words[at:])
+    row, spaced = mix(words), []
+    for k in range(1, n):
+        spaced = [*(onward(total, k + 1) for total in spaced), onward(row, k + 1)]
+        row = onward(row, k)
+    return [row, *spaced]
