@@ -120,8 +120,9 @@ def _score(batches, names):
 def leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8, most_items: int = 100) -> DataFrame:
     """Rows (doc_id, item_id, similarity): training texts that hold a benchmark item, whole or edited.
 
-    A pair's similarity is the best over the text's passages, at least ``least_similarity``.  Seeds that more than ``most_items`` different benchmark texts share are no evidence and are
-    skipped, unless an item has no other.  An item of one word is in every text with that word.
+    A pair's similarity is the best over the text's passages, at least ``least_similarity``; from 0.8 up no such pair
+    is missed.  Seeds that more than ``most_items`` different benchmark texts share are looked up only if an item's
+    other seeds could all be missing in a copy.  An item of one word is in every text with that word.
     Null and empty texts or items match nothing; rows that repeat a doc_id or item_id give one row per pair.
     """
     schema = keyed_schema(benchmark, "item_id", "item_words array<long>, seeds array<long>, width int, least long")
@@ -131,10 +132,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8,
     item = ["item_id", "item_words", "least"]
     each = items.select(*item, F.explode("seeds").alias("seed")).groupBy(*item, "seed").agg(F.count("*").alias("weight"))
     per_seed = each.groupBy("seed").agg(F.countDistinct("item_words").alias("spread"))
-    rarest = F.min("spread").over(Window.partitionBy(*item))
-    judged = each.join(per_seed, "seed").withColumn("skipped", (F.col("spread") > most_items) & (F.col("spread") > rarest))
+    # A copy holds one of the item's seeds even without the commonest ones, as long as those are fewer than it must keep.
+    common_first = Window.partitionBy(*item).orderBy(F.desc("spread"), "seed").rowsBetween(Window.unboundedPreceding, 0)
+    judged = each.join(per_seed, "seed").withColumn("skipped", (F.col("spread") > most_items) & (F.sum("weight").over(common_first) < F.col("least")))
     spared = F.sum(F.when(F.col("skipped"), F.col("weight")).otherwise(0)).over(Window.partitionBy(*item))
-    seeds = saved(judged.withColumn("needed", F.greatest(F.lit(1), F.col("least") - spared)).where("not skipped").select("seed", "item_id", "weight", "needed"), "leak-seeds")
+    seeds = saved(judged.withColumn("needed", F.col("least") - spared).where("not skipped").select("seed", "item_id", "weight", "needed"), "leak-seeds")
     slots = seeds.groupBy(F.shiftrightunsigned("seed", 64 - FILTER_BITS).alias("slot")).agg(F.least(F.min("needed"), F.lit(255)).alias("needed"))
     wanted = np.zeros(1 << FILTER_BITS, np.uint8)
     for slot, needed in slots.toLocalIterator():  # at most one row per place of the filter
