@@ -4,6 +4,7 @@ A rolling hash over the hashes of neighbouring lines chooses chunk boundaries, s
 that inserted or deleted lines shift no boundary further on.  Chunks of two or
 more lines that occur again, in another document or the same one, are removed but
 for their first occurrence.  Grouping by the chunk's own bytes proves equality.
+Runs too short to hold a whole chunk are found by their pairs of neighbouring lines.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from tallyhouse.llm.common import saved
 
 
 def _chunked(docs: DataFrame, window: int) -> DataFrame:
-    """Adds ``_chunks``: the document cut into arrays of whole lines.
+    """Adds ``_chunks``: the document cut into arrays of whole lines, each with the number of its first line.
 
     A chunk ends after a line where the hash over the last ``window`` line hashes is smaller than at the lines next
     to it.  Such ends lie two lines apart or more, three on average, and depend on nearby lines only.
@@ -35,62 +36,72 @@ def _chunked(docs: DataFrame, window: int) -> DataFrame:
     return ends.withColumn(
         "_chunks",
         F.expr(
-            "transform(_ends, (e, k) -> if(k = 0, slice(_lines, 1, e + 1), slice(_lines, _ends[k - 1] + 2, e - _ends[k - 1])))"
+            "transform(_ends, (e, k) -> if(k = 0, struct(0 as line, slice(_lines, 1, e + 1) as lines),"
+            " struct(_ends[k - 1] + 1 as line, slice(_lines, _ends[k - 1] + 2, e - _ends[k - 1]) as lines)))"
         ),
     ).drop("_lines", "_hashes", "_rolled", "_ends")
 
 
+def _places(docs: DataFrame, window: int) -> DataFrame:
+    """Rows (doc_id, version, line, lines): every chunk of two or more lines; ``version`` tells texts of one doc_id apart."""
+    chunks = _chunked(docs.select("doc_id", "text"), window)
+    return chunks.select("doc_id", F.xxhash64("text").alias("version"), F.explode_outer("_chunks").alias("chunk")).select("doc_id", "version", "chunk.*").where("size(lines) > 1")
+
+
 def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
-    """Rows (digest, first_doc, first_chunk): chunks that occur more than once, with their first occurrence.
+    """Rows (digest, first_doc, first_line): chunks that occur more than once, with their first occurrence.
 
-    Chunks are grouped by their own bytes.  The first occurrence is the smallest (doc_id, position); the 128-bit
+    Chunks are grouped by their own bytes.  The first occurrence is the smallest (doc_id, line); the 128-bit
     digest names the chunk from there on.
     """
-    chunks = _chunked(docs.select("doc_id", "text"), window)
-    texts = chunks.select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines")).where("size(lines) > 1")
     same = (
-        texts.groupBy(F.array_join("lines", "\n").alias("text"))
-        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "chunk")).alias("first"))
+        _places(docs, window).groupBy(F.array_join("lines", "\n").alias("text"))
+        .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line")).alias("first"))
         .where("n > 1 and trim(text) != ''")
     )
-    return same.select(F.md5("text").alias("digest"), F.col("first.doc_id").alias("first_doc"), F.col("first.chunk").alias("first_chunk"))
+    return same.select(F.md5("text").alias("digest"), F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
+
+
+def _pairs(docs: DataFrame) -> DataFrame:
+    """Rows (doc_id, version, line, last, h1, h2): each line with text and the next such line, by their hashes."""
+    hashed = F.transform(F.split("text", "\n"), lambda text, i: F.struct(i.alias("line"), F.when(F.trim(text) != "", F.xxhash64(text)).alias("hash")))
+    full = docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(hashed, lambda x: x["hash"].isNotNull()).alias("full"))
+    zipped = full.select("doc_id", "version", F.explode_outer(F.arrays_zip(F.col("full").alias("a"), F.expr("slice(full, 2, size(full))").alias("b"))).alias("pair"))
+    return zipped.select(
+        "doc_id", "version", F.col("pair.a.line").alias("line"), F.col("pair.b.line").alias("last"), F.col("pair.a.hash").alias("h1"), F.col("pair.b.hash").alias("h2")
+    ).where("h2 is not null")
+
+
+def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
+    """Rows (doc_id, version, line, last): stretches of two or more lines that occurred before."""
+    repeats = saved(repeated_chunks(docs, window), "line-repeats")
+    places = _places(docs, window).select("doc_id", "version", "line", F.expr("line + size(lines) - 1").alias("last"), F.md5(F.array_join("lines", "\n")).alias("digest"))
+    chunks = places.join(repeats, "digest").where("doc_id > first_doc or (doc_id = first_doc and line > first_line)")
+    same = _pairs(docs).groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first")).where("n > 1")
+    known = saved(same.select("h1", "h2", F.col("first.doc_id").alias("first_doc"), F.col("first.last").alias("first_last")), "line-pairs")
+    # In a row of equal lines the pairs overlap; those that reach into the first one stay.
+    pairs = _pairs(docs).join(known, ["h1", "h2"]).where("doc_id > first_doc or (doc_id = first_doc and line > first_last)")
+    stretch = ["doc_id", "version", "line", "last"]
+    return chunks.select(*stretch).unionByName(pairs.select(*stretch))
 
 
 def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None = None) -> DataFrame:
-    """``docs`` with repeated multi-line chunks removed from ``text``; ``count_as`` adds the number of lines removed.
+    """``docs`` with repeated passages of two or more lines removed from ``text``; ``count_as`` adds the number of lines removed.
 
-    Needs the columns ``doc_id`` and ``text``; all others pass through.  Only the first occurrence of a chunk
-    (smallest doc_id, then position) stays.  Single lines and blank chunks are never removed.  A null text stays
+    Needs the columns ``doc_id`` and ``text``; all others pass through.  Only the first occurrence of a passage
+    (smallest doc_id, then position) stays.  A line whose neighbours are not repeated with it stays, and so does the
+    first occurrence of every line.  Blank lines between two lines make no difference.  A null text stays
     null; rows that repeat a doc_id count as one place, so exact copies of a row keep the same text.
     """
-    repeats = saved(repeated_chunks(docs, window), "line-repeats")
-    places = (
-        _chunked(docs.select("doc_id", "text"), window)
-        .select("doc_id", F.posexplode_outer("_chunks").alias("chunk", "lines"))
-        .where("size(lines) > 1")
-        .select("doc_id", "chunk", F.md5(F.array_join("lines", "\n")).alias("digest"))
-    )
-    later = (F.col("doc_id") > F.col("first_doc")) | (
-        (F.col("doc_id") == F.col("first_doc")) & (F.col("chunk") > F.col("first_chunk"))
-    )
     drops = (
-        places.join(repeats, "digest").where(later)
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.collect_set(F.struct("chunk", "digest")).alias("_drops"))
-    )
-    joined = _chunked(docs.join(drops, docs.doc_id == F.col("_doc"), "left"), window)
-    kept = joined.withColumn(
-        "_kept",
-        F.expr(
-            "filter(_chunks, (c, k) -> not array_contains(_drops, struct(k as chunk, md5(array_join(c, '\\n')) as digest)))"
-        ),
+        repeated_lines(docs, window)
+        .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
+        .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("_drops"))
     )
+    joined = docs.join(drops, (docs.doc_id == F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
+    kept = F.array_join(F.expr("filter(split(text, '\\n'), (l, i) -> not array_contains(_drops, i))"), "\n")
     changed = F.col("_drops").isNotNull()
-    lines = lambda chunks: F.size(F.flatten(chunks))
-    return kept.select(
-        *[
-            F.when(changed, F.array_join(F.flatten("_kept"), "\n")).otherwise(F.col("text")).alias("text") if c == "text" else docs[c]
-            for c in docs.columns
-        ],
-        *([F.when(changed, lines("_chunks") - lines("_kept")).otherwise(0).alias(count_as)] if count_as else []),
+    return joined.select(
+        *[F.when(changed, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
+        *([F.when(changed, F.size("_drops")).otherwise(0).alias(count_as)] if count_as else []),
     )
