@@ -476,10 +476,10 @@ def _order_lines(replay: ShopReplay, products: DataFrame) -> DataFrame:
 
 
 def order_lines(replay: ShopReplay, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(order lines with current name and price, lines whose product is missing)."""
+    """(order lines with current name and price, lines whose product is missing); ``seg`` is the seq of a line's checkout."""
     joined = _order_lines(replay, products)
     good = joined.filter(F.col("_listed")).select(
-        "order_id", "position", "product_id", "name", "price", "quantity", "line_total"
+        "seg", "order_id", "position", "product_id", "name", "price", "quantity", "line_total"
     )
     missing = joined.filter(F.col("_listed").isNull()).select(
         "order_id", "position", "product_id", "quantity", F.lit("product_missing").alias("reject_reason")

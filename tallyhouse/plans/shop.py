@@ -71,7 +71,7 @@ def order_lines(spark: SparkSession, root: str, output: str | None = None) -> Da
     replay, products = _replay(spark, root)
     lines, missing = ops.order_lines(replay, products)
     publish_tables(spark, "order_line_rejects", {"rejects": missing}, output)
-    return lines
+    return lines.drop("seg")
 
 
 def order_summaries(spark: SparkSession, root: str) -> DataFrame:
@@ -102,11 +102,11 @@ def shop_order_job(spark: SparkSession, root: str, output: str | None = None) ->
     accepted, refused = ops.checkout_orders(replay, products)
     lines, _ = ops.order_lines(replay, products)
     reconciled, deltas = ops.order_reconciliation(replay, products)
-    nested = lines.groupBy("order_id").agg(
+    nested = lines.groupBy(F.col("seg").alias("seq")).agg(
         F.sort_array(F.collect_list(F.struct("position", "product_id", "quantity", "price"))).alias("items")
     )
-    # Orders are matched by their checkout, as a checkout may lack an order id.
-    orders = accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "order_id", "left")
+    # Orders and their lines are matched by the checkout, as a checkout may lack an order id.
+    orders = accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "seq", "left")
     run = JobRun(spark, "shop_orders", output)
     run.write(ops.cart_outcomes(replay, _t(spark, root).shop_events, products), "cart_events")
     run.write(refused, "checkout_rejects")

@@ -254,3 +254,16 @@ def test_shop_order_job_publishes_model_stock(spark, tmp_path):
     saved = snapshot.read_section(spark, sections, "orders", f"id string, user_id string, status string, items {items}")
     assert saved.count() == len(orders)
     assert saved.where("status is null or user_id is null").count() == 0
+
+
+def test_orders_without_an_id_keep_their_lines(spark, tmp_path):
+    from tallyhouse.plans import publish
+    from tallyhouse.plans import shop as shop_plans
+    from tallyhouse.sources import snapshot
+
+    shop_plans.shop_order_job(spark, _folder("odd"), output=str(tmp_path))
+    orders = spark.read.parquet(f"{publish.current_run_dir(spark, 'shop_orders', str(tmp_path))}/orders")
+    nameless = orders.where("order_id is null").count()
+    assert nameless > 0 and orders.where("items is null or size(items) = 0").count() == 0
+    saved = snapshot.read_section(spark, str(tmp_path / "shop_snapshot"), "orders", "id string, items array<struct<product_id string>>")
+    assert saved.where("id is null and size(items) > 0").count() == nameless
