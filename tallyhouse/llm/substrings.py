@@ -91,7 +91,7 @@ def _cut(batches, least_run, names):
                         cuts.append([start, end])
                 own.add(digest)
                 start, before = end, digest
-            cuts = [c for c in cuts if c[1] - c[0] >= least_run]
+            cuts = [c for c in cuts if c[1] - c[0] >= least_run or c == [0, len(whole)]]
             rest = b"".join(whole[s:e] for s, e in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(whole)]))
             texts.append(None if text is None else rest.decode("utf-8", "ignore"))  # a cut may halve a character
             sizes.append(len(whole))
@@ -107,7 +107,8 @@ def drop_repeated_substrings(docs: DataFrame, least_run: int = 100) -> DataFrame
     """Rows (doc_id, text, n_bytes, n_removed, n_spans): every text without passages that occurred before.
 
     A chunk is a repeat if it is in a document with a smaller doc_id or earlier in the same text, but not if it only
-    goes on with a pattern, like a row of dashes; runs of repeats of ``least_run`` bytes or more are removed.  Null texts stay null, empty ones empty; rows that repeat a doc_id are
+    goes on with a pattern, like a row of dashes; runs of repeats of ``least_run`` bytes or more are removed, and
+    shorter ones that are the whole text.  Null texts stay null, empty ones empty; rows that repeat a doc_id are
     judged by the same earlier documents.  Only doc_id and text are read.
     """
     source = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
