@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import keyed_schema, map_arrow
 from tallyhouse.llm.html_examples import labelled_pages
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|head|noscript|template|textarea|select|iframe|svg|object"
+#: Elements whose content is never text of the page; a self-closed one is empty.
+HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|svg|object"
 #: Elements that run within a line of text and so do not end a block.
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Tags without a meaning here.  A head may lack its end tag; what it may hold is void or hidden, so it needs no end.
+IGNORED = VOID | {"head"}
 #: An open element of this kind ends when the next one of the same kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:{HIDDEN})\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -88,7 +90,7 @@ def blocks(page: str) -> list[Block]:
             place = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
             if place is not None:
                 del opened[place:]
-        elif tag not in VOID:
+        elif tag not in IGNORED:
             if tag in SIBLINGS and opened and opened[-1][0] == tag:
                 opened.pop()
             opened.append(_element(tag, m[4]))
