@@ -3,7 +3,7 @@
 Three patterns find assignments (``password = ...``), access keys and long
 hexadecimal runs.  Two first-order Markov models, one of random strings and one
 of ordinary identifiers, add every other long token whose characters follow the
-random model far better (log-likelihood ratio).
+random model far better (log-likelihood ratio), or the part of it that does.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+LEAST_LENGTH = 16
+TOKEN = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 #: Words that ordinary identifiers, paths and long words are built of.
@@ -93,6 +94,36 @@ def log_ratio(model: np.ndarray, token: str) -> float:
     return float(model[-1, places[0]] + model[places[:-1], places[1:]].sum())
 
 
+def random_parts(model: np.ndarray, token: str, least_ratio: float) -> list[tuple[int, int]]:
+    """(start, end) of the parts of ``token`` that the random model makes likelier by ``least_ratio``.
+
+    That is the whole token or else its best stretches of ``LEAST_LENGTH`` or more characters, each up to the next
+    separators, so that a name or path before a secret does not hide it.
+    """
+    places = _PLACE[np.frombuffer(token.encode("ascii"), np.uint8)]
+    sums = np.r_[0, np.cumsum(np.r_[model[-1, places[0]], model[places[:-1], places[1:]]])]
+    found, pending = [], [(0, len(token))]
+    while pending:
+        low, high = pending.pop()
+        if high - low < LEAST_LENGTH:
+            continue
+        part = sums[low : high + 1]
+        if part[-1] - part[0] >= least_ratio:
+            found.append((low, high))
+            continue
+        gains = part[LEAST_LENGTH:] - np.minimum.accumulate(part[:-LEAST_LENGTH])
+        best = int(gains.argmax())
+        if gains[best] < least_ratio:
+            continue
+        start, end = low + int(part[: best + 1].argmin()), low + best + LEAST_LENGTH
+        start = low + len(token[low:start].rstrip(SYMBOLS[:62]))
+        end = high - len(token[end:high].lstrip(SYMBOLS[:62]))
+        start = end - len(token[start:end].lstrip("="))
+        found.append((start, end))
+        pending += [(low, start), (end, high)]
+    return found
+
+
 _PLACE = np.zeros(128, np.int64)
 _PLACE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
 
@@ -104,8 +135,10 @@ def find_spans(text: str, model: np.ndarray, least_ratio: float) -> list[tuple[i
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     fixed = sorted(found)
     for m in TOKEN.finditer(text):
-        if log_ratio(model, m.group()) >= least_ratio and not any(s < m.end() and m.start() < e for s, _, e in fixed):
-            found.append((m.start(), 3, m.end()))
+        for start, end in random_parts(model, m.group(), least_ratio):
+            start, end = m.start() + start, m.start() + end
+            if not any(s < end and start < e for s, _, e in fixed):
+                found.append((start, 3, end))
     return sorted(found)
 
 
@@ -122,9 +155,9 @@ def _scan(batches, model, least_ratio, names):
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_ratio: float = 12.0, model: np.ndarray | None = None) -> DataFrame:
     """One row per document: its id and ``secrets``, an ordered array of (kind, start, end).
 
-    Offsets count code points, the end is exclusive.  Kind ``random`` marks tokens of 16 or more characters
-    that the Markov models tell from identifiers by ``least_ratio`` (natural log) and that no fixed pattern
-    touches.  A null or empty text has no secrets; other columns are not read, repeated rows stay repeated.
+    Offsets count code points, the end is exclusive.  Kind ``random`` marks tokens of 16 or more characters,
+    or parts of them, that the Markov models tell from identifiers by ``least_ratio`` (natural log) and that no
+    fixed pattern touches.  A null or empty text has no secrets; other columns are not read, repeated rows stay repeated.
     """
     model = train(labelled_samples()) if model is None else model
     schema = keyed_schema(docs, id_col, "secrets array<struct<kind:string,start:int,end:int>>")
