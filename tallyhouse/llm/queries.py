@@ -10,11 +10,13 @@ from tallyhouse.llm import (
     html_text,
     language,
     line_chunks,
+    manifest,
     mixing,
     repeats,
     secrets,
     simhash,
     substrings,
+    vector_codes,
 )
 from tallyhouse.tables import TableSource
 
@@ -69,3 +71,13 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def earlier_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that earlier documents hold."""
     return repeats.drop_repeats(TableSource(spark, root).documents).drop("kept")
+
+
+def vector_code_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as one byte for each quarter of it, with the error of that."""
+    return vector_codes.code_report(TableSource(spark, root).embeddings)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A proof of every document against the root over all of them, checked on a partly altered copy."""
+    return manifest.document_manifest(TableSource(spark, root).documents)
