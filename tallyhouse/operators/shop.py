@@ -32,6 +32,9 @@ How the work splits:
   pass is exact.  Only products that run short are replayed event by event
   (products in parallel), with markers for the checkouts and failed payments
   that touch them.
+* A replay can go on from an earlier one.  Lines still open in carts come back
+  as adds at the place where they began, with their units put back into stock
+  first, and earlier orders whose payment fails later return their lines.
 """
 
 from __future__ import annotations
@@ -87,6 +90,10 @@ class ShopReplay:
     restock_levels: DataFrame  # per restock: seq, product_id, stock_after
 
 
+#: Fields of the replay to which later events only add rows; ``stock`` and the open lines are replaced.
+GROWING = ("events", "checkouts", "confirmations", "restocks", "restock_levels")
+
+
 def _fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
     """Stock replay of one product.
 
@@ -134,6 +141,8 @@ def _fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
                     line[2] = last_fail
             else:
                 lines.pop(k, None)
+        elif kind == "held":
+            lines[k] = [qty, seq, last_fail]
         elif kind == "fail":
             line = lines.get(k)
             q = line[0] if line else 0
@@ -153,6 +162,7 @@ def _fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
             yield ("line", None, None, user, seg, None, None, None, line[0], line[1])
 
 
+LINE_SCHEMA = "user_id string, seg long, product_id string, quantity long, created_seq long"
 FOLD_SCHEMA = (
     "product_id string, kind string, seq long, action string, user_id string, seg long, outcome string, "
     "stock_after long, anomaly boolean, quantity long, created_seq long"
@@ -212,7 +222,9 @@ def _confirm_outcomes(confirms: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
-def _optimistic(cart_seg: DataFrame, probe_rows: DataFrame, failures: DataFrame, stock0: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _optimistic(
+    cart_seg: DataFrame, probe_rows: DataFrame, failures: DataFrame, stock0: DataFrame, held: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The replay rows of every product assuming each valid add is accepted, and the products that run short.
 
     With every valid add accepted, a cart line is a running sum floored at
@@ -251,7 +263,9 @@ def _optimistic(cart_seg: DataFrame, probe_rows: DataFrame, failures: DataFrame,
     finals = rows.filter(F.col("action") != "probe").groupBy(*line).agg(
         F.max_by("x", "seq").alias("q"), F.max_by("created_seq", "seq").alias("created_seq")
     )
-    restocks = failures.join(finals.filter(F.col("seg").isNotNull() & (F.col("q") > 0)), ["user_id", "seg"]).select(
+    ordered = finals.filter(F.col("seg").isNotNull() & (F.col("q") > 0)).select(*line, "q")
+    ordered = ordered.unionByName(held.select(*line, F.col("quantity").alias("q")))
+    restocks = failures.join(ordered, ["user_id", "seg"]).select(
         "product_id", "seq", "user_id", "seg", F.col("q").alias("quantity")
     )
     moves = rows.filter(F.col("action") != "probe").select(
@@ -341,15 +355,46 @@ def _optimistic(cart_seg: DataFrame, probe_rows: DataFrame, failures: DataFrame,
     return out, short
 
 
+def _after(past: ShopReplay, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(open cart lines as adds, products with the stock before these adds) after an earlier replay."""
+    open_lines = past.lines.filter(F.col("seg").isNull())
+    adds = open_lines.select(F.col("created_seq").alias("seq"), "user_id", F.lit("add").alias("action"), "product_id", "quantity")
+    units = open_lines.groupBy("product_id").agg(F.sum("quantity").alias("_open"))
+    levels = past.stock.dropDuplicates(["product_id"]).select("product_id", F.col("stock").alias("_stock")).join(units, "product_id", "left")
+    stocked = products.join(levels.withColumnRenamed("product_id", "id"), "id", "left")
+    # A product listed since then starts with the stock it was listed with.
+    stock = F.coalesce("_stock", "stock") + F.coalesce("_open", F.lit(0))
+    return adds, stocked.withColumn("stock", stock).drop("_stock", "_open")
+
+
+def _past_receipts(past: ShopReplay, rules: DataFrame, confirms: DataFrame) -> DataFrame:
+    """Accepted checkouts of an earlier replay that ``confirms`` name, with the payment code they still hold."""
+    named = past.checkouts.filter("accepted").join(confirms.select("reference").distinct(), "reference", "left_semi")
+    used = past.confirmations.filter((F.col("outcome") == "success") & F.col("ck_seq").isNotNull()).select(F.col("ck_seq").alias("seq")).distinct()
+    code = F.when(F.col("_used").isNull(), F.col("issued_code"))
+    named = named.drop("initial_status").join(used.withColumn("_used", F.lit(True)), "seq", "left").withColumn("issued_code", code)
+    return named.join(rules, "method")
+
+
 def replay_shop(
-    events: DataFrame, products: DataFrame, rules: DataFrame | None = None, materialize: bool = True
+    events: DataFrame, products: DataFrame, rules: DataFrame | None = None, materialize: bool = True, past: ShopReplay | None = None
 ) -> ShopReplay:
+    """Replays ``events``; with ``past``, these follow the events of that replay.
+
+    The result then holds what the new events add (see ``GROWING``, and closed lines), and stock and open cart lines as
+    they are after them.
+    """
     spark = events.sparkSession
     rules = rules if rules is not None else payment_rules(spark)
     e = events
     checkouts = e.filter(F.col("action") == "checkout").join(rules, "method", "left")
     valid_ck = checkouts.filter(F.col("initial_status").isNotNull())
-    cart = e.filter(F.col("action").isin("add", "remove"))
+    cart = e.filter(F.col("action").isin("add", "remove")).select("seq", "user_id", "action", "product_id", "quantity")
+    first_seq = None
+    if past is not None:
+        adds, products = _after(past, products)
+        first_seq = e.agg(F.coalesce(F.min("seq"), F.lit(2**63 - 1))).first()[0]
+        cart = cart.unionByName(adds)
 
     # Segment: the seq of the user's next checkout with a known method.
     marks = cart.select("seq", "user_id", "action", "product_id", "quantity").unionByName(
@@ -365,12 +410,20 @@ def replay_shop(
     # Payments, assuming each receipt exists; existence is settled after the stock replay.
     receipts = valid_ck.select("seq", "user_id", "method", "order_id", "reference", "issued_code", "initial_status", "requires_confirmation", "confirm_rule")
     confirms = e.filter(F.col("action") == "confirm").select("seq", "reference", "otp", "transaction_id", "delivered")
+    earlier = None
+    if past is not None:
+        earlier = durable(_past_receipts(past, rules, confirms).select(receipts.columns))
+        receipts = receipts.unionByName(earlier)
     outcomes = _confirm_outcomes(confirms, receipts)
     failures = outcomes.filter(F.col("outcome") == "failed").select("seq", "user_id", F.col("ck_seq").alias("seg"))
     failures = failures.unionByName(
         valid_ck.filter(F.col("initial_status") == "failed").select("seq", "user_id", F.col("seq").alias("seg"))
     )
 
+    # Lines of earlier orders that a payment failing now returns to stock.
+    held = past.lines if past is not None else spark.createDataFrame([], LINE_SCHEMA)
+    held = held.join(failures.select("user_id", "seg").distinct(), ["user_id", "seg"], "left_semi")
+
     # Products each segment touched (any add of the user in that segment).
     touched = cart_seg.filter(F.col("action") == "add").select("user_id", "seg", "product_id").distinct()
     closed = touched.filter(F.col("seg").isNotNull())
@@ -378,7 +431,10 @@ def replay_shop(
     close_rows = closed.join(last_fail, ["user_id", "seg"], "left").select(
         F.col("seg").alias("seq"), F.lit("close").alias("kind"), "user_id", "seg", "product_id", F.lit(None).cast("long").alias("quantity"), "last_fail"
     )
-    fail_rows = failures.join(closed, ["user_id", "seg"]).select(
+    held_rows = held.join(last_fail, ["user_id", "seg"]).select(
+        F.col("seg").alias("seq"), F.lit("held").alias("kind"), "user_id", "seg", "product_id", "quantity", "last_fail"
+    )
+    fail_rows = failures.join(closed.unionByName(held.select(closed.columns)), ["user_id", "seg"]).select(
         "seq", F.lit("fail").alias("kind"), "user_id", "seg", "product_id", F.lit(None).cast("long").alias("quantity"), F.lit(None).cast("long").alias("last_fail")
     )
     t = touched.select(F.col("user_id").alias("t_user"), F.col("seg").alias("t_seg"), "product_id")
@@ -388,10 +444,10 @@ def replay_shop(
     cart_rows = cart_seg.select(
         "seq", F.col("action").alias("kind"), "user_id", "seg", "product_id", "quantity", F.lit(None).cast("long").alias("last_fail")
     )
-    stream = cart_rows.unionByName(close_rows).unionByName(fail_rows).unionByName(probe_rows)
+    stream = cart_rows.unionByName(close_rows).unionByName(fail_rows).unionByName(probe_rows).unionByName(held_rows)
     stock0 = products.select(F.col("id").alias("product_id"), F.col("stock").alias("stock0"), F.lit(True).alias("known"))
     # Products whose stock never runs short are settled in parallel; the rest are replayed per product.
-    optimistic, short = _optimistic(cart_seg, probe_rows, failures, stock0)
+    optimistic, short = _optimistic(cart_seg, probe_rows, failures, stock0, held)
     stream = stream.join(short, "product_id", "left_semi")
     stream = stream.join(stock0, "product_id", "left").withColumn("known", F.coalesce(F.col("known"), F.lit(False)))
     out = keyed_fold(
@@ -408,6 +464,8 @@ def replay_shop(
         out = durable(out)
 
     event_rows = out.filter(F.col("kind") == "event").select("seq", "product_id", "action", "outcome", "stock_after", "anomaly")
+    if first_seq is not None:
+        event_rows = event_rows.filter(F.col("seq") >= first_seq)  # without the open lines that came back as adds
     line_rows = out.filter(F.col("kind") == "line").select("user_id", "seg", "product_id", "quantity", "created_seq")
     replayed_stock = out.filter(F.col("kind") == "stock").select("product_id", F.col("stock_after").alias("stock"))
     stock = products.select(F.col("id").alias("product_id"), F.col("stock").alias("stock0")).join(replayed_stock, "product_id", "left").select(
@@ -425,6 +483,7 @@ def replay_shop(
     )
     checkout_rows = ck.select(
         "seq",
+        "ts",
         "user_id",
         "method",
         "order_id",
@@ -436,7 +495,10 @@ def replay_shop(
         F.col("lines").cast("int").alias("lines"),
         F.col("units").cast("bigint").alias("units"),
     )
-    accepted_refs = checkout_rows.filter("accepted").select(F.col("seq").alias("ck_seq"), F.lit(True).alias("_exists"))
+    orders = checkout_rows.filter("accepted").select("seq", "user_id", "order_id")
+    if earlier is not None:
+        orders = orders.unionByName(earlier.select(orders.columns))
+    accepted_refs = orders.select(F.col("seq").alias("ck_seq"), F.lit(True).alias("_exists"))
     conf = outcomes.join(accepted_refs, "ck_seq", "left")
     exists = F.coalesce(F.col("_exists"), F.lit(False))
     confirmations = conf.select(
@@ -450,8 +512,7 @@ def replay_shop(
         F.when(exists, F.col("ck_seq")).alias("ck_seq"),
     )
     restock_rows = out.filter(F.col("kind") == "restock").select("seq", "user_id", "seg", "product_id", "quantity")
-    orders = checkout_rows.filter("accepted").select(F.col("seq").alias("seg"), "user_id", "order_id")
-    restocks = restock_rows.join(orders, ["user_id", "seg"]).select("seq", "order_id", "product_id", "quantity")
+    restocks = restock_rows.join(orders.withColumnRenamed("seq", "seg"), ["user_id", "seg"]).select("seq", "order_id", "product_id", "quantity")
     restock_levels = out.filter(F.col("kind") == "restock").select("seq", "product_id", "stock_after")
     return ShopReplay(event_rows, line_rows, stock, checkout_rows, confirmations, restocks, restock_levels)
 
@@ -511,6 +572,7 @@ def checkout_orders(replay: ShopReplay, products: DataFrame) -> tuple[DataFrame,
     accepted = ck.filter("accepted").join(subtotal.withColumnRenamed("seg", "seq"), "seq", "left").select(
         "order_id",
         "seq",
+        "ts",
         "user_id",
         "method",
         "reference",

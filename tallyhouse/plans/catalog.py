@@ -32,7 +32,7 @@ def snapshot_json_export(spark: SparkSession, root: str, snapshot_root: str | No
     """Publishes the products section of the shop snapshot and returns the written records."""
     snapshot_root = snapshot_root or scratch_dir(spark, "shop-snapshot")
     snapshot.write_section(snapshot.product_records(TableSource(spark, root).shop_products), snapshot_root, "products")
-    return snapshot.read_section(spark, snapshot_root, "products", snapshot.PRODUCT_RECORD)
+    return snapshot.read_section(spark, snapshot_root, "products", snapshot.PRODUCT_RECORD).drop("category_id")
 
 
 def snapshot_json_load(spark: SparkSession, documents_path: str) -> DataFrame:

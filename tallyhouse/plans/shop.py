@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import shop as ops
 from tallyhouse.operators.ids import number_rows
+from tallyhouse.plans.progress import Progress, begin, finish
 from tallyhouse.plans.publish import JobRun, output_root, publish_tables
 from tallyhouse.sources import snapshot
 from tallyhouse.tables import TableSource
@@ -16,13 +19,36 @@ def _t(spark: SparkSession, root: str) -> TableSource:
     return TableSource(spark, root)
 
 
-def _replay(spark: SparkSession, root: str, rules: DataFrame | None = None) -> tuple[ops.ShopReplay, DataFrame]:
-    """The shop replay of the tables under ``root``.
+def _read(spark: SparkSession, done: Progress) -> ops.ShopReplay:
+    tables = {name: done.read(spark, name) for name in ops.GROWING}
+    lines = done.read(spark, "lines").unionByName(done.latest(spark, "open_lines"))
+    return ops.ShopReplay(**tables, lines=lines, stock=done.latest(spark, "stock"))
+
 
-    The replay is checkpointed once per report, since reports read it more than once.
+def current_replay(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> ops.ShopReplay:
+    """The published replay of the shop log under ``root``, first brought up to date (or up to the event ``until``).
+
+    Only events after the last run's are read and applied, to the stock, carts and receipts that it left.  All shop
+    reports read this replay.
     """
     t = _t(spark, root)
-    return ops.replay_shop(t.shop_events, t.shop_products, rules), t.shop_products
+    job = f"shop_replay/{hashlib.sha256(t.root.encode()).hexdigest()[:16]}"
+    before, run = begin(spark, job, t.path("shop_events"), "seq", [t.path("shop_products")], output)
+    events = before.later(t.shop_events, "seq", until)
+    last = events.agg(F.max("seq")).first()[0]
+    if last is None and before.runs:
+        return _read(spark, before)
+    past = _read(spark, before) if before.runs else None
+    replay = ops.replay_shop(events, t.shop_products, past=past)
+    for name in (*ops.GROWING, "stock"):
+        run.write(getattr(replay, name), name)
+    run.write(replay.lines.filter(F.col("seg").isNotNull()), "lines")
+    run.write(replay.lines.filter(F.col("seg").isNull()), "open_lines")
+    return _read(spark, finish(before, run, last))
+
+
+def _replay(spark: SparkSession, root: str, output: str | None = None) -> tuple[ops.ShopReplay, DataFrame]:
+    return current_replay(spark, root, output), _t(spark, root).shop_products
 
 
 def stock_reservation(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +66,7 @@ def checkout_orders(spark: SparkSession, root: str, output: str | None = None) -
     replay, products = _replay(spark, root)
     accepted, refused = ops.checkout_orders(replay, products)
     publish_tables(spark, "checkout_rejects", {"rejects": refused}, output)
-    return accepted
+    return accepted.drop("ts")
 
 
 def payment_settlement(spark: SparkSession, root: str) -> DataFrame:
@@ -89,41 +115,77 @@ def orders_for_user(spark: SparkSession, root: str, user_id: str | None = None,
     return number_rows(picked, ["created_seq", "order_id"], "position")
 
 
-def shop_order_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Replays the shop log and publishes outcomes, orders, receipts and stock.
+def _orders(replay: ops.ShopReplay, products: DataFrame) -> DataFrame:
+    """Every order with its final status and its lines in cart order.
+
+    Orders and their lines are matched by the checkout, as a checkout may lack an order id.
+    """
+    accepted, _ = ops.checkout_orders(replay, products)
+    lines, _ = ops.order_lines(replay, products)
+    reconciled, _ = ops.order_reconciliation(replay, products)
+    nested = lines.groupBy(F.col("seg").alias("seq")).agg(
+        F.sort_array(F.collect_list(F.struct("position", "product_id", "quantity", "price"))).alias("items")
+    )
+    return accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "seq", "left")
+
+
+def shop_order_job(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> DataFrame:
+    """Applies the shop events since the last run and publishes outcomes, orders, receipts and stock.
 
     Outputs of one run: ``cart_events`` (per add/remove outcome, with reject reasons),
     ``checkout_rejects``, ``orders`` (with nested lines), ``receipts``,
     ``confirmations``, ``carts``, ``stock`` and ``stock_returns``.
     The ``products`` and ``orders`` sections of the snapshot under
-    ``shop_snapshot`` are renewed.  Returns the stock table.
+    ``shop_snapshot`` are renewed.  ``until`` stops after that event; the next run goes on from there.  Returns the stock table.
     """
-    replay, products = _replay(spark, root)
+    replay = current_replay(spark, root, output, until)
+    products = _t(spark, root).shop_products
     accepted, refused = ops.checkout_orders(replay, products)
-    lines, _ = ops.order_lines(replay, products)
-    reconciled, deltas = ops.order_reconciliation(replay, products)
-    nested = lines.groupBy(F.col("seg").alias("seq")).agg(
-        F.sort_array(F.collect_list(F.struct("position", "product_id", "quantity", "price"))).alias("items")
-    )
-    # Orders and their lines are matched by the checkout, as a checkout may lack an order id.
-    orders = accepted.join(reconciled.select("seq", F.col("status").alias("final_status")), "seq").join(nested, "seq", "left")
+    _, deltas = ops.order_reconciliation(replay, products)
     run = JobRun(spark, "shop_orders", output)
     run.write(ops.cart_outcomes(replay, _t(spark, root).shop_events, products), "cart_events")
     run.write(refused, "checkout_rejects")
-    run.write(orders, "orders")
+    run.write(_orders(replay, products), "orders")
     run.write(accepted.select("order_id", "method", F.col("subtotal").alias("amount"), "reference", "receipt_status"), "receipts")
     run.write(replay.confirmations, "confirmations")
     run.write(ops.cart_contents(replay), "carts")
     run.write(replay.stock, "stock")
     run.write(deltas, "stock_returns")
     run.publish()
-    left = run.read("stock").dropDuplicates(["product_id"]).withColumnRenamed("product_id", "id")
     sections = f"{output or output_root(spark)}/shop_snapshot"
-    snapshot.write_section(snapshot.product_records(products.drop("stock").join(left, "id", "left")), sections, "products")
+    snapshot.write_section(snapshot.product_records(_stocked(products, run.read("stock"))), sections, "products")
     snapshot.write_section(snapshot.order_records(run.read("orders")), sections, "orders")
     return run.read("stock")
 
 
+def _stocked(products: DataFrame, stock: DataFrame) -> DataFrame:
+    """The catalog with the stock after the log."""
+    left = stock.dropDuplicates(["product_id"]).withColumnRenamed("product_id", "id")
+    return products.drop("stock").join(left, "id", "left")
+
+
+def shop_snapshot_job(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> DataFrame:
+    """Saves the whole shop as a snapshot after its events, and loads it back.
+
+    The sections ``users``, ``categories``, ``products`` and ``orders`` hold no password data.  Open carts, receipts and
+    the last event applied stay in the published replay, from which the next run goes on.  Categories are those that
+    products name, named by their id.  Returns the loaded orders.
+    """
+    t = _t(spark, root)
+    replay = current_replay(spark, root, output, until)
+    sections = f"{output or output_root(spark)}/shop_snapshot"
+    categories = t.shop_products.select(F.col("category_id").alias("id")).distinct().withColumn("name", F.col("id"))
+    saved = {
+        "users": snapshot.user_records(t.shop_users).select("username", "record.*"),
+        "categories": categories,
+        "products": snapshot.product_records(_stocked(t.shop_products, replay.stock)),
+        "orders": snapshot.order_records(_orders(replay, t.shop_products)),
+    }
+    for name, records in saved.items():
+        snapshot.write_section(records, sections, name)
+    return snapshot.load_orders(spark, sections)
+
+
 def cart_abandonment(spark: SparkSession, root: str) -> DataFrame:
     """Carts left open after the whole log, per product, with units and value at current prices."""
     replay, products = _replay(spark, root)

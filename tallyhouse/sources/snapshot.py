@@ -28,10 +28,19 @@ USER_DOCUMENT = (
     "users map<string, struct<id: string, full_name: string, active: boolean, role: string, "
     "shipping_address: string, failed_attempts: int, locked_until: string>>"
 )
+USER_RECORD = (
+    "username string, id string, full_name string, active boolean, role string, shipping_address string, "
+    "failed_attempts int, locked_until string"
+)
+CATEGORY_RECORD = "id string, name string"
 PRODUCT_RECORD = (
-    "id string, name string, price_text string, stock bigint, description string, "
+    "id string, name string, price_text string, stock bigint, category_id string, description string, "
     "metadata map<string,string>, created_text string, updated_text string"
 )
+ORDER_RECORD = (
+    "id string, created_seq bigint, created_text string, user_id string, method string, reference string, status string, "
+    "subtotal_text string, items array<struct<product_id: string, quantity: bigint, price_text: string>>"
+)
 
 
 def _iso(spark: SparkSession, col: str) -> Column:
@@ -78,16 +87,20 @@ def load_user_documents(spark: SparkSession, path: str, one_per_file: bool = Fal
     hold a single (possibly pretty-printed) document.
     """
     docs = spark.read.schema(USER_DOCUMENT).option("multiLine", str(one_per_file).lower()).json(path)
-    entries = docs.select(F.explode("users").alias("username", "u"))
-    return entries.select(
+    return _users(docs.select(F.explode("users").alias("username", "u")).select("username", "u.*"))
+
+
+def _users(records: DataFrame) -> DataFrame:
+    """Typed users with defaults for absent optional fields."""
+    return records.select(
         "username",
-        F.col("u.id").alias("id"),
-        F.col("u.full_name").alias("full_name"),
-        F.coalesce(F.col("u.active"), F.lit(True)).alias("active"),
-        F.when(F.col("u.role").isin(*ROLES), F.col("u.role")).otherwise(F.lit("customer")).alias("role"),
-        F.col("u.shipping_address").alias("shipping_address"),
-        F.coalesce(F.col("u.failed_attempts"), F.lit(0)).cast("int").alias("failed_attempts"),
-        F.col("u.locked_until").try_cast("timestamp").alias("locked_until"),
+        "id",
+        "full_name",
+        F.coalesce("active", F.lit(True)).alias("active"),
+        F.when(F.col("role").isin(*ROLES), F.col("role")).otherwise(F.lit("customer")).alias("role"),
+        "shipping_address",
+        F.coalesce("failed_attempts", F.lit(0)).cast("int").alias("failed_attempts"),
+        F.col("locked_until").try_cast("timestamp").alias("locked_until"),
     )
 
 
@@ -108,6 +121,7 @@ def product_records(products: DataFrame) -> DataFrame:
         "name",
         F.col("price").cast("string").alias("price_text"),
         "stock",
+        "category_id",
         F.coalesce(F.col("description"), F.lit("")).alias("description"),
         _metadata_map("metadata").alias("metadata"),
         _iso(spark, "created_at").alias("created_text"),
@@ -119,9 +133,13 @@ def order_records(orders: DataFrame) -> DataFrame:
     """Orders with their nested lines shaped as snapshot records."""
     return orders.select(
         F.col("order_id").alias("id"),
+        F.col("seq").alias("created_seq"),
+        _iso(orders.sparkSession, "ts").alias("created_text"),
         "user_id",
         "method",
+        "reference",
         F.col("final_status").alias("status"),
+        F.col("subtotal").cast("string").alias("subtotal_text"),
         F.transform(
             "items",
             lambda line: F.struct(line["product_id"].alias("product_id"), line["quantity"].alias("quantity"), line["price"].cast("string").alias("price_text")),
@@ -129,6 +147,44 @@ def order_records(orders: DataFrame) -> DataFrame:
     )
 
 
+def load_users(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    return _users(read_section(spark, snapshot_root, "users", USER_RECORD))
+
+
+def load_categories(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    return read_section(spark, snapshot_root, "categories", CATEGORY_RECORD)
+
+
+def load_products(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    """The products section as a typed table."""
+    records = read_section(spark, snapshot_root, "products", PRODUCT_RECORD)
+    return records.select(
+        "id",
+        "name",
+        F.col("price_text").cast("decimal(18,2)").alias("price"),
+        "stock",
+        "category_id",
+        "description",
+        "metadata",
+        F.col("created_text").cast("timestamp").alias("created_at"),
+        F.col("updated_text").cast("timestamp").alias("updated_at"),
+    )
+
+
+def load_orders(spark: SparkSession, snapshot_root: str) -> DataFrame:
+    """The orders section as a typed table, one row per order with its lines in cart order."""
+    return read_section(spark, snapshot_root, "orders", ORDER_RECORD).select(
+        "created_seq",
+        F.col("id").alias("order_id"),
+        "user_id",
+        F.col("reference").alias("payment_reference"),
+        "status",
+        F.transform("items", lambda i: F.struct(i["product_id"].alias("product_id"), i["quantity"].alias("quantity"))).alias("items"),
+        F.col("subtotal_text").cast("decimal(38,2)").alias("subtotal"),
+        F.col("created_text").cast("timestamp").alias("created_at"),
+    )
+
+
 def write_section(records: DataFrame, snapshot_root: str, section: str) -> str:
     """Publishes a new version of one section; other sections are untouched."""
     run = JobRun(records.sparkSession, section, snapshot_root)

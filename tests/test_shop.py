@@ -184,8 +184,8 @@ def test_repeated_failures_and_over_removal(spark):
     products = spark.createDataFrame(
         [("tea", "Tea", Decimal("4.20"), 40), ("pot", "Pot", Decimal("31.00"), 9)], "id string, name string, price decimal(18,2), stock long"
     )
-    names = "seq user_id action product_id quantity method order_id reference issued_code otp transaction_id delivered".split()
-    kinds = dict(seq="long", quantity="long", delivered="boolean")
+    names = "seq ts user_id action product_id quantity method order_id reference issued_code otp transaction_id delivered".split()
+    kinds = dict(seq="long", ts="timestamp", quantity="long", delivered="boolean")
     # Made-up log: 7 tea bought on delivery and refused twice; 2 pots added, 3 removed.
     log = [
         dict(seq=10, user_id="ida", action="add", product_id="tea", quantity=7),
@@ -267,3 +267,58 @@ def test_orders_without_an_id_keep_their_lines(spark, tmp_path):
     assert nameless > 0 and orders.where("items is null or size(items) = 0").count() == 0
     saved = snapshot.read_section(spark, str(tmp_path / "shop_snapshot"), "orders", "id string, items array<struct<product_id string>>")
     assert saved.where("id is null and size(items) > 0").count() == nameless
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_stopping_and_going_on_gives_the_rows_of_one_run(spark, tmp_path, name):
+    from tallyhouse.plans import shop as plans
+    from tallyhouse.sources import snapshot
+
+    root = _folder(name)
+    events, products = (_frame(os.path.join(root, f"shop_{t}.parquet")) for t in ("events", "products"))
+    stock, carts, orders, _, _, _ = shop_model(events, products)
+    price = {p.id: p.price for p in products.itertuples()}
+    expected = {
+        s: (o["order_id"], o["user"], o["reference"], o["status"], o["items"], sum((price[p] * q for p, q in o["items"]), Decimal("0")))
+        for s, o in orders.items()
+    }
+    stops = sorted(events.seq)[len(events) // 3 :: len(events) // 3][:2]
+    for until in [*stops, None]:
+        loaded = plans.shop_snapshot_job(spark, root, str(tmp_path), until)
+        if until is not None:
+            assert {r.created_seq for r in loaded.collect()} == {s for s in orders if s <= until}
+    got = {r.created_seq: (r.order_id, r.user_id, r.payment_reference, r.status, [tuple(i) for i in r["items"]], r.subtotal) for r in loaded.collect()}
+    assert got == expected
+    times = {r.seq: pd.Timestamp(r.ts) for r in events.itertuples()}
+    assert all(pd.Timestamp(r.created_at, tz="UTC") == times[r.created_seq].tz_convert("UTC") for r in loaded.collect())
+
+    replay = plans.current_replay(spark, root, str(tmp_path))
+    assert {r.product_id: r.stock for r in replay.stock.collect()} == stock
+    left = {(r.user_id, r.product_id): (r.quantity, r.position) for r in ops.cart_contents(replay).collect()}
+    assert left == {(u, p): (q, i + 1) for u, c in carts.items() for i, (p, q) in enumerate(c.items())}
+    assert replay.events.count() == events.action.isin(["add", "remove"]).sum()
+
+    sections = str(tmp_path / "shop_snapshot")
+    assert snapshot.load_users(spark, sections).count() == spark.read.parquet(os.path.join(root, "shop_users.parquet")).count()
+    assert {c.id for c in snapshot.load_categories(spark, sections).collect()} == set(products.category_id)
+    table = {p.id: (p.price, p.stock, p.category_id) for p in snapshot.load_products(spark, sections).collect()}
+    assert table == {p.id: (p.price, stock[p.id], p.category_id) for p in products.itertuples()}
+
+
+def test_a_run_reads_later_events_only(spark, tmp_path):
+    from tallyhouse.plans.progress import begin, finish
+
+    log, start = str(tmp_path / "log.parquet"), str(tmp_path / "start.parquet")
+    spark.range(10).write.parquet(start)
+    spark.range(0, 100).write.parquet(log)
+    before, run = begin(spark, "count", log, "id", [start], str(tmp_path))
+    assert before.last is None and before.later(spark.read.parquet(log), "id", 60).count() == 61
+    finish(before, run, 60)
+    spark.range(100, 120).write.mode("append").parquet(log)
+    before, run = begin(spark, "count", log, "id", [start], str(tmp_path))
+    assert before.last == 60 and before.later(spark.read.parquet(log), "id").count() == 59
+    finish(before, run, 119)
+    spark.range(50, 51).write.mode("append").parquet(log)  # an event from the past: the log must be replayed
+    assert begin(spark, "count", log, "id", [start], str(tmp_path))[0].last is None
+    spark.range(3).write.mode("append").parquet(start)
+    assert begin(spark, "count", log, "id", [start], str(tmp_path))[0].last is None
