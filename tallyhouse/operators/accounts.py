@@ -101,11 +101,23 @@ def session_attribution(log: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def reset_redemptions(log: DataFrame, users: DataFrame) -> DataFrame:
+def token_events(log: DataFrame, users: DataFrame) -> DataFrame:
+    """The events of ``log`` that say what later requests and redemptions with the same token mean.
+
+    These are the last session start or logout and the last issue (to an existing username) of each token.
+    """
+    names = users.select("username").distinct()
+    marks = log.filter(F.col("token").isNotNull() & F.col("action").isin("session", "logout"))
+    marks = marks.unionByName(log.filter(F.col("token").isNotNull() & (F.col("action") == "issue")).join(names, "username", "left_semi"))
+    last = marks.groupBy("token", (F.col("action") == "issue").alias("_reset")).agg(F.max_by(F.struct(*log.columns), "seq").alias("_e"))
+    return last.select("_e.*")
+
+
+def reset_redemptions(log: DataFrame, users: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Each redemption: valid within 30 minutes of its token's issue, once per token.
 
     Only issues for an existing username create a token.  An invalid attempt
-    does not use the token up.
+    does not use the token up.  ``used`` holds tokens redeemed before ``log``.
     """
     names = users.select("username").distinct()
     issues = log.filter(F.col("action") == "issue").join(names, "username", "left_semi")
@@ -119,7 +131,10 @@ def reset_redemptions(log: DataFrame, users: DataFrame) -> DataFrame:
     limit = F.col("_issue.at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(RESET_TOKEN_MINUTES))
     valid = F.col("_issue").isNotNull() & (F.col("ts") <= limit)
     checked = carried.withColumn("_valid", valid)
-    first_ok = checked.filter("_valid").groupBy("token").agg(F.min("seq").alias("_first"))
+    first_ok = checked.filter("_valid").select("token", "seq")
+    if used is not None:
+        first_ok = first_ok.unionByName(used.select("token", F.lit(-1).cast("long").alias("seq")))
+    first_ok = first_ok.groupBy("token").agg(F.min("seq").alias("_first"))
     return checked.join(first_ok, "token", "left").select(
         "seq",
         "token",
@@ -249,7 +264,8 @@ def security_state(log: DataFrame, users: DataFrame, redemptions: DataFrame | No
         F.max_by(F.struct("failures", "locked_until"), F.col("seq")).alias("s"),
         F.count_if(F.col("outcome") == "ok").alias("logins_ok"),
     )
-    state = users.select("username", "failed_attempts", "locked_until").join(final, "username", "left").select(
+    state = users.select("id", "username", "failed_attempts", "locked_until").join(final, "username", "left").select(
+        "id",
         "username",
         F.coalesce(F.col("s.failures"), F.coalesce(F.col("failed_attempts"), F.lit(0))).cast("int").alias("failures"),
         F.when(F.col("s").isNotNull(), F.col("s.locked_until")).otherwise(F.col("locked_until")).alias("locked_until"),

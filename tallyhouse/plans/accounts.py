@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import accounts as ops
-from tallyhouse.plans.publish import JobRun
+from tallyhouse.plans.progress import begin, finish
 from tallyhouse.tables import TableSource
 
 
@@ -44,20 +44,38 @@ def account_resolve(spark: SparkSession, root: str) -> DataFrame:
     return ops.resolve_identifiers(_t(spark, root).blog_users)
 
 
-def account_security_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
-    """Replays the whole account log and publishes the users' final security state.
+def account_security_job(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> DataFrame:
+    """Applies the account events since the last run and publishes the users' security state.
 
-    Outputs of one run: ``login_outcomes``, ``requests``, ``redemptions``,
-    ``signups`` and ``user_state``.  Returns the user state table.
+    Each run writes the outcomes of its own events (``login_outcomes``, ``requests``, ``redemptions``, ``signups``) and
+    the state that the next run starts from: ``user_state`` and ``tokens``, the last events of each token.  ``until``
+    stops after that event.  Returns the state of every user.
     """
     t = _t(spark, root)
-    log, users = t.account_events, t.shop_users
-    run = JobRun(spark, "account_security", output)
-    run.write(ops.reset_redemptions(log, users), "redemptions")
+    users = t.shop_users
+    before, run = begin(spark, "account_security", t.path("account_events"), "seq", [t.path("shop_users")], output)
+    log = before.later(t.account_events, "seq", until)
+    last = log.agg(F.max("seq")).first()[0]
+    columns = ["username", "failures", "locked_until", "logins_ok"]
+    if last is None and before.runs:
+        return before.latest(spark, "user_state").select(columns)
+    signups, known, used, counted = log.filter(F.col("action") == "signup"), log, None, None
+    if before.runs:
+        state = before.latest(spark, "user_state")
+        counted = state.select("id", F.col("logins_ok").alias("_before"))
+        users = users.drop("failed_attempts", "locked_until").join(state.select("id", F.col("failures").alias("failed_attempts"), "locked_until"), "id", "left")
+        known = log.unionByName(before.latest(spark, "tokens"))
+        used = before.read(spark, "redemptions").filter(F.col("outcome") == "ok")
+        accepted = before.read(spark, "signups").filter(F.col("outcome") == "accepted")
+        signups = signups.unionByName(accepted.select("seq", "username", "email", F.lit(True).alias("confirmed")), allowMissingColumns=True)
+    new = F.lit(True) if before.last is None else F.col("seq") > before.last
+    run.write(ops.reset_redemptions(known, users, used), "redemptions")
     replay, state = ops.security_state(log, users, run.read("redemptions"))
     run.write(replay.filter(F.col("action") == "login").select("seq", "username", "outcome", "failures", "locked_until"), "login_outcomes")
-    run.write(ops.session_attribution(log, users), "requests")
-    run.write(ops.register_accounts(log.filter(F.col("action") == "signup"), users), "signups")
+    run.write(ops.session_attribution(known, users), "requests")
+    run.write(ops.register_accounts(signups, users).filter(new), "signups")
+    if counted is not None:
+        state = state.join(counted, "id", "left").withColumn("logins_ok", F.col("logins_ok") + F.coalesce("_before", F.lit(0))).drop("_before")
     run.write(state, "user_state")
-    run.publish()
-    return run.read("user_state")
+    run.write(ops.token_events(known, users), "tokens")
+    return finish(before, run, last).latest(spark, "user_state").select(columns)

@@ -259,3 +259,17 @@ def test_chunked_lockout_composes_across_ranges(spark, monkeypatch):
     expected, _ = lockout_model(pdf_log, pdf_users)
     got = {r.seq: (r.username, r.outcome, r.failures, r.locked_until) for r in ops.login_outcomes(log, users).collect()}
     assert got == expected
+
+
+def test_security_job_goes_on_from_its_last_run(spark, tmp_path):
+    root = _folder("odd")
+    whole = str(tmp_path / "whole")
+    expected = {r.username: tuple(r) for r in accounts.account_security_job(spark, root, whole).collect()}
+    seqs = sorted(r.seq for r in spark.read.parquet(os.path.join(root, "account_events.parquet")).select("seq").collect())
+    parts = str(tmp_path / "parts")
+    for until in (seqs[len(seqs) // 3], seqs[len(seqs) // 2], None, None):
+        got = {r.username: tuple(r) for r in accounts.account_security_job(spark, root, parts, until).collect()}
+    assert got == expected
+    for table in ("login_outcomes", "requests", "redemptions", "signups"):
+        one, several = (spark.read.parquet(f"{f}/account_security/run-*/{table}") for f in (whole, parts))
+        assert one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty(), table
