@@ -41,7 +41,7 @@ CHUNKS_PER_RANGE = 1024
 ENTRIES = range(MAX_FAILURES)
 
 
-def _step(failures: int, locked, ts: int, action: str, ok: int, active: bool):
+def step(failures: int, locked, ts: int, action: str, ok: int, active: bool):
     """(outcome, failures, locked, touched) after one event of a known user."""
     if action in ("reset", "unlock"):
         return "cleared", 0, None, True
@@ -75,7 +75,7 @@ def _chunk_fold(key: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
                 states = [[e, None, False] for e in ENTRIES]
         outcomes, fails, locks, touched = [], [], [], []
         for st in states:
-            outcome, st[0], st[1], t = _step(st[0], st[1], ts, action, ok, active)
+            outcome, st[0], st[1], t = step(st[0], st[1], ts, action, ok, active)
             st[2] = st[2] or t
             outcomes.append(outcome)
             fails.append(st[0])

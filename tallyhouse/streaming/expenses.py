@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.expenses import classify
 from tallyhouse.sources.ledger import ledger_stream
+from tallyhouse.streaming.state import batches
 
 CLEAN_COLUMNS = ["line_no", "entry_date", "amount", "category", "note", "month"]
 
@@ -67,18 +68,8 @@ def start_totals(spark: SparkSession, incoming: str, output: str, checkpoint: st
     return writer.start()
 
 
-def _batches(spark: SparkSession, base: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    return sorted(n for n in names if n.startswith("batch="))
-
-
 def read_clean(spark: SparkSession, output: str) -> DataFrame:
-    if not _batches(spark, f"{output}/ledger"):
+    if not batches(spark, f"{output}/ledger"):
         return spark.createDataFrame([], "line_no long, entry_date string, amount double, category string, note string, month string")
     return spark.read.option("basePath", f"{output}/ledger").parquet(f"{output}/ledger/batch=*").select(*CLEAN_COLUMNS)
 
@@ -89,10 +80,10 @@ def read_rejects(spark: SparkSession, output: str) -> DataFrame:
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals written by the latest completed batch."""
-    batches = _batches(spark, f"{output}/totals")
-    if not batches:
+    done = batches(spark, f"{output}/totals")
+    if not done:
         return spark.createDataFrame([], "month string, total double, entries long")
-    return spark.read.parquet(f"{output}/totals/{batches[-1]}").select("month", "total", "entries")
+    return spark.read.parquet(f"{output}/totals/{done[-1]}").select("month", "total", "entries")
 
 
 def run_ledger_job(

@@ -1,101 +1,84 @@
 """Login outcomes under the lockout rule as account events stream in.
 
 Attempts may arrive out of ``seq`` order, and the outcome of an attempt
-depends on every earlier one, so the state per user is the user's events in
-``seq`` order together with the account state after each of them.  New
-events are merged in; the replay restarts at the first new position from the
-state stored there, and every outcome from that position on is emitted
-again.  The sink keeps the latest outcome per ``seq``, so a late attempt
-corrects the outcomes it changes.  Logins of unknown users are settled
-without state.
+depends on every earlier one.  Each user's events are kept in ranges of
+``seq``, one entry of a state map per range, with the failures and the lock at
+its end.  New events rewrite their own range; the replay goes on into the next
+one only while that end state changes.  The sink keeps the latest outcome per
+``seq``, so a late attempt corrects the outcomes it changes.  Logins of
+unknown users are settled without state.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tallyhouse.operators.accounts import LOCK_MINUTES, MAX_FAILURES
-from tallyhouse.streaming.state import latest_rows, write_batches
+from tallyhouse.operators.lockout import step
+from tallyhouse.streaming.state import entry_wise_state, latest_rows, write_batches
 
 EVENTS_SCHEMA = "seq long, ts timestamp, action string, username string, password_ok boolean, token string, email string, confirmed boolean"
-STATE_SCHEMA = (
-    "seqs array<long>, tss array<long>, actions array<string>, oks array<int>, "
-    "post_failures array<int>, post_locked array<long>, active boolean, failures0 int, locked0 long"
-)
 OUTPUT_SCHEMA = "seq long, username string, outcome string"
-_LOCK_MICROS = LOCK_MINUTES * 60_000_000
-
-
-def _step(failures: int, locked, ts: int, action: str, ok: int, active: bool):
-    """One event of a known user: (outcome or None, failures, locked)."""
-    if action in ("reset", "unlock"):
-        return None, 0, None
-    if not active:
-        return "invalid", failures, locked
-    if locked is not None and locked > ts:
-        return "locked", failures, locked
-    if ok == 1:
-        return "ok", 0, None
-    failures += 1
-    if failures >= MAX_FAILURES:
-        return "failed", 0, ts + _LOCK_MICROS
-    return "failed", failures, locked
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        seqs, tss, actions, oks, post_f, post_l, active, failures0, locked0 = state.get
-        events = list(zip(seqs, tss, actions, oks))
-        post = list(zip(post_f, post_l))
-    else:
-        events, post, active, failures0, locked0 = [], [], None, 0, None
-    fresh = []
-    for batch in batches:
-        for row in batch.itertuples(index=False):
-            if active is None:
-                active = bool(row.active)
-                failures0 = int(row.failures0)
-                locked0 = None if pd.isna(row.locked0) else int(row.locked0)
-            ok = -1 if pd.isna(row.password_ok) else int(bool(row.password_ok))
-            fresh.append((int(row.seq), int(row.ts_micros), row.action, ok))
-    if not fresh:
-        return
-    known_seqs = {e[0] for e in events}
-    fresh = [e for e in fresh if e[0] not in known_seqs]
-    if not fresh:
-        return
-    first_new = min(e[0] for e in fresh)
-    events = sorted(events + fresh)
-    start = next(i for i, e in enumerate(events) if e[0] >= first_new)
-    post = post[:start]
-    failures, locked = post[-1] if post else (failures0, locked0)
-    out_seq, out_outcome = [], []
-    for seq, ts, action, ok in events[start:]:
-        outcome, failures, locked = _step(failures, locked, ts, action, ok, active)
-        post.append((failures, locked))
-        if action == "login":
-            out_seq.append(seq)
-            out_outcome.append(outcome)
-    state.update(
-        (
-            [e[0] for e in events],
-            [e[1] for e in events],
-            [e[2] for e in events],
-            [e[3] for e in events],
-            [p[0] for p in post],
-            [p[1] for p in post],
-            active,
-            failures0,
-            locked0,
-        )
-    )
-    if out_seq:
-        yield pd.DataFrame({"seq": out_seq, "username": [key[0]] * len(out_seq), "outcome": out_outcome})
+RANGE_SCHEMA = "seqs array<long>, times array<long>, actions array<string>, oks array<int>, failures int, locked long"
+RANGE = 4096
+
+
+def _int(value) -> int | None:
+    return None if pd.isna(value) else int(value)
+
+
+class Lockout(StatefulProcessor):
+    """The lockout rule of one user over a log that arrives in any order."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.account = handle.getValueState("account", "active boolean, failures int, locked long, ranges array<long>")
+        self.ranges = handle.getMapState("ranges", "number long", RANGE_SCHEMA)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        fresh, start = defaultdict(dict), None
+        for part in rows:
+            for row in part.itertuples(index=False):
+                start = start or (bool(row.active), int(row.failures0), _int(row.locked0), [])
+                ok = -1 if pd.isna(row.password_ok) else int(row.password_ok)
+                fresh[row.seq // RANGE][int(row.seq)] = (int(row.ts_micros), row.action, ok)
+        active, failures0, locked0, numbers = self.account.get() if self.account.exists() else start
+        numbers = sorted({*map(int, numbers), *map(int, fresh)})
+        self.account.update((active, failures0, locked0, numbers))
+        found, end, todo = [], None, sorted(fresh)
+        while todo:
+            number = int(todo.pop(0))
+            at = bisect_left(numbers, number)
+            if at == 0:
+                end = (failures0, locked0)
+            elif end is None:
+                end = tuple(self.ranges.getValue((numbers[at - 1],))[4:])
+            before, events = None, {}
+            if self.ranges.containsKey((number,)):
+                seqs, times, actions, oks, *before = self.ranges.getValue((number,))
+                events = dict(zip(seqs, zip(times, actions, oks)))
+            events = dict(sorted({**fresh.get(number, {}), **events}.items()))
+            failures, locked = end
+            for seq, (ts, action, ok) in events.items():
+                outcome, failures, locked, _ = step(failures, locked, ts, action, ok, active)
+                if action == "login":
+                    found.append((seq, key[0], outcome))
+            columns = [list(c) for c in zip(*events.values())]
+            self.ranges.updateValue((number,), (list(events), *columns, failures, locked))
+            end = (failures, locked)
+            following = numbers[at + 1] if at + 1 < len(numbers) else None
+            if before is not None and tuple(before) == end:
+                end = None  # later ranges start as before
+            elif following is not None and following not in todo:
+                todo.insert(0, following)
+            if end is not None and todo and todo[0] != following:
+                end = None
+        yield pd.DataFrame(found, columns=["seq", "username", "outcome"])
 
 
 def login_outcome_stream(spark: SparkSession, events_path: str, users: DataFrame, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -115,9 +98,7 @@ def login_outcome_stream(spark: SparkSession, events_path: str, users: DataFrame
     known = events.join(accounts, "username").select(
         "username", "seq", F.unix_micros("ts").alias("ts_micros"), "action", "password_ok", "active", "failures0", "locked0"
     )
-    outcomes = known.groupBy("username").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    outcomes = known.groupBy("username").transformWithStateInPandas(Lockout(), OUTPUT_SCHEMA, "update", "None")
     unknown = events.filter(F.col("action") == "login").join(accounts, "username", "left_anti").select(
         "seq", "username", F.lit("invalid").alias("outcome")
     )
@@ -129,7 +110,8 @@ def run_login_outcomes(
 ) -> DataFrame:
     """Applies every available event file and returns the current outcome of every login."""
     outcomes, unknown = login_outcome_stream(spark, events_path, users, files_per_batch)
-    q1 = write_batches(outcomes, f"{output}/known", f"{checkpoint}/known")
+    with entry_wise_state(spark):
+        q1 = write_batches(outcomes, f"{output}/known", f"{checkpoint}/known")
     q2 = write_batches(unknown, f"{output}/unknown", f"{checkpoint}/unknown", mode="append")
     q1.awaitTermination()
     q2.awaitTermination()

@@ -8,11 +8,17 @@ the latest batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import ship_library
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:012d}"
@@ -30,12 +36,41 @@ def write_batches(rows: DataFrame, output: str, checkpoint: str, available_now:
     return writer.start()
 
 
+def batches(spark: SparkSession, base: str) -> list[str]:
+    """Names of the batch folders written so far, oldest first."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return sorted(n for n in names if n.startswith("batch="))
+
+
+def written_rows(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """The rows of all batches with their ``batch``; none before the first batch."""
+    if not batches(spark, output):
+        return spark.createDataFrame([], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").option("basePath", output).parquet(f"{output}/batch=*")
+
+
 def latest_rows(spark: SparkSession, output: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the row written by the latest batch."""
-    try:
-        rows = spark.read.option("basePath", output).parquet(f"{output}/batch=*")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    rows = written_rows(spark, output, schema)
     cols = [c for c in rows.columns if c not in keys and c != "batch"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_r"))
     return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+@contextmanager
+def entry_wise_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in a store that reads and writes single entries of a map."""
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PROVIDER)
+        else:
+            spark.conf.set(PROVIDER, before)

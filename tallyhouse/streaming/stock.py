@@ -1,10 +1,10 @@
 """Stock levels kept current as stock events stream in, in any arrival order.
 
 The level of a product is the quantity of its latest ``set`` (by ``seq``)
-plus every adjust or sale after it, so the state per product is that set and
-the deltas that follow it; an event arriving late lands in the right place
-by its ``seq`` whatever the delivery order.  State is bounded by the events
-since the product's latest set.
+plus every adjust or sale after it.  State is kept per product and range of
+``seq``: the range's latest set and the changes that follow it there.  A late
+event therefore rewrites one small row, however long the product's history
+is, and a product's level adds up its ranges from the latest set onwards.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from tallyhouse.streaming.state import latest_rows, write_batches
 
 EVENTS_SCHEMA = "seq long, ts timestamp_ntz, product_id long, action string, quantity long, unit_price decimal(18,2)"
 STATE_SCHEMA = "has_set boolean, set_seq long, set_qty long, d_seq array<long>, d_val array<long>, last_seq long, last_ts long"
-OUTPUT_SCHEMA = "product_id long, quantity long, last_updated_micros long"
+OUTPUT_SCHEMA = "product_id long, range long, has_set boolean, quantity long, last_updated_micros long"
+RANGE = 10_000
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -44,7 +45,7 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
                 deltas[seq] = qty if action == "adjust" else -qty
     level = (set_qty if has_set else 0) + sum(deltas.values())
     state.update((has_set, set_seq, set_qty, list(deltas.keys()), list(deltas.values()), last_seq, last_ts))
-    yield pd.DataFrame({"product_id": [key[0]], "quantity": [level], "last_updated_micros": [last_ts]})
+    yield pd.DataFrame({"product_id": [key[0]], "range": [key[1]], "has_set": [has_set], "quantity": [level], "last_updated_micros": [last_ts]})
 
 
 def stock_level_stream(spark: SparkSession, events_path: str, products: DataFrame, files_per_batch: int | None = None) -> DataFrame:
@@ -53,8 +54,8 @@ def stock_level_stream(spark: SparkSession, events_path: str, products: DataFram
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     events = reader.parquet(events_path)
     ids = products.select(F.col("id").alias("product_id")).distinct()
-    known = events.join(ids, "product_id", "left_semi").select("product_id", "seq", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_micros"), "action", "quantity")
-    return known.groupBy("product_id").applyInPandasWithState(
+    known = events.join(ids, "product_id", "left_semi").select("product_id", F.floor(F.col("seq") / RANGE).alias("range"), "seq", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_micros"), "action", "quantity")
+    return known.groupBy("product_id", "range").applyInPandasWithState(
         _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
@@ -65,7 +66,13 @@ def run_stock_levels(
     """Applies every available event file and returns the current level per product with events."""
     query = write_batches(stock_level_stream(spark, events_path, products, files_per_batch), f"{output}/levels", checkpoint)
     query.awaitTermination()
-    levels = latest_rows(spark, f"{output}/levels", ["product_id"], OUTPUT_SCHEMA)
+    ranges = latest_rows(spark, f"{output}/levels", ["product_id", "range"], OUTPUT_SCHEMA)
+    sets = ranges.filter("has_set").groupBy("product_id").agg(F.max("range").alias("_set"))
+    counted = ranges.join(sets, "product_id", "left").filter(F.col("_set").isNull() | (F.col("range") >= F.col("_set")))
+    levels = counted.groupBy("product_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.max_by("last_updated_micros", F.when(F.col("last_updated_micros").isNotNull(), F.col("range"))).alias("last_updated_micros"),
+    )
     return levels.select(
         "product_id",
         "quantity",
