@@ -12,13 +12,13 @@ failed_attempts, locked_until)``, matched on the exact username.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import strip_unicode
 from tallyhouse.session import checkpoint_root, durable
 from tallyhouse.operators.lockout import replay_known
-from tallyhouse.operators.replay import carry_last
+from tallyhouse.operators.replay import carry_last, range_width, running_min, running_sum
 
 MAX_FAILURES = 5
 LOCK_MINUTES = 15
@@ -113,6 +113,28 @@ def token_events(log: DataFrame, users: DataFrame) -> DataFrame:
     return last.select("_e.*")
 
 
+def header_token(header) -> Column:
+    """The token of an Authorization header: what follows a leading ``bearer``, in any letter case, or all of it."""
+    return F.regexp_replace(header, "(?i)^bearer ", "")
+
+
+def request_access(requests: DataFrame, log: DataFrame, users: DataFrame) -> DataFrame:
+    """Decides every request (seq, header, admin_only) by its session in ``log`` and its user's role.
+
+    Without a live session of an existing user it is ``unauthorized``; at an administrator endpoint it is ``forbidden``
+    to others than admins.
+    """
+    asked = requests.select("seq", F.lit("request").alias("action"), header_token("header").alias("token"))
+    sessions = log.filter(F.col("action").isin("session", "logout")).select("seq", "action", "token", "username")
+    found = session_attribution(sessions.unionByName(asked, allowMissingColumns=True), users)
+    roles = users.groupBy("username").agg(F.min_by(F.struct("role"), "id").alias("_user"))
+    joined = found.join(requests.select("seq", "admin_only"), "seq").join(roles, "username", "left")
+    live = F.col("outcome") == "ok"
+    barred = F.col("admin_only") & ~F.coalesce(F.col("_user.role") == "admin", F.lit(False))
+    outcome = F.when(~live, "unauthorized").when(barred, "forbidden").otherwise("ok")
+    return joined.select("seq", "token", "admin_only", F.when(live, F.col("username")).alias("username"), outcome.alias("outcome"))
+
+
 def reset_redemptions(log: DataFrame, users: DataFrame, used: DataFrame | None = None) -> DataFrame:
     """Each redemption: valid within 30 minutes of its token's issue, once per token.
 
@@ -272,3 +294,35 @@ def security_state(log: DataFrame, users: DataFrame, redemptions: DataFrame | No
         F.coalesce(F.col("logins_ok"), F.lit(0)).cast("bigint").alias("logins_ok"),
     )
     return replay, state
+
+
+def failed_login_runs(log: DataFrame) -> DataFrame:
+    """Runs of failed logins per username, each at most 15 minutes after the one before.
+
+    A run of five or more is an attack.  It is breached if a later login of that username succeeds within 15 minutes
+    after the run's last failure.  Every step is a two-level scan, so a username under constant attack takes many tasks.
+    """
+    pause = LOCK_MINUTES * 60_000_000
+    logins = log.filter((F.col("action") == "login") & F.col("username").isNotNull())
+    failed = ~F.coalesce("password_ok", F.lit(False))
+    rows = logins.select("username", "seq", (-F.col("seq")).alias("_back"), F.unix_micros("ts").alias("at"), failed.alias("failed"))
+    width = range_width(logins, "seq")
+    rows = running_min(rows, ["username"], "_back", F.when(~F.col("failed"), F.col("at")), "next_success", width)
+    rows = carry_last(rows.filter("failed"), ["username"], "seq", F.col("at"), "before", width, inclusive=False)
+    starts = F.coalesce(F.col("at") - F.col("before") > pause, F.lit(True))
+    runs = running_sum(rows, ["username"], "seq", starts.cast("long"), "run", width).groupBy("username", "run").agg(
+        F.min("seq").alias("first_seq"),
+        F.min_by("at", "seq").alias("first"),
+        F.max_by("at", "seq").alias("last"),
+        F.count("*").alias("failures"),
+        F.min_by("next_success", "seq").alias("success"),
+    )
+    return runs.select(
+        "first_seq",
+        "username",
+        F.timestamp_micros("first").alias("first_ts"),
+        F.timestamp_micros("last").alias("last_ts"),
+        "failures",
+        (F.col("failures") >= MAX_FAILURES).alias("is_attack"),
+        F.coalesce(F.col("success") <= F.col("last") + pause, F.lit(False)).alias("breached"),
+    )

@@ -291,3 +291,78 @@ def author_activity(posts: DataFrame, comments: DataFrame, users: DataFrame) ->
         F.coalesce(F.sum("views"), F.lit(0)).cast("bigint").alias("views"),
         F.coalesce(F.sum("comments"), F.lit(0)).cast("bigint").alias("comments"),
     )
+
+
+def traffic(hits: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per day: hits on live posts, guests, readers, readers never seen before, posts read and the most read post.
+
+    Readers are counted from one row per reader and day, and the day a reader first came is a plain minimum, so no day
+    and no reader is gathered in one task.
+    """
+    live = live_posts(posts).select(F.col("id").alias("post_id")).distinct()
+    once = hits.join(live, "post_id", "left_semi").groupBy("seq").agg(F.min(F.struct("ts", "post_id", "user_id")).alias("h"))
+    counted = once.select(F.to_date("h.ts").alias("day"), "h.post_id", "h.user_id")
+    per_post = counted.groupBy("day", "post_id").agg(F.count("*").alias("hits"), F.count_if(F.col("user_id").isNull()).alias("guests"))
+    days = per_post.groupBy("day").agg(
+        F.sum("hits").alias("hits"),
+        F.sum("guests").alias("guest_hits"),
+        F.count("*").alias("posts_read"),
+        (-F.max(F.struct("hits", (-F.col("post_id")).alias("p")))["p"]).alias("top_post"),
+    )
+    visits = counted.filter(F.col("user_id").isNotNull()).select("day", "user_id").distinct()
+    readers = visits.groupBy("day").agg(F.count("*").alias("readers"))
+    fresh = visits.groupBy("user_id").agg(F.min("day").alias("day")).groupBy("day").agg(F.count("*").alias("new_readers"))
+    joined = days.join(readers, "day", "left").join(fresh, "day", "left")
+    none = F.lit(0).cast("bigint")
+    return joined.select(
+        "day", "hits", "guest_hits", F.coalesce("readers", none).alias("readers"), F.coalesce("new_readers", none).alias("new_readers"), "posts_read", "top_post"
+    )
+
+
+#: A date, or a date and time, as the editor's schedule field takes it.
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+
+
+def check_edits(edits: DataFrame, posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Every edit with its outcome and, where it is saved, the post's new fields.
+
+    ``edits`` holds the post's ``id``, ``editor_id``, ``edited_at`` and the form: ``title``, ``content``, ``status``,
+    ``category_name``, ``tag_text`` and the schedule as text.  Only the author and admins may edit.
+    """
+    editors = users.groupBy("id").agg(F.max(F.coalesce("is_admin", F.lit(False))).alias("_admin")).withColumnRenamed("id", "editor_id")
+    stored = posts.select("id", "author_id", F.col("published_at").alias("_published"))
+    joined = edits.join(stored, "id").join(editors, "editor_id", "left")
+    allowed = F.col("_admin").isNotNull() & (F.col("_admin") | F.coalesce(F.col("author_id") == F.col("editor_id"), F.lit(False)))
+    time = F.when(F.col("schedule").rlike(ISO_TIME), F.col("schedule").try_cast("timestamp_ntz"))
+    given = F.coalesce("schedule", F.lit("")) != ""
+    outcome = (
+        F.when(~allowed, "forbidden")
+        .when(nonblank("title").isNull() | nonblank("content").isNull(), "text_required")
+        .when(given & time.isNull(), "bad_schedule")
+        .otherwise("saved")
+    )
+    due = (F.col("status") == "published") & (time.isNull() | (time <= F.col("edited_at")))
+    saved = {
+        "title": strip_unicode("title"),
+        "content": strip_unicode("content"),
+        "status": F.col("status"),
+        "category": nonblank("category_name"),
+        "tags": tag_list(),
+        "scheduled_for": time,
+        "published_at": F.coalesce("_published", F.when(due, F.col("edited_at"))),
+        "updated_at": F.col("edited_at"),
+    }
+    checked = joined.withColumn("outcome", outcome)
+    return checked.select("id", "outcome", *(F.when(F.col("outcome") == "saved", value).alias(name) for name, value in saved.items()))
+
+
+def apply_edits(posts: DataFrame, checked: DataFrame) -> DataFrame:
+    """The posts table after the saved edits; other posts stay as they are."""
+    fields = ["title", "content", "status", "scheduled_for", "published_at", "updated_at"]
+    new = checked.filter(F.col("outcome") == "saved").select(
+        "id",
+        F.struct(*fields, F.col("category").alias("category_name"), F.array_join("tags", ",").alias("tag_text")).alias("_new"),
+    )
+    changed = {*fields, "category_name", "tag_text"}
+    columns = [F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in posts.columns]
+    return posts.join(new, "id", "left").select(*columns)

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import parse_plain_number
+from tallyhouse.functions.numbers import parse_plain_number, percent
+from tallyhouse.functions.text import strip_unicode
 
 
 def classify(entries: DataFrame) -> DataFrame:
@@ -40,3 +41,11 @@ def clean_and_rejects(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 def monthly_totals(clean: DataFrame) -> DataFrame:
     """(month, total, entries) over valid rows, months ascending."""
     return clean.groupBy("month").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("entries")).orderBy("month")
+
+
+def category_totals(clean: DataFrame) -> DataFrame:
+    """Per month and category (stripped, lower-cased): total, entries and percent of the month's total."""
+    category = F.lower(strip_unicode("category")).alias("category")
+    totals = clean.groupBy("month", category).agg(F.sum("amount").alias("total"), F.count("*").alias("entries"))
+    months = totals.groupBy("month").agg(F.sum("total").alias("_month"))
+    return totals.join(months, "month").withColumn("share_pct", percent("total", "_month")).drop("_month")

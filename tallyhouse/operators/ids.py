@@ -59,3 +59,16 @@ def number_rows(
 def with_sequence(df: DataFrame, order_cols: list, name: str, start: int = 1, partitions: int | None = None) -> DataFrame:
     """Adds ``name`` = start, start+1, ... over the whole DataFrame following ``order_cols``."""
     return number_rows(df, order_cols, name, None, start, partitions)
+
+
+def rows_below(counts: DataFrame, value: str, count: str, name: str) -> DataFrame:
+    """Adds ``name`` = sum of ``count`` over all smaller ``value``s; ``counts`` holds every value once.
+
+    Values are dealt out by ranges, summed inside each, and shifted by what the ranges before hold.
+    """
+    ranged = durable(counts.repartitionByRange(value).withColumn("_part", F.spark_partition_id()))
+    inner = Window.partitionBy("_part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_part").agg(F.sum(count).alias("_n")).select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    total = F.col("_offset") + F.coalesce(F.sum(count).over(inner), F.lit(0))
+    return ranged.join(offsets, "_part").withColumn(name, total).drop("_part", "_offset")

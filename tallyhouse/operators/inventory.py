@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import MONEY
+from tallyhouse.functions.numbers import MONEY, MONEY_TOTAL, percent
 from tallyhouse.functions.text import nonblank, strip_unicode
 from tallyhouse.operators import stock as stock_ops
 from tallyhouse.operators.ids import number_rows, with_sequence
+from tallyhouse.operators.replay import carry_last, range_width, running_sum
 
 PRODUCT_COLUMNS = ["id", "sku", "name", "category", "cost_price", "selling_price", "created_at"]
 
@@ -228,3 +229,63 @@ def valuation(products: DataFrame, events: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("category").asc_nulls_last())
     )
+
+
+def gross_profit(products: DataFrame, events: DataFrame) -> DataFrame:
+    """Revenue, cost at current prices and profit of stock-room sales per month and category."""
+    priced = sale_events(events).filter(F.col("quantity").isNotNull() & F.col("unit_price").isNotNull())
+    joined = priced.join(products.select(F.col("id").alias("product_id"), "category", "cost_price"), "product_id")
+    sums = joined.groupBy(F.date_format("ts", "yyyy-MM").alias("year_month"), "category").agg(
+        F.sum("quantity").alias("units"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY_TOTAL).alias("revenue"),
+        F.sum(F.col("quantity") * F.col("cost_price")).cast(MONEY_TOTAL).alias("cost"),
+    )
+    profit = (F.col("revenue") - F.col("cost")).cast(MONEY_TOTAL)
+    return sums.withColumn("profit", profit).withColumn("margin_pct", percent("profit", "revenue"))
+
+
+def replenishment_plan(products: DataFrame, events: DataFrame, days: int = 30) -> DataFrame:
+    """What another ``days`` like the last ones would need beyond the stock there is."""
+    latest = events.agg(F.max("ts").alias("_latest"))
+    recent = sale_events(events).crossJoin(latest).filter(F.col("ts") > F.col("_latest") - F.make_dt_interval(F.lit(days)))
+    sold = recent.groupBy(F.col("product_id").alias("id")).agg(F.sum("quantity").alias("units_sold"))
+    joined = with_stock(products, events).join(sold, "id", "left").withColumn("units_sold", F.coalesce("units_sold", F.lit(0)))
+    cover = F.when(F.col("units_sold") > 0, F.col("stock") * days / F.col("units_sold"))
+    need = F.greatest(F.col("units_sold") - F.col("stock"), F.lit(0).cast("bigint"))
+    return joined.select("id", "sku", "name", "stock", "units_sold", cover.alias("days_of_cover"), need.alias("order_quantity"))
+
+
+def stockouts(products: DataFrame, events: DataFrame) -> DataFrame:
+    """Periods in which a product had no stock, with their length in hours and the lowest level in them."""
+    width = range_width(events, "seq")
+    levels = stock_ops.stock_ledger(stock_ops.known_events(events, products)).join(events.select("seq", "ts"), "seq")
+    rows = levels.select("product_id", "seq", "ts", "stock_after", (F.col("stock_after") <= 0).alias("out"))
+    rows = carry_last(rows, ["product_id"], "seq", F.col("out"), "was_out", width, inclusive=False)
+    begins = F.col("out") & ~F.coalesce("was_out", F.lit(False))
+    periods = running_sum(rows, ["product_id"], "seq", begins.cast("long"), "period", width).filter("period > 0")
+    found = periods.groupBy("product_id", "period").agg(
+        F.min("seq").alias("first_seq"),
+        F.min_by("ts", "seq").alias("started_at"),
+        F.min_by("ts", F.when(~F.col("out"), F.col("seq"))).alias("ended_at"),
+        F.min(F.when(F.col("out"), F.col("stock_after"))).alias("lowest_level"),
+    )
+    end = F.coalesce("ended_at", "_latest")
+    hours = (F.unix_micros(end.cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))) / 3.6e9
+    return found.crossJoin(events.agg(F.max("ts").alias("_latest"))).select("first_seq", "product_id", "started_at", "ended_at", hours.alias("hours"), "lowest_level")
+
+
+def take_in(submissions: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted, refused) submissions of a delivery into an empty catalog, in the order of their id.
+
+    Sku and name are required, and the first accepted submission of a sku wins; refused ones take neither sku nor id.
+    Accepted ones have product_id 1, 2, ... and the quantity of their first stock count, or 0.
+    """
+    checked = validate_products(submissions).join(submissions.select("id", "created_at"), "id")
+    firsts = checked.filter(F.col("reject_reason").isNull()).groupBy("sku").agg(F.min("id").alias("_first"))
+    marked = checked.join(firsts, "sku", "left").withColumn(
+        "reject_reason", F.coalesce("reject_reason", F.when(F.col("id") != F.col("_first"), "duplicate_sku"))
+    ).drop("_first")
+    counts = events.filter(F.col("action") == "set").groupBy(F.col("product_id").alias("id")).agg(F.min_by("quantity", "seq").alias("quantity"))
+    accepted = with_sequence(marked.filter(F.col("reject_reason").isNull()).drop("reject_reason"), ["id"], "product_id")
+    refused = marked.filter(F.col("reject_reason").isNotNull()).select(F.col("id").alias("source_id"), "sku", "name", "reject_reason")
+    return accepted.join(counts, "id", "left").withColumnRenamed("id", "source_id"), refused

@@ -71,27 +71,26 @@ def carry_last(
     )
 
 
-def running_sum(
-    df: DataFrame,
-    keys: list[str],
-    order: str,
-    value: Column,
-    name: str,
-    width: int | None = None,
-) -> DataFrame:
-    """Adds ``name`` = sum of ``value`` over the key's rows up to and including this row.
-
-    The same two-level scan as :func:`carry_last`: sums inside fixed ranges
-    of ``order``, plus the totals of the key's earlier ranges.
-    """
+def _running(df: DataFrame, keys: list[str], order: str, value: Column, name: str, width: int | None, total, join) -> DataFrame:
+    """The two-level scan behind running totals: ``total`` inside ranges, then ``join`` with that of earlier ranges."""
     width = width or range_width(df, order)
     d = df.withColumns({"_v": value, "_r": F.floor(F.col(order) / F.lit(width)).cast("bigint")})
     inner = Window.partitionBy(*keys, "_r").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("_local", F.sum("_v").over(inner))
-    totals = d.groupBy(*keys, "_r").agg(F.sum("_v").alias("_total"))
+    d = d.withColumn("_local", total("_v").over(inner))
+    totals = d.groupBy(*keys, "_r").agg(total("_v").alias("_total"))
     before = Window.partitionBy(*keys).orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    entry = totals.select(*keys, "_r", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_entry"))
-    return d.join(entry, [*keys, "_r"]).withColumn(name, F.col("_entry") + F.col("_local")).drop("_v", "_r", "_local", "_entry")
+    entry = totals.select(*keys, "_r", total("_total").over(before).alias("_entry"))
+    return d.join(entry, [*keys, "_r"]).withColumn(name, join(F.col("_entry"), F.col("_local"))).drop("_v", "_r", "_local", "_entry")
+
+
+def running_sum(df: DataFrame, keys: list[str], order: str, value: Column, name: str, width: int | None = None) -> DataFrame:
+    """Adds ``name`` = sum of ``value`` over the key's rows up to and including this row."""
+    return _running(df, keys, order, value, name, width, F.sum, lambda entry, local: F.coalesce(entry, F.lit(0)) + local)
+
+
+def running_min(df: DataFrame, keys: list[str], order: str, value: Column, name: str, width: int | None = None) -> DataFrame:
+    """Adds ``name`` = smallest non-NULL ``value`` over the key's rows up to and including this row."""
+    return _running(df, keys, order, value, name, width, F.min, F.least)
 
 
 def _rows(batches: Iterable[pd.DataFrame], columns: list[str]) -> Iterator[tuple]:

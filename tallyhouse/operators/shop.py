@@ -45,8 +45,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import utc_wall_clock
 from tallyhouse.operators.replay import carry_last, keyed_fold, running_sum
-from tallyhouse.session import durable
+from tallyhouse.session import durable, session_time_zone
 
 # Default payment rules: method, initial receipt status, whether it needs a
 # confirmation, reference prefix and how a confirmation is judged.
@@ -211,6 +212,7 @@ def _confirm_outcomes(confirms: DataFrame, receipts: DataFrame) -> DataFrame:
     )
     return m.select(
         "seq",
+        "ts",
         "reference",
         "ck_seq",
         "user_id",
@@ -409,7 +411,7 @@ def replay_shop(
 
     # Payments, assuming each receipt exists; existence is settled after the stock replay.
     receipts = valid_ck.select("seq", "user_id", "method", "order_id", "reference", "issued_code", "initial_status", "requires_confirmation", "confirm_rule")
-    confirms = e.filter(F.col("action") == "confirm").select("seq", "reference", "otp", "transaction_id", "delivered")
+    confirms = e.filter(F.col("action") == "confirm").select("seq", "ts", "reference", "otp", "transaction_id", "delivered")
     earlier = None
     if past is not None:
         earlier = durable(_past_receipts(past, rules, confirms).select(receipts.columns))
@@ -503,6 +505,7 @@ def replay_shop(
     exists = F.coalesce(F.col("_exists"), F.lit(False))
     confirmations = conf.select(
         "seq",
+        "ts",
         "reference",
         F.when(exists, F.col("method")).alias("method"),
         F.when(exists, F.col("outcome")).otherwise(F.lit("rejected")).alias("outcome"),
@@ -646,6 +649,58 @@ def cart_totals(replay: ShopReplay, products: DataFrame, users: DataFrame) -> Da
     )
 
 
+def cart_view(replay: ShopReplay, products: DataFrame) -> DataFrame:
+    """Each open cart line with its product's name and line total, and the total of its cart."""
+    catalog = products.select(F.col("id").alias("product_id"), "name", "price")
+    lines = cart_contents(replay).join(catalog, "product_id", "left").withColumn("line_total", (F.col("price") * F.col("quantity")).cast("decimal(38,2)"))
+    totals = lines.groupBy("user_id").agg(F.sum("line_total").cast("decimal(38,2)").alias("cart_total"))
+    return lines.join(totals, "user_id").select("user_id", "product_id", "position", "name", "quantity", "line_total", "cart_total")
+
+
+def paid_sales(replay: ShopReplay, products: DataFrame) -> DataFrame:
+    """The lines of all orders that ended up paid, as rows of the sales ledger."""
+    status, _ = order_reconciliation(replay, products)
+    paid = status.filter(F.col("status") == "paid").select(F.col("seq").alias("seg")).join(
+        replay.checkouts.select(F.col("seq").alias("seg"), "ts"), "seg"
+    )
+    price = F.col("price").cast("decimal(18,2)")
+    lines = _order_lines(replay, products.drop("category_id")).join(paid, "seg")
+    return lines.join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id", "left").select(
+        F.concat(F.col("seg").cast("string"), F.lit("-"), F.col("position").cast("string")).alias("sale_id"),
+        utc_wall_clock("ts", session_time_zone(products.sparkSession)).cast("date").alias("sale_date"),
+        F.col("name").alias("product"),
+        F.col("category_id").alias("category"),
+        "quantity",
+        price.alias("unit_price"),
+        F.col("line_total").cast("decimal(18,2)").alias("revenue"),
+        F.col("user_id").alias("customer_id"),
+        F.lit(None).cast("string").alias("region"),
+    )
+
+
+def payment_success(replay: ShopReplay, products: DataFrame) -> DataFrame:
+    """Per month and method: orders by final status, their amounts, and the mean time until the first payment."""
+    orders, _ = checkout_orders(replay, products)
+    status, _ = order_reconciliation(replay, products)
+    paid_at = replay.confirmations.filter(F.col("outcome") == "success").groupBy(F.col("ck_seq").alias("seq")).agg(F.min_by("ts", "seq").alias("paid_at"))
+    joined = orders.drop("status").join(status.select("seq", "status"), "seq").join(paid_at, "seq", "left")
+    month = F.date_format(utc_wall_clock("ts", session_time_zone(products.sparkSession)), "yyyy-MM")
+    paid = F.col("status") == "paid"
+    hours = (F.unix_micros("paid_at") - F.unix_micros("ts")) / 3.6e9
+    amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("subtotal"))), F.lit(0)).cast("decimal(38,2)")
+    report = joined.groupBy(month.alias("month"), "method").agg(
+        F.count("*").alias("orders"),
+        F.count_if(paid).alias("paid"),
+        F.count_if(F.col("status") == "failed").alias("failed"),
+        F.count_if(F.col("status") == "created").alias("open"),
+        amount(paid).alias("paid_amount"),
+        amount(~paid).alias("lost_amount"),
+        F.avg(hours).alias("hours_to_pay"),
+    )
+    share = (F.col("paid") / F.col("orders") * 100).alias("paid_pct")
+    return report.select("month", "method", "orders", "paid", "failed", "open", share, "paid_amount", "lost_amount", "hours_to_pay")
+
+
 def open_carts(replay: ShopReplay, products: DataFrame) -> DataFrame:
     """Per product: carts still holding it after the log, units and their value at current prices."""
     open_lines = replay.lines.filter(F.col("seg").isNull())

@@ -44,6 +44,15 @@ def account_resolve(spark: SparkSession, root: str) -> DataFrame:
     return ops.resolve_identifiers(_t(spark, root).blog_users)
 
 
+def login_attack_report(spark: SparkSession, root: str) -> DataFrame:
+    return ops.failed_login_runs(_t(spark, root).account_events)
+
+
+def api_request_access(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+    t = _t(spark, root)
+    return ops.request_access(requests, t.account_events, t.shop_users)
+
+
 def account_security_job(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> DataFrame:
     """Applies the account events since the last run and publishes the users' security state.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import blog as ops
-from tallyhouse.plans.publish import JobRun, publish_tables
+from tallyhouse.plans.publish import JobRun, current_run_dir, publish_tables
 from tallyhouse.tables import TableSource
 
 
@@ -159,3 +159,34 @@ def blog_activity_job(spark: SparkSession, root: str, output: str | None = None)
 def blog_author_activity(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ops.author_activity(t.blog_posts, t.blog_comments, t.blog_users)
+
+
+def blog_traffic_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.traffic(t.post_hits, t.blog_posts)
+
+
+def blog_editing_job(spark: SparkSession, root: str, edits: DataFrame, output: str | None = None) -> DataFrame:
+    """Applies a batch of post edits and publishes posts, categories, tags and their links as one version.
+
+    ``categories``, ``post_categories``, ``tags`` and ``post_tags`` follow from the posts as they are after the edits;
+    names that an earlier version knows keep their ids.  ``refused`` lists the other edits with the reason.  Returns the
+    outcome of every edit.
+    """
+    t = _t(spark, root)
+    earlier = current_run_dir(spark, "blog_editing", output)
+    known = {name: spark.read.parquet(f"{earlier}/{name}") if earlier else None for name in ("categories", "tags")}
+    run = JobRun(spark, "blog_editing", output)
+    run.write(ops.check_edits(edits, t.blog_posts, t.blog_users), "edits")
+    checked = run.read("edits")
+    run.write(ops.apply_edits(t.blog_posts, checked), "posts")
+    posts = run.read("posts")
+    categories, links = ops.categories_from_posts(posts, known["categories"])
+    run.write(categories, "categories")
+    run.write(links, "post_categories")
+    tags, bridge = ops.replace_tags(posts.select("id", "tag_text"), known["tags"])
+    run.write(tags, "tags")
+    run.write(bridge, "post_tags")
+    run.write(checked.filter(F.col("outcome") != "saved").select("id", F.col("outcome").alias("reject_reason")), "refused")
+    run.publish()
+    return checked.select("id", "outcome", "title", "category", "tags", "scheduled_for", "published_at", "updated_at")

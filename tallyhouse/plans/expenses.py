@@ -19,6 +19,11 @@ def monthly_expenses(spark: SparkSession, root: str, output: str | None = None)
     return ops.monthly_totals(clean)
 
 
+def expense_category_report(spark: SparkSession, root: str) -> DataFrame:
+    clean, _ = ops.clean_and_rejects(TableSource(spark, root).expense_entries)
+    return ops.category_totals(clean)
+
+
 def expense_csv_scan(spark: SparkSession, ledger_path: str) -> DataFrame:
     return ledger.read_ledger(spark, ledger_path)
 

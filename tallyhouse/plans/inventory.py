@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import audit
 from tallyhouse.operators import inventory as ops
 from tallyhouse.operators import stock as stock_ops
+from tallyhouse.operators.blog import as_timestamp
+from tallyhouse.operators.declared import Field, conform
 from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.tables import TableSource
 
@@ -158,3 +160,48 @@ def inventory_sync_job(spark: SparkSession, root: str, threshold: int = 5, outpu
 def inventory_valuation(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return ops.valuation(t.stock_products, t.stock_events)
+
+
+def gross_profit_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.gross_profit(t.stock_products, t.stock_events)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.replenishment_plan(t.stock_products, t.stock_events)
+
+
+def stockout_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return ops.stockouts(t.stock_products, t.stock_events)
+
+
+def inventory_intake_job(spark: SparkSession, root: str, output: str | None = None, as_of=None) -> DataFrame:
+    """Loads a product delivery into newly declared tables.
+
+    Publishes ``products``, ``stock`` (one row per product), an empty ``sales`` table and the ``refused`` submissions with
+    their reason.  ``as_of`` (by default now) stands in for missing creation times.  Returns the products with their stock.
+    """
+    t = _t(spark, root)
+    now = as_timestamp(as_of)
+    money, zero = "decimal(18,2)", F.lit(0)
+    products = [
+        Field("product_id", "bigint", True), Field("source_id", "bigint", True), Field("sku", "string", True),
+        Field("name", "string", True), Field("category", "string"), Field("cost_price", money, True, zero),
+        Field("selling_price", money, True, zero), Field("created_at", "timestamp_ntz", True, now),
+    ]
+    stock = [Field("product_id", "bigint", True), Field("quantity", "bigint", True, zero), Field("last_updated", "timestamp_ntz", True, now)]
+    sales = [
+        Field("sale_id", "bigint", True), Field("product_id", "bigint", True), Field("quantity", "bigint", True),
+        Field("unit_price", money, True), Field("total_price", "decimal(38,2)", True), Field("sold_at", "timestamp_ntz", True, now),
+    ]
+    accepted, refused = ops.take_in(t.stock_products, t.stock_events)
+    run = JobRun(spark, "inventory_intake", output)
+    run.write(accepted, "accepted")
+    run.write(conform(run.read("accepted"), "products", products), "products")
+    run.write(conform(run.read("accepted"), "stock", stock), "stock")
+    run.write(conform(run.read("accepted").limit(0), "sales", sales), "sales")
+    run.write(refused, "refused")
+    run.publish()
+    return run.read("products").join(run.read("stock").select("product_id", "quantity"), "product_id")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import customers, demand
 from tallyhouse.operators import sales as ops
 from tallyhouse.plans.publish import JobRun, publish_tables
 from tallyhouse.sources.sales_csv import read_sales_csv, read_sales_text, write_sales_csv
@@ -111,6 +112,29 @@ def approx_monthly_customers(spark: SparkSession, root: str) -> DataFrame:
     return ops.approx_monthly_customers(_valid(spark, root))
 
 
+def customer_value_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Scores every customer and publishes customers and revenue per combination of scores."""
+    run = JobRun(spark, "customer_value", output)
+    run.write(customers.customer_values(_valid(spark, root)), "customers")
+    run.write(customers.score_groups(run.read("customers")), "score_groups")
+    run.publish()
+    return run.read("customers")
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.cohort_retention(_valid(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Forecasts of the last four weeks beside what was sold; those of the four weeks to come are published."""
+    run = JobRun(spark, "demand_forecast", output)
+    run.write(demand.forecasts(_valid(spark, root)), "days")
+    tested = run.read("days").filter(F.col("actual").isNotNull())
+    run.write(run.read("days").filter(F.col("actual").isNull()).drop("actual"), "forecast")
+    run.publish()
+    return tested
+
+
 def dashboard_series(spark: SparkSession, root: str) -> DataFrame:
     return ops.dashboard_series(_valid(spark, root))
 

@@ -7,11 +7,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import baskets
 from tallyhouse.operators import shop as ops
 from tallyhouse.operators.ids import number_rows
 from tallyhouse.plans.progress import Progress, begin, finish
 from tallyhouse.plans.publish import JobRun, output_root, publish_tables
+from tallyhouse.plans.sales import sales_report_job
 from tallyhouse.sources import snapshot
+from tallyhouse.sources.sales_csv import write_sales_csv
 from tallyhouse.tables import TableSource
 
 
@@ -196,3 +199,30 @@ def shop_stock_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Stock of each shop product after every event of the replay, restocks included."""
     replay, _ = _replay(spark, root)
     return ops.stock_ledger(replay)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Every pair of products that share an order, with how much more often than by chance."""
+    lines = current_replay(spark, root).lines
+    return baskets.bought_together(lines.filter(F.col("seg").isNotNull()), "seg")
+
+
+def cart_view(spark: SparkSession, root: str) -> DataFrame:
+    replay, products = _replay(spark, root)
+    return ops.cart_view(replay, products)
+
+
+def payment_success_report(spark: SparkSession, root: str) -> DataFrame:
+    replay, products = _replay(spark, root)
+    return ops.payment_success(replay, products)
+
+
+def shop_sales_feed_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Writes the paid orders as sale files, publishes the sales reports over them, and returns the sales."""
+    replay, products = _replay(spark, root)
+    run = JobRun(spark, "shop_sales_feed", output)
+    run.write(ops.paid_sales(replay, products), "sales")
+    write_sales_csv(run.read("sales"), run.path("files"))
+    sales_report_job(spark, run.path("files"), f"{run.job_dir}/reports")
+    run.publish()
+    return run.read("sales")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import scratch_dir
-from tallyhouse.streaming import lockout, stock, views
+from tallyhouse.streaming import lockout, sales_mart, stock, views
 from tallyhouse.tables import TableSource
 
 
@@ -32,3 +32,8 @@ def stream_stock_levels(spark: SparkSession, root: str, events_path: str, thresh
 def stream_login_lockout(spark: SparkSession, root: str, events_path: str, output: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     output, checkpoint = _dirs(spark, "login-outcomes", output, checkpoint)
     return lockout.run_login_outcomes(spark, events_path, TableSource(spark, root).shop_users, output, checkpoint, files_per_batch)
+
+
+def sales_mart_job(spark: SparkSession, sales_path: str, output: str | None = None, checkpoint: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    output, checkpoint = _dirs(spark, "sales-mart", output, checkpoint)
+    return sales_mart.run_sales_mart(spark, sales_path, output, checkpoint, files_per_batch)

@@ -2,8 +2,8 @@
 
 Attempts may arrive out of ``seq`` order, and the outcome of an attempt
 depends on every earlier one.  Each user's events are kept in ranges of
-``seq``, one entry of a state map per range, with the failures and the lock at
-its end.  New events rewrite their own range; the replay goes on into the next
+``seq``, each one entry of a state map with at most ``RANGE_EVENTS`` events and
+the failures and the lock at its end.  New events rewrite their own range; the replay goes on into the next
 one only while that end state changes.  The sink keeps the latest outcome per
 ``seq``, so a late attempt corrects the outcomes it changes.  Logins of
 unknown users are settled without state.
@@ -11,7 +11,7 @@ unknown users are settled without state.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tallyhouse.operators.lockout import step
-from tallyhouse.streaming.state import entry_wise_state, latest_rows, write_batches
+from tallyhouse.streaming.state import RANGE_EVENTS, entry_wise_state, latest_rows, write_batches
 
 EVENTS_SCHEMA = "seq long, ts timestamp, action string, username string, password_ok boolean, token string, email string, confirmed boolean"
 OUTPUT_SCHEMA = "seq long, username string, outcome string"
 RANGE_SCHEMA = "seqs array<long>, times array<long>, actions array<string>, oks array<int>, failures int, locked long"
-RANGE = 4096
 
 
 def _int(value) -> int | None:
@@ -38,46 +37,43 @@ class Lockout(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.account = handle.getValueState("account", "active boolean, failures int, locked long, ranges array<long>")
-        self.ranges = handle.getMapState("ranges", "number long", RANGE_SCHEMA)
+        self.ranges = handle.getMapState("ranges", "first long", RANGE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        fresh, start = defaultdict(dict), None
+        fresh, start = {}, None
         for part in rows:
             for row in part.itertuples(index=False):
                 start = start or (bool(row.active), int(row.failures0), _int(row.locked0), [])
-                ok = -1 if pd.isna(row.password_ok) else int(row.password_ok)
-                fresh[row.seq // RANGE][int(row.seq)] = (int(row.ts_micros), row.action, ok)
-        active, failures0, locked0, numbers = self.account.get() if self.account.exists() else start
-        numbers = sorted({*map(int, numbers), *map(int, fresh)})
-        self.account.update((active, failures0, locked0, numbers))
-        found, end, todo = [], None, sorted(fresh)
-        while todo:
-            number = int(todo.pop(0))
-            at = bisect_left(numbers, number)
-            if at == 0:
-                end = (failures0, locked0)
-            elif end is None:
-                end = tuple(self.ranges.getValue((numbers[at - 1],))[4:])
-            before, events = None, {}
-            if self.ranges.containsKey((number,)):
-                seqs, times, actions, oks, *before = self.ranges.getValue((number,))
-                events = dict(zip(seqs, zip(times, actions, oks)))
-            events = dict(sorted({**fresh.get(number, {}), **events}.items()))
-            failures, locked = end
-            for seq, (ts, action, ok) in events.items():
-                outcome, failures, locked, _ = step(failures, locked, ts, action, ok, active)
-                if action == "login":
-                    found.append((seq, key[0], outcome))
-            columns = [list(c) for c in zip(*events.values())]
-            self.ranges.updateValue((number,), (list(events), *columns, failures, locked))
-            end = (failures, locked)
-            following = numbers[at + 1] if at + 1 < len(numbers) else None
-            if before is not None and tuple(before) == end:
-                end = None  # later ranges start as before
-            elif following is not None and following not in todo:
-                todo.insert(0, following)
-            if end is not None and todo and todo[0] != following:
+                fresh[int(row.seq)] = (int(row.ts_micros), row.action, -1 if pd.isna(row.password_ok) else int(row.password_ok))
+        active, failures0, locked0, ranges = self.account.get() if self.account.exists() else start
+        ranges, new = list(ranges) or [min(fresh)], defaultdict(dict)
+        for seq, event in fresh.items():
+            new[max(bisect_right(ranges, seq) - 1, 0)][seq] = event
+        found, added, end, changed = [], [], None, False
+        for i, first in enumerate(ranges):
+            if i not in new and not changed:
                 end = None
+                continue
+            if end is None:
+                end = tuple(self.ranges.getValue((ranges[i - 1],))[4:]) if i else (failures0, locked0)
+            before, events = None, new.get(i, {})
+            if self.ranges.containsKey((first,)):
+                seqs, times, actions, oks, *before = self.ranges.getValue((first,))
+                events = {**events, **dict(zip(seqs, zip(times, actions, oks)))}
+            events = sorted(events.items())
+            size = RANGE_EVENTS if len(events) <= RANGE_EVENTS else RANGE_EVENTS // 2
+            for at in range(0, len(events), size):
+                piece = events[at : at + size]
+                for seq, (ts, action, ok) in piece:
+                    outcome, *end, _ = step(*end, ts, action, ok, active)
+                    if action == "login":
+                        found.append((seq, key[0], outcome))
+                if at:
+                    added.append(piece[0][0])
+                columns = [list(c) for c in zip(*(e for _, e in piece))]
+                self.ranges.updateValue((added[-1] if at else first,), ([s for s, _ in piece], *columns, *end))
+            changed = before is None or tuple(before) != tuple(end)
+        self.account.update((active, failures0, locked0, sorted(ranges + added)))
         yield pd.DataFrame(found, columns=["seq", "username", "outcome"])
 
 

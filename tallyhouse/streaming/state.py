@@ -8,7 +8,7 @@ the latest batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.session import ship_library
 
+#: Most events of one key in a single entry of state.
+RANGE_EVENTS = 1024
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,12 +26,19 @@ def batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch={batch_id:012d}"
 
 
-def write_batches(rows: DataFrame, output: str, checkpoint: str, available_now: bool = True, mode: str = "update"):
-    """Starts a query writing each micro-batch of ``rows`` into its own folder."""
+def write_batches(
+    rows: DataFrame,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    mode: str = "update",
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+):
+    """Starts a query writing each micro-batch of ``rows``, after ``prepare``, into its own folder."""
     ship_library(rows.sparkSession)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+        prepare(batch).write.mode("overwrite").parquet(batch_folder(output, batch_id))
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

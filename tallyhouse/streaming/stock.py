@@ -1,51 +1,75 @@
 """Stock levels kept current as stock events stream in, in any arrival order.
 
 The level of a product is the quantity of its latest ``set`` (by ``seq``)
-plus every adjust or sale after it.  State is kept per product and range of
-``seq``: the range's latest set and the changes that follow it there.  A late
-event therefore rewrites one small row, however long the product's history
-is, and a product's level adds up its ranges from the latest set onwards.
+plus every adjust or sale after it.  These changes are kept in ranges of
+``seq``, each one entry of a state map with at most ``RANGE_EVENTS`` events, and
+their sums beside the product's latest set.  A late event rewrites one such
+entry, however long the product's history is; a new set drops what it replaces.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tallyhouse.streaming.state import latest_rows, write_batches
+from tallyhouse.streaming.state import RANGE_EVENTS, entry_wise_state, latest_rows, write_batches
 
 EVENTS_SCHEMA = "seq long, ts timestamp_ntz, product_id long, action string, quantity long, unit_price decimal(18,2)"
-STATE_SCHEMA = "has_set boolean, set_seq long, set_qty long, d_seq array<long>, d_val array<long>, last_seq long, last_ts long"
-OUTPUT_SCHEMA = "product_id long, range long, has_set boolean, quantity long, last_updated_micros long"
-RANGE = 10_000
+LEVEL_SCHEMA = "set_seq long, set_quantity long, last_seq long, last_ts long, ranges array<long>, sums array<long>"
+OUTPUT_SCHEMA = "product_id long, quantity long, last_updated_micros long"
 
 
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        has_set, set_seq, set_qty, d_seq, d_val, last_seq, last_ts = state.get
-        deltas = dict(zip(d_seq or [], d_val or []))
-    else:
-        has_set, set_seq, set_qty, deltas, last_seq, last_ts = False, None, 0, {}, None, None
-    for batch in batches:
-        for seq, ts, action, qty in zip(batch["seq"], batch["ts_micros"], batch["action"], batch["quantity"]):
-            if pd.isna(qty):
-                continue
-            seq, qty = int(seq), int(qty)
-            if last_seq is None or seq > last_seq:
-                last_seq, last_ts = seq, int(ts)
-            if action == "set":
-                if not has_set or seq > set_seq:
-                    has_set, set_seq, set_qty = True, seq, qty
-                    deltas = {s: d for s, d in deltas.items() if s > seq}
-            elif action in ("adjust", "sale") and (not has_set or seq > set_seq):
-                deltas[seq] = qty if action == "adjust" else -qty
-    level = (set_qty if has_set else 0) + sum(deltas.values())
-    state.update((has_set, set_seq, set_qty, list(deltas.keys()), list(deltas.values()), last_seq, last_ts))
-    yield pd.DataFrame({"product_id": [key[0]], "range": [key[1]], "has_set": [has_set], "quantity": [level], "last_updated_micros": [last_ts]})
+class StockLevel(StatefulProcessor):
+    """The stock of one product; a level set by no event starts at 0."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.level = handle.getValueState("level", LEVEL_SCHEMA)
+        self.changes = handle.getMapState("changes", "first long", "seqs array<long>, quantities array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        set_seq, quantity, last_seq, last_ts, ranges, sums = self.level.get() if self.level.exists() else (None, 0, None, None, [], [])
+        moves, renewed = {}, False
+        for part in rows:
+            part = part[part["quantity"].notna()]
+            for seq, ts, action, units in zip(part["seq"].tolist(), part["ts_micros"].tolist(), part["action"], part["quantity"].tolist()):
+                if last_seq is None or seq > last_seq:
+                    last_seq, last_ts = seq, ts
+                if action == "set" and (set_seq is None or seq > set_seq):
+                    set_seq, quantity, renewed = seq, int(units), True
+                elif action in ("adjust", "sale"):
+                    moves[seq] = int(units if action == "adjust" else -units)
+        totals = dict(zip(ranges, sums))
+        for first, held in self._merged(list(ranges), moves, set_seq, renewed):
+            if held:
+                self.changes.updateValue((first,), ([s for s, _ in held], [q for _, q in held]))
+                totals[first] = sum(q for _, q in held)
+            elif totals.pop(first, None) is not None:
+                self.changes.removeKey((first,))
+        ranges = sorted(totals)
+        self.level.update((set_seq, quantity, last_seq, last_ts, ranges, [totals[r] for r in ranges]))
+        yield pd.DataFrame({"product_id": [key[0]], "quantity": [quantity + sum(totals.values())], "last_updated_micros": pd.array([last_ts], "Int64")})
+
+    def _merged(self, ranges: list[int], moves: dict[int, int], set_seq: int | None, renewed: bool):
+        """Yields every range that ``moves`` or a new set change, as (first seq, changes after the set)."""
+        fresh = defaultdict(dict)
+        for seq, units in moves.items():
+            if set_seq is None or seq > set_seq:
+                fresh[ranges[max(bisect_right(ranges, seq) - 1, 0)] if ranges else seq if not fresh else next(iter(fresh))][seq] = units
+        # The first range also takes events from before its own first one.
+        cut = [r for r in ranges if renewed and (r <= set_seq or r == ranges[0])]
+        for first in sorted({*fresh, *cut}):
+            held = dict(zip(*self.changes.getValue((first,)))) if first in ranges else {}
+            kept = sorted((s, q) for s, q in {**held, **fresh.get(first, {})}.items() if set_seq is None or s > set_seq)
+            size = RANGE_EVENTS if len(kept) <= RANGE_EVENTS else RANGE_EVENTS // 2
+            yield first, kept[:size]
+            for at in range(size, len(kept), size):
+                yield kept[at][0], kept[at : at + size]
 
 
 def stock_level_stream(spark: SparkSession, events_path: str, products: DataFrame, files_per_batch: int | None = None) -> DataFrame:
@@ -54,25 +78,18 @@ def stock_level_stream(spark: SparkSession, events_path: str, products: DataFram
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     events = reader.parquet(events_path)
     ids = products.select(F.col("id").alias("product_id")).distinct()
-    known = events.join(ids, "product_id", "left_semi").select("product_id", F.floor(F.col("seq") / RANGE).alias("range"), "seq", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_micros"), "action", "quantity")
-    return known.groupBy("product_id", "range").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
+    known = events.join(ids, "product_id", "left_semi").select("product_id", "seq", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_micros"), "action", "quantity")
+    return known.groupBy("product_id").transformWithStateInPandas(StockLevel(), OUTPUT_SCHEMA, "update", "None")
 
 
 def run_stock_levels(
     spark: SparkSession, events_path: str, products: DataFrame, output: str, checkpoint: str, threshold: int = 5, files_per_batch: int | None = None
 ) -> DataFrame:
     """Applies every available event file and returns the current level per product with events."""
-    query = write_batches(stock_level_stream(spark, events_path, products, files_per_batch), f"{output}/levels", checkpoint)
+    with entry_wise_state(spark):
+        query = write_batches(stock_level_stream(spark, events_path, products, files_per_batch), f"{output}/levels", checkpoint)
     query.awaitTermination()
-    ranges = latest_rows(spark, f"{output}/levels", ["product_id", "range"], OUTPUT_SCHEMA)
-    sets = ranges.filter("has_set").groupBy("product_id").agg(F.max("range").alias("_set"))
-    counted = ranges.join(sets, "product_id", "left").filter(F.col("_set").isNull() | (F.col("range") >= F.col("_set")))
-    levels = counted.groupBy("product_id").agg(
-        F.sum("quantity").alias("quantity"),
-        F.max_by("last_updated_micros", F.when(F.col("last_updated_micros").isNotNull(), F.col("range"))).alias("last_updated_micros"),
-    )
+    levels = latest_rows(spark, f"{output}/levels", ["product_id"], OUTPUT_SCHEMA)
     return levels.select(
         "product_id",
         "quantity",

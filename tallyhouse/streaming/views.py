@@ -1,61 +1,46 @@
 """Post view counts kept current as page hits stream in.
 
-Copies of a hit share its ``seq`` and count once, however late they come.  What has been seen is kept as one bit per
-``seq``, in one small row of state per range of ``seq`` values; a batch touches only the rows of the ranges that it has
-hits in.
+Copies of a hit share its ``seq``; they are dropped with streaming
+deduplication on ``seq``.  Without a lateness bound the deduplication state
+remembers every ``seq`` (exact whatever the delivery delay), one small entry
+each in a store on disk; with ``lateness`` it expires keys once the event-time
+watermark passes, which bounds the state but lets a copy arriving later than
+that count again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyhouse.streaming.state import write_batches, written_rows
+from tallyhouse.streaming.state import entry_wise_state, latest_rows, write_batches
 
 HITS_SCHEMA = "seq long, ts timestamp_ntz, post_id long, user_id long"
-COUNT_SCHEMA = "post_id long, hits long"
-RANGE = 65_536
-
-
-def _first_seen(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Hits per post among those of one range that no earlier batch held."""
-    seen = np.zeros(RANGE, bool)
-    if state.exists:
-        seen[:] = np.unpackbits(np.frombuffer(state.get[0], np.uint8))
-    posts = []
-    for part in parts:
-        part = part.drop_duplicates("place")
-        fresh = part[~seen[part["place"]]]
-        seen[fresh["place"]] = True
-        posts.append(fresh["post_id"])
-    state.update((np.packbits(seen).tobytes(),))
-    counts = pd.concat(posts).value_counts()
-    yield pd.DataFrame({"post_id": counts.index.astype("int64"), "hits": counts.to_numpy("int64")})
-
-
-def view_count_stream(spark: SparkSession, hits_path: str, posts: DataFrame, files_per_batch: int | None = None) -> DataFrame:
-    """New hits per live post and range of ``seq``, batch by batch."""
+
+
+def view_count_stream(spark: SparkSession, hits_path: str, posts: DataFrame, files_per_batch: int | None = None, lateness: str | None = None) -> DataFrame:
     reader = spark.readStream.schema(HITS_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    live = posts.filter(F.col("is_deleted") == F.lit(False)).select(F.col("id").alias("post_id")).distinct()
-    hits = reader.parquet(hits_path).join(live, "post_id", "left_semi")
-    placed = hits.select("post_id", F.floor(F.col("seq") / RANGE).alias("range"), F.pmod("seq", F.lit(RANGE)).alias("place"))
-    return placed.groupBy("range").applyInPandasWithState(_first_seen, COUNT_SCHEMA, "seen binary", "update", GroupStateTimeout.NoTimeout)
+    hits = reader.parquet(hits_path)
+    if lateness:
+        once = hits.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["seq"])
+    else:
+        once = hits.dropDuplicates(["seq"])
+    live = posts.filter(F.col("is_deleted") == F.lit(False)).select(F.col("id").alias("post_id"), "views").dropDuplicates(["post_id"])
+    counted = once.join(live.select("post_id"), "post_id", "left_semi")
+    per_post = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("hits"))
+    return per_post
 
 
 def run_view_counts(
     spark: SparkSession, hits_path: str, posts: DataFrame, output: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Brings the counts up to date with every available hit file and returns them per live post."""
-    query = write_batches(view_count_stream(spark, hits_path, posts, files_per_batch), f"{output}/counts", checkpoint)
+    with entry_wise_state(spark):
+        query = write_batches(view_count_stream(spark, hits_path, posts, files_per_batch), f"{output}/counts", checkpoint)
     query.awaitTermination()
-    counts = written_rows(spark, f"{output}/counts", COUNT_SCHEMA).groupBy("post_id").agg(F.sum("hits").alias("hits"))
+    counts = latest_rows(spark, f"{output}/counts", ["post_id"], "post_id long, hits long")
     stored = posts.filter(F.col("is_deleted") == F.lit(False)).select(F.col("id").alias("post_id"), "views").dropDuplicates(["post_id"])
     return counts.join(stored, "post_id").select(
         F.col("post_id").alias("id"), "hits", (F.coalesce(F.col("views"), F.lit(0)) + F.col("hits")).cast("bigint").alias("views")

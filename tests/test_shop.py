@@ -322,3 +322,41 @@ def test_a_run_reads_later_events_only(spark, tmp_path):
     assert begin(spark, "count", log, "id", [start], str(tmp_path))[0].last is None
     spark.range(3).write.mode("append").parquet(start)
     assert begin(spark, "count", log, "id", [start], str(tmp_path))[0].last is None
+
+
+def test_cart_view_and_paid_sales(spark, case):
+    root, events, products, users, model, replay = case
+    _, carts, orders, _, _, cf_out = model
+    table = spark.read.parquet(os.path.join(root, "shop_products.parquet"))
+    item = {p.id: p for p in products.itertuples()}
+    view = {(r.user_id, r.product_id): tuple(r[2:]) for r in ops.cart_view(replay, table).collect()}
+    expected = {}
+    for u, cart in carts.items():
+        total = sum((item[p].price * q for p, q in cart.items()), Decimal(0))
+        expected |= {(u, p): (i + 1, item[p].name, q, item[p].price * q, total) for i, (p, q) in enumerate(cart.items())}
+    assert view == expected
+
+    at = {r.seq: pd.Timestamp(r.ts).tz_convert("UTC") for r in events.itertuples()}
+    got = {r.sale_id: tuple(r[1:]) for r in ops.paid_sales(replay, table).collect()}
+    expected = {
+        f"{s}-{i + 1}": (at[s].date(), item[p].name, item[p].category_id, q, item[p].price, item[p].price * q, o["user"], None)
+        for s, o in orders.items() if o["status"] == "paid" for i, (p, q) in enumerate(o["items"])
+    }
+    assert got == expected
+
+    references = {o["reference"]: s for s, o in orders.items() if o["reference"] is not None}
+    paid_at = {}
+    for seq, (reference, _, outcome, _, _) in sorted(cf_out.items()):
+        if outcome == "success":
+            paid_at.setdefault(references[reference], at[seq])
+    groups = {}
+    for s, o in orders.items():
+        groups.setdefault((at[s].strftime("%Y-%m"), o["method"]), []).append((s, o, sum(item[p].price * q for p, q in o["items"])))
+    report = {(r.month, r.method): r for r in ops.payment_success(replay, table).collect()}
+    assert report.keys() == groups.keys()
+    for key, members in groups.items():
+        r, count = report[key], {k: sum(o["status"] == k for _, o, _ in members) for k in ("paid", "failed", "created")}
+        assert (r.orders, r.paid, r.failed, r.open) == (len(members), *count.values())
+        assert r.paid_amount == sum(a for _, o, a in members if o["status"] == "paid") and r.lost_amount == sum(a for _, o, a in members if o["status"] != "paid")
+        hours = [(paid_at[s] - at[s]).total_seconds() / 3600 for s, _, _ in members if s in paid_at]
+        assert r.hours_to_pay == (pytest.approx(sum(hours) / len(hours)) if hours else None) and r.paid_pct == pytest.approx(100 * count["paid"] / len(members))

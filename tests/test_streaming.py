@@ -71,3 +71,29 @@ def test_lockout_stream_equals_batch(spark, folder, tmp_path):
     got = {r.seq: (r.username, r.outcome) for r in lockout.run_login_outcomes(spark, feed, users, out, ckpt, files_per_batch=1).collect()}
     batch = account_ops.login_outcomes(log, users)
     assert got == {r.seq: (r.username, r.outcome) for r in batch.collect()}
+
+
+def test_state_entries_stay_small_for_one_busy_key(spark, tmp_path):
+    """5,000 made-up events of one user and one product, arriving in no order and in several batches."""
+    from tallyhouse.streaming.state import RANGE_EVENTS
+
+    n = 5000
+    base = spark.range(n).withColumn("seq", F.col("id") * 1_000_003).withColumn("ts", F.timestamp_seconds(1_750_000_000 + F.col("id") * 200))
+    part = F.pmod(F.xxhash64("id"), F.lit(3))
+    log = base.select("seq", "ts", F.when(F.col("id") % 97 == 0, "reset").otherwise("login").alias("action"), F.lit("busy").alias("username"), (F.col("id") % 6 == 0).alias("password_ok"), part.alias("_part"))
+    users = spark.createDataFrame([("1", "busy", True, 0, None)], "id string, username string, active boolean, failed_attempts int, locked_until timestamp")
+    moves = base.select("seq", F.col("ts").cast("timestamp_ntz").alias("ts"), F.lit(1).cast("long").alias("product_id"), F.when(F.col("id") == 300, "set").otherwise("adjust").alias("action"), F.col("id").alias("quantity"), part.alias("_part"))
+    products = spark.createDataFrame([(1,)], "id long")
+    for i in range(3):
+        log.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(str(tmp_path / "log"))
+        moves.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(str(tmp_path / "moves"))
+    out = lockout.run_login_outcomes(spark, str(tmp_path / "log"), users, str(tmp_path / "o1"), str(tmp_path / "c1"), files_per_batch=1)
+    assert sorted(map(tuple, out.collect())) == sorted((r.seq, r.username, r.outcome) for r in account_ops.login_outcomes(log, users).collect())
+    levels = stock.run_stock_levels(spark, str(tmp_path / "moves"), products, str(tmp_path / "o2"), str(tmp_path / "c2"), files_per_batch=1)
+    assert [r.quantity for r in levels.collect()] == [sum(range(300, n))]
+    for checkpoint, name in (("c1/known", "ranges"), ("c2", "changes")):
+        state = spark.read.format("statestore").option("stateVarName", name).load(str(tmp_path / checkpoint))
+        sizes = [r.n for r in state.select(F.size("user_map_value.seqs").alias("n")).collect()] if "user_map_value" in state.columns else [
+            r.n for r in state.select(F.explode("map_value")).select(F.size("value.seqs").alias("n")).collect()
+        ]
+        assert sum(sizes) >= n - 301 - 60 and max(sizes) <= RANGE_EVENTS
