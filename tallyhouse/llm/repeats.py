@@ -2,7 +2,8 @@
 
 Every string of ``least`` bytes contains a smallest k-gram hash, its anchor, so
 equal strings have equal anchors.  Neighbouring strings with one anchor travel
-together as one stretch of text, and stretches meet by anchor.  There a transform
+together as one stretch of text, and stretches meet by anchor, equal ones merged
+before they leave a task.  There a transform
 of their text is built and all intervals are extended backward one byte at a time:
 step n finds the common prefixes of length n, and the search stops at ``least``.
 What still shares an interval then is equal.
@@ -11,7 +12,8 @@ What still shares an interval then is equal.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+import itertools
+from collections import deque
 from functools import partial
 
 import numpy as np
@@ -25,16 +27,29 @@ from tallyhouse.llm.words import FACTOR, INVERSE, mix, powers
 GRAM = 18
 #: A stretch holds at most so many strings; longer ones (a line of dashes) are cut.
 LONGEST = 256
-#: The filter of shared anchors has 2**28 bits (32 MB) at any size: a fuller one only lets more stretches pass.
-PARTS, SLOT_BITS = 256, 20
+#: The filters of shared and of crowded anchors have 2**28 bits (32 MB) each at any size: a fuller one lets more stretches
+#: pass, or cuts more of them up.  They are built in parts by the leading bits of the anchors.
+FILTER_BITS, LEAST_PART_BITS, MOST_PART_BITS = 28, 8, 16
+#: An anchor found in more batches than this is crowded: its strings travel one by one, dealt out by their own hash.
+CROWD = 256
+#: A task sends the stretches that it found, equal ones once, whenever it has so many.
+MERGED = 200_000
 
 
 def _prefix_sums(raw: np.ndarray) -> np.ndarray:
     return np.r_[np.uint64(0), np.cumsum((raw + np.uint64(1)) * powers(FACTOR, len(raw)))]
 
 
-def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor, start, end, hash) of the stretches that hold all strings of ``least`` bytes in ``text``."""
+def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    slot = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def stretches(text: bytes, least: int, crowded: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor, start, end, hash) of the stretches that hold all strings of ``least`` bytes in ``text``.
+
+    Where the filter ``crowded`` marks the anchor, every string is a stretch of its own.
+    """
     raw = np.frombuffer(text, np.uint8)
     if len(raw) < least:
         return (np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))
@@ -48,55 +63,75 @@ def stretches(text: bytes, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         covered += step
     starts = np.r_[0, np.flatnonzero(low[1:] != low[:-1]) + 1]
     counts = np.diff(np.r_[starts, len(low)])
-    if counts.max() > LONGEST:
-        starts = np.concatenate([np.arange(s, s + c, LONGEST) for s, c in zip(starts, counts)])
+    steps = np.full(len(starts), LONGEST) if crowded is None else np.where(_marked(crowded, low[starts]), 1, LONGEST)
+    if (counts > steps).any():
+        starts = np.concatenate([np.arange(s, s + c, n) for s, c, n in zip(starts, counts, steps)])
         counts = np.diff(np.r_[starts, len(low)])
     ends = starts + counts + least - 1
     return low[starts], starts, ends, mix((sums[ends] - sums[starts]) * back[starts])
 
 
-def _anchors(batches, least):
+def _anchors(batches, least, part_bits):
     """Per part of the hash range, the anchors of a batch: once, or twice if several documents have them."""
     for batch in batches:
         own = [np.unique(stretches(t.as_py() or b"", least)[0]) for t in batch.column(0)]
         found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *own]), return_counts=True)
         found = np.repeat(found, np.minimum(counts, 2))
-        cuts = np.searchsorted(found, np.arange(1, PARTS, dtype=np.uint64) << np.uint64(56))
-        blobs = [((p >> np.uint64(24)) & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes() for p in np.split(found, cuts)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array(blobs, pa.binary())], names=["part", "anchors"])
+        parts, begins = np.unique(found >> np.uint64(64 - part_bits), return_index=True)
+        rest = (found << np.uint64(part_bits) >> np.uint64(32)).astype("<u4")
+        blobs = [p.tobytes() for p in np.split(rest, begins[1:])] if len(parts) else []
+        yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(blobs, pa.binary())], names=["part", "anchors"])
 
 
-def _shared(table: pa.Table) -> pa.Table:
+def _shared(table: pa.Table, slot_bits: int, crowd: int) -> pa.Table:
     values, counts = np.unique(np.frombuffer(b"".join(table["anchors"].to_pylist()), "<u4"), return_counts=True)
-    bits = np.zeros(1 << SLOT_BITS, np.uint8)
-    bits[values[counts > 1] >> np.uint32(32 - SLOT_BITS)] = 1
-    return pa.table({"part": table["part"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
+    filters = {}
+    for name, least in (("shared", 1), ("crowded", 2 * crowd)):
+        bits = np.zeros(1 << slot_bits, np.uint8)
+        bits[values[counts > least] >> np.uint32(32 - slot_bits)] = 1
+        filters[name] = pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())
+    return pa.table({"part": table["part"][:1], **filters})
 
 
-def _candidates(batches, least, bitmap, cells, names):
-    """Stretches whose anchor several documents may have: their texts dealt to ``cells`` by anchor, or without cells their places."""
+def _places(batches, least, filters, names):
+    """Places of the stretches whose anchor several documents may have."""
     for batch in batches:
-        ids, starts, hashes, dealt, texts = [], [], [], [], []
+        ids, starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for i, text in enumerate(batch.column(1)):
-            text = text.as_py() or b""
-            anchor, start, end, digest = stretches(text, least)
-            slot = (anchor >> np.uint64(64 - 8 - SLOT_BITS)).astype(np.int64)
-            may = np.flatnonzero(bitmap[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
-            ids.append(np.full(len(may), i))
-            if cells:
-                dealt.append(mix(anchor[may]) % np.uint64(cells))
-                texts.extend(text[s:e] for s, e in zip(start[may].tolist(), end[may].tolist()))
-            else:
-                starts.append(start[may])
-                hashes.append(digest[may])
-        if not ids:
-            continue
+            anchor, start, _, digest = stretches(text.as_py() or b"", least, filters[1])
+            may = _marked(filters[0], anchor)
+            ids.append(np.full(may.sum(), i))
+            starts.append(start[may])
+            hashes.append(digest[may])
         owner = batch.column(0).take(pa.array(np.concatenate(ids)))
-        if cells:
-            rest = [pa.array(np.concatenate(dealt).view(np.int64)), pa.array(texts, pa.binary())]
-        else:
-            rest = [pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int64))]
-        yield pa.RecordBatch.from_arrays([owner, *rest], names=names)
+        yield pa.RecordBatch.from_arrays([owner, pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(starts).astype(np.int64))], names=names)
+
+
+def _texts(batches, least, filters, cells, names):
+    """Texts of these stretches, dealt to ``cells`` by anchor, with the first and last of the documents at hand that hold them."""
+    first, last, cell = {}, {}, {}
+
+    def send():
+        columns = [pa.array(list(held.values()), pa.int64()) for held in (first, last, cell)]
+        batch = pa.RecordBatch.from_arrays([*columns, pa.array(list(first), pa.binary())], names=names)
+        for held in (first, last, cell):
+            held.clear()
+        return batch
+
+    for batch in batches:
+        owners = batch.column(0).to_numpy()
+        for i in np.argsort(owners)[::-1].tolist():  # smaller documents replace larger ones
+            text = batch.column(1)[i].as_py() or b""
+            anchor, start, end, digest = stretches(text, least, filters[1])
+            may = _marked(filters[0], anchor)
+            dealt = mix(np.where(_marked(filters[1], anchor), digest, anchor)[may]) % np.uint64(cells)
+            own = [text[s:e] for s, e in zip(start[may].tolist(), end[may].tolist())]
+            first.update(zip(own, itertools.repeat(int(owners[i]))))
+            deque(map(last.setdefault, own, itertools.repeat(int(owners[i]))), maxlen=0)
+            cell.update(zip(own, dealt.tolist()))
+            if len(first) > MERGED:
+                yield send()
+        yield send()
 
 
 def _suffix_order(text: np.ndarray, least: int) -> np.ndarray:
@@ -141,8 +176,12 @@ def equal_prefixes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _first_documents(table: pa.Table, least: int) -> pa.Table:
-    """For every stretch, runs of its strings by the smallest document that holds them: (hash, since, until, first)."""
-    texts, owners = table["text"].to_pylist(), table["first"].to_numpy()
+    """For every stretch, runs of its strings by the smallest document that holds them: (hash, since, until, first).
+
+    Runs that no later document has in the same stretch are left out.
+    """
+    table = table.group_by("text").aggregate([("first", "min"), ("last", "max")])  # equal ones of different tasks
+    texts, owners, last = table["text"].to_pylist(), table["first_min"].to_numpy(), table["last_max"].to_numpy()
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     begins = np.cumsum(sizes) - sizes
     raw = np.frombuffer(b"".join(texts), np.uint8)
@@ -158,6 +197,8 @@ def _first_documents(table: pa.Table, least: int) -> pa.Table:
     member, within, first = member[whole], within[whole], first[whole]
     runs = np.flatnonzero(np.r_[True, (member[1:] != member[:-1]) | (first[1:] != first[:-1])])
     until = np.r_[runs[1:], len(member)] - 1
+    later = first[runs] < last[member[runs]]  # runs that a later document loses
+    runs, until = runs[later], until[later]
     sums = _prefix_sums(raw)
     hashes = mix((sums[begins + sizes] - sums[begins]) * powers(INVERSE, len(raw))[begins]).view(np.int64)
     return pa.table({"hash": hashes[member[runs]], "since": within[runs], "until": within[until] + least, "first": first[runs]})
@@ -180,30 +221,24 @@ def _cut(batches, names):
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
 
-def _shared_anchors(source: DataFrame, least: int) -> np.ndarray:
-    """The filter of anchors that several documents have."""
-    anchors = map_arrow(source.where("doc_id is not null").select("text"), partial(_anchors, least=least), "part int, anchors binary")
-    bitmap = np.zeros(PARTS << (SLOT_BITS - 3), np.uint8)
-    for part, bits in anchors.groupBy("part").applyInArrow(_shared, "part int, bits binary").toLocalIterator():
-        bitmap[part << (SLOT_BITS - 3) : (part + 1) << (SLOT_BITS - 3)] = np.frombuffer(bits, np.uint8)
-    return bitmap
+def _filters(source: DataFrame, least: int, size: int, crowd: int) -> np.ndarray:
+    """The filters of anchors that several documents have, and of crowded ones."""
+    # Anchors take about a quarter of the text; a part should hold no more than some 64 MB of them.
+    part_bits = min(max(LEAST_PART_BITS, (size >> 28).bit_length()), MOST_PART_BITS)
+    anchors = map_arrow(source.select("text"), partial(_anchors, least=least, part_bits=part_bits), "part int, anchors binary")
+    slot_bits = FILTER_BITS - part_bits
 
+    def shared(table: pa.Table) -> pa.Table:
+        return _shared(table, slot_bits, crowd)
 
-def _runs(source: DataFrame, find: Callable, least: int) -> DataFrame:
-    """Rows (hash, since, until, first) of ``_first_documents`` for the stretches of all texts."""
-    # Anchors are dealt out in cells of well below a megabyte of text: one for each 512 KB of input.
-    size = source.agg(F.sum(F.length("text"))).first()[0] or 0
-    schema = keyed_schema(source, "doc_id", "cell long, text binary")
-    texts = map_arrow(source, partial(find, cells=size // (1 << 19) + 1, names=schema.names), schema).where("doc_id is not null")
-    distinct = texts.groupBy("cell", "text").agg(F.min("doc_id").alias("first"))
-
-    def expand(table: pa.Table) -> pa.Table:
-        return _first_documents(table, least)
-
-    return saved(distinct.groupBy("cell").applyInArrow(expand, "hash long, since long, until long, first long"), "repeat-runs")
+    filters = np.zeros((2, 1 << (FILTER_BITS - 3)), np.uint8)
+    for part, *found in anchors.groupBy("part").applyInArrow(shared, "part int, shared binary, crowded binary").toLocalIterator():
+        for row, bits in zip(filters, found):
+            row[part << (slot_bits - 3) : (part + 1) << (slot_bits - 3)] = np.frombuffer(bits, np.uint8)
+    return filters
 
 
-def drop_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
+def drop_repeats(docs: DataFrame, least: int = 50, crowd: int = CROWD) -> DataFrame:
     """Rows (doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept) for every row of ``docs``.
 
     Removed is each byte under a string of ``least`` bytes that also starts in a document with a smaller doc_id, as
@@ -211,10 +246,19 @@ def drop_repeats(docs: DataFrame, least: int = 50) -> DataFrame:
     empty.  Rows that repeat a doc_id count as one document that holds all their texts; doc_id must be a 64-bit number.
     """
     source = docs.select("doc_id", F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b"")).alias("text"))
-    find = partial(_candidates, least=least, bitmap=_shared_anchors(source, least))
-    found = _runs(source, find, least)
+    named = source.where("doc_id is not null")
+    size = source.agg(F.sum(F.length("text"))).first()[0] or 0
+    filters = _filters(named, least, size, crowd)
+
+    def expand(table: pa.Table) -> pa.Table:
+        return _first_documents(table, least)
+
+    # Anchors are dealt out in cells of well below a megabyte of text: one for each 512 KB of input.
+    find = partial(_texts, least=least, filters=filters, cells=size // (1 << 19) + 1, names=["first", "last", "cell", "text"])
+    texts = map_arrow(named, find, "first long, last long, cell long, text binary")
+    found = saved(texts.groupBy("cell").applyInArrow(expand, "hash long, since long, until long, first long"), "repeat-runs")
     schema = keyed_schema(docs, "doc_id", "hash long, start long")
-    places = map_arrow(source, partial(find, cells=0, names=schema.names), schema)
+    places = map_arrow(source, partial(_places, least=least, filters=filters, names=schema.names), schema)
     covers = (
         places.join(found, "hash").where("first < doc_id")
         .groupBy(F.col("doc_id").alias("_doc"))

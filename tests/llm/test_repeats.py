@@ -39,7 +39,29 @@ def test_matches_brute_force(spark):
             text = text[:cut] + "#" + text[cut + 1 :]
         rows.append((doc, text))
     rng.shuffle(rows)
-    found = repeats.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).drop("kept").collect()
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, _doc string").repartition(4)
+    expected = brute(rows, 50)
+    for crowd in (256, 1):  # with 1, anchors found in two batches or more are split into single strings
+        found = repeats.drop_repeats(docs, crowd=crowd).drop("kept").collect()
+        assert {r[0]: tuple(r[1:]) for r in found} == expected
+
+
+def test_a_widely_shared_passage_spreads_over_tasks(spark):
+    """Made-up texts that all hold one passage, with different words around it."""
+    rows = [(i, f"{i * 7919:012d} the same opening words of a notice that everybody copies into each page {i * 104729:012d}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    raw = docs.select("doc_id", docs.text.cast("binary").alias("text"))
+    cells = {}
+    for crowd in (256, 1):
+        filters = repeats._filters(raw, 50, 1 << 25, crowd)
+        batches = raw.toArrow().to_batches()
+        texts = [r for b in repeats._texts(batches, 50, filters, 64, ["first", "last", "cell", "text"]) for r in b.to_pylist()]
+        sizes = {}
+        for r in texts:
+            sizes[r["cell"]] = sizes.get(r["cell"], 0) + 1
+        cells[crowd] = max(sizes.values()) / len(texts)
+    assert cells[1] < 0.1 < cells[256]
+    found = repeats.drop_repeats(docs, crowd=1).drop("kept").collect()
     assert {r[0]: tuple(r[1:]) for r in found} == brute(rows, 50)
 
 
