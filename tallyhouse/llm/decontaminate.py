@@ -156,5 +156,5 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least_similarity: float = 0.8,
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the texts that hold a benchmark item; all columns pass through, null doc_ids stay."""
-    found = saved(leaks(docs.select("doc_id", "text"), benchmark).select(F.col("doc_id").alias("_doc")).distinct(), "leak-documents")
-    return docs.join(found, docs.doc_id == F.col("_doc"), "left_anti")
+    found = saved(leaks(docs.select("doc_id", "text"), benchmark).select("doc_id").distinct(), "leak-documents")
+    return docs.join(found, "doc_id", "left_anti")

@@ -29,8 +29,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 IGNORED = VOID | {"head"}
 #: An open element of this kind ends when the next one of the same kind begins.
 SIBLINGS = frozenset("p li dt dd tr td th option".split())
+#: Quotes hold a value together only where it begins; elsewhere they are plain characters.  Nothing read is tried again.
+ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(?:{HIDDEN})\b[^>]*/>|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:{HIDDEN})(?=[\s/>])[^>]*/>|<({HIDDEN})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)

@@ -7,7 +7,6 @@ trained in numpy by backpropagation through time on a bounded sample.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.common import keyed_schema, map_arrow
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 WINDOW = 128
 
 
@@ -181,7 +179,7 @@ def _label(batches, network, names):
         labels, scores = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
         for start in range(0, batch.num_rows, 500):
             texts = [t.as_py() or "" for t in batch.column(1)[start : start + 500]]
-            lettered = [i for i, text in enumerate(texts) if LETTER.search(text)]
+            lettered = [i for i, text in enumerate(texts) if any(map(str.isalpha, text))]
             if lettered and network.languages:
                 chances = classify(network, [texts[i] for i in lettered])
                 for i, chance in zip(lettered, chances):
@@ -197,7 +195,7 @@ def training_sample(docs: DataFrame, per_language: int = 400, excerpt: int = 200
     start = F.expr(f"cast(1 + pmod(xxhash64(doc_id), greatest(length(text) - {excerpt}, 1)) as int)")
     texts = labelled.join(chosen.select("doc_id", "lang"), ["doc_id", "lang"]).select("doc_id", F.substring("text", start, excerpt).alias("text"), "lang")
     rows = sorted(texts.collect(), key=lambda r: (str(r.doc_id), r.lang, r.text))
-    return [(r.text.encode(), r.lang) for r in rows if LETTER.search(r.text)]
+    return [(r.text.encode(), r.lang) for r in rows if any(map(str.isalpha, r.text))]
 
 
 def held_out(doc_id):

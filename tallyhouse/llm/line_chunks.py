@@ -43,9 +43,11 @@ def _chunked(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _places(docs: DataFrame, window: int) -> DataFrame:
-    """Rows (doc_id, version, line, lines): every chunk of two or more lines; ``version`` tells texts of one doc_id apart."""
+    """Rows (doc_id, version, line, lines): every chunk with two or more lines of text; ``version`` tells texts of one doc_id apart."""
     chunks = _chunked(docs.select("doc_id", "text"), window)
-    return chunks.select("doc_id", F.xxhash64("text").alias("version"), F.explode_outer("_chunks").alias("chunk")).select("doc_id", "version", "chunk.*").where("size(lines) > 1")
+    return chunks.select("doc_id", F.xxhash64("text").alias("version"), F.explode_outer("_chunks").alias("chunk")).select("doc_id", "version", "chunk.*").where(
+        "size(filter(lines, l -> trim(l) != '')) > 1"
+    )
 
 
 def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
@@ -98,10 +100,12 @@ def drop_repeated_chunks(docs: DataFrame, window: int = 2, count_as: str | None
         .groupBy(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"))
         .agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("_drops"))
     )
-    joined = docs.join(drops, (docs.doc_id == F.col("_doc")) & (F.xxhash64(docs.text) == F.col("_version")), "left")
-    kept = F.array_join(F.expr("filter(split(text, '\\n'), (l, i) -> not array_contains(_drops, i))"), "\n")
+    # One struct holds the row, so that its columns may have any names.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    joined = rows.join(drops, (F.col("_row.doc_id") == F.col("_doc")) & (F.xxhash64("_row.text") == F.col("_version")), "left")
+    kept = F.array_join(F.expr("filter(split(_row.text, '\\n'), (l, i) -> not array_contains(_drops, i))"), "\n")
     changed = F.col("_drops").isNotNull()
     return joined.select(
-        *[F.when(changed, kept).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns],
+        *[F.when(changed, kept).otherwise(F.col("_row.text")).alias(c) if c == "text" else F.col(f"_row.`{c}`") for c in docs.columns],
         *([F.when(changed, F.size("_drops")).otherwise(0).alias(count_as)] if count_as else []),
     )

@@ -173,5 +173,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     All columns pass through; rows with a null doc_id stay.
     """
     found = near_duplicates(docs.select("doc_id", "text"), shingle_words, max_distance)
-    later = found.where("doc_id > component_id").select(F.col("doc_id").alias("_doc"))
-    return docs.join(later, docs.doc_id == F.col("_doc"), "left_anti")
+    return docs.join(found.where("doc_id > component_id").select("doc_id"), "doc_id", "left_anti")

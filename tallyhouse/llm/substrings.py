@@ -51,7 +51,8 @@ def chunk_ends(text: bytes, reach: int = 24) -> list[int]:
             ends.append(end)
     if not ends or ends[-1] < len(text):
         ends.append(len(text))
-    return ends
+    # An end within a character moves behind it.
+    return sorted({next((e for e in range(end, len(text)) if text[e] & 0xC0 != 0x80), len(text)) for end in ends})
 
 
 def digests(text: bytes, ends: list[int]) -> list[bytes]:
@@ -93,7 +94,7 @@ def _cut(batches, least_run, names):
                 start, before = end, digest
             cuts = [c for c in cuts if c[1] - c[0] >= least_run or c == [0, len(whole)]]
             rest = b"".join(whole[s:e] for s, e in zip([0, *(c[1] for c in cuts)], [*(c[0] for c in cuts), len(whole)]))
-            texts.append(None if text is None else rest.decode("utf-8", "ignore"))  # a cut may halve a character
+            texts.append(None if text is None else rest.decode())
             sizes.append(len(whole))
             removed.append(sum(e - s for s, e in cuts))
             spans.append(len(cuts))
