@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import zlib
 from collections import deque
 from functools import partial
 
@@ -27,9 +28,10 @@ from tallyhouse.llm.words import FACTOR, INVERSE, mix, powers
 GRAM = 18
 #: A stretch holds at most so many strings; longer ones (a line of dashes) are cut.
 LONGEST = 256
-#: The filters of shared and of crowded anchors have 2**28 bits (32 MB) each at any size: a fuller one lets more stretches
-#: pass, or cuts more of them up.  They are built in parts by the leading bits of the anchors.
-FILTER_BITS, LEAST_PART_BITS, MOST_PART_BITS = 28, 8, 16
+#: The filter of shared anchors has 2**28 bits (32 MB) and that of crowded ones 2**24 at any size: fuller ones let more
+#: stretches pass, or cut more of them up.  They are built in parts by the leading bits of the anchors.
+SHARED_BITS, CROWDED_BITS = 28, 24
+LEAST_PART_BITS, MOST_PART_BITS = 8, 16
 #: An anchor found in more batches than this is crowded: its strings travel one by one, dealt out by their own hash.
 CROWD = 256
 #: A task sends the stretches that it found, equal ones once, whenever it has so many.
@@ -40,8 +42,12 @@ def _prefix_sums(raw: np.ndarray) -> np.ndarray:
     return np.r_[np.uint64(0), np.cumsum((raw + np.uint64(1)) * powers(FACTOR, len(raw)))]
 
 
+def _opened(filters: tuple[bytes, bytes]) -> list[np.ndarray]:
+    return [np.frombuffer(zlib.decompress(f), np.uint8) for f in filters]
+
+
 def _marked(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    slot = (anchors >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    slot = (anchors >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -83,18 +89,19 @@ def _anchors(batches, least, part_bits):
         yield pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), pa.array(blobs, pa.binary())], names=["part", "anchors"])
 
 
-def _shared(table: pa.Table, slot_bits: int, crowd: int) -> pa.Table:
+def _shared(table: pa.Table, part_bits: int, crowd: int) -> pa.Table:
     values, counts = np.unique(np.frombuffer(b"".join(table["anchors"].to_pylist()), "<u4"), return_counts=True)
     filters = {}
-    for name, least in (("shared", 1), ("crowded", 2 * crowd)):
-        bits = np.zeros(1 << slot_bits, np.uint8)
-        bits[values[counts > least] >> np.uint32(32 - slot_bits)] = 1
+    for name, size, least in (("shared", SHARED_BITS, 1), ("crowded", CROWDED_BITS, 2 * crowd)):
+        bits = np.zeros(1 << (size - part_bits), np.uint8)
+        bits[values[counts > least] >> np.uint32(32 - size + part_bits)] = 1
         filters[name] = pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())
     return pa.table({"part": table["part"][:1], **filters})
 
 
 def _places(batches, least, filters, names):
     """Places of the stretches whose anchor several documents may have."""
+    filters = _opened(filters)
     for batch in batches:
         ids, starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for i, text in enumerate(batch.column(1)):
@@ -109,6 +116,7 @@ def _places(batches, least, filters, names):
 
 def _texts(batches, least, filters, cells, names):
     """Texts of these stretches, dealt to ``cells`` by anchor, with the first and last of the documents at hand that hold them."""
+    filters = _opened(filters)
     first, last, cell = {}, {}, {}
 
     def send():
@@ -221,21 +229,20 @@ def _cut(batches, names):
         yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(columns, kinds))], names=names)
 
 
-def _filters(source: DataFrame, least: int, size: int, crowd: int) -> np.ndarray:
-    """The filters of anchors that several documents have, and of crowded ones."""
+def _filters(source: DataFrame, least: int, size: int, crowd: int) -> tuple[bytes, ...]:
+    """The filters of anchors that several documents have, and of crowded ones, compressed."""
     # Anchors take about a quarter of the text; a part should hold no more than some 64 MB of them.
     part_bits = min(max(LEAST_PART_BITS, (size >> 28).bit_length()), MOST_PART_BITS)
     anchors = map_arrow(source.select("text"), partial(_anchors, least=least, part_bits=part_bits), "part int, anchors binary")
-    slot_bits = FILTER_BITS - part_bits
 
     def shared(table: pa.Table) -> pa.Table:
-        return _shared(table, slot_bits, crowd)
+        return _shared(table, part_bits, crowd)
 
-    filters = np.zeros((2, 1 << (FILTER_BITS - 3)), np.uint8)
+    filters = [np.zeros(1 << (bits - 3), np.uint8) for bits in (SHARED_BITS, CROWDED_BITS)]
     for part, *found in anchors.groupBy("part").applyInArrow(shared, "part int, shared binary, crowded binary").toLocalIterator():
-        for row, bits in zip(filters, found):
-            row[part << (slot_bits - 3) : (part + 1) << (slot_bits - 3)] = np.frombuffer(bits, np.uint8)
-    return filters
+        for whole, bits in zip(filters, found):
+            whole[part * len(bits) : (part + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
+    return tuple(zlib.compress(f.tobytes(), 1) for f in filters)
 
 
 def drop_repeats(docs: DataFrame, least: int = 50, crowd: int = CROWD) -> DataFrame:
