@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_columns, day_number
 from tallyhouse.functions.numbers import MONEY_TOTAL, percent, ratio, sum_money
+from tallyhouse.functions.text import nonblank
 
 SALE_COLUMNS = [
     "sale_id",
@@ -621,3 +622,23 @@ def sales_report_lines(valid: DataFrame, top_n: int = 10) -> DataFrame:
     return head.unionByName(top).unionByName(months).select(
         F.col("section").cast("int"), F.col("line_no").cast("int"), "text"
     ).orderBy("section", "line_no")
+
+
+def one_spelling(sales: DataFrame, columns: tuple[str, ...] = ("product", "category", "region")) -> DataFrame:
+    """Sales whose names are stripped and spelled alike where only their case differs.
+
+    The most frequent spelling wins, on a tie the first in text order; an empty name becomes null.
+    """
+    named = sales.select("*", *(nonblank(c).alias(f"_{c}") for c in columns))
+    for c in columns:
+        counts = named.filter(F.col(f"_{c}").isNotNull()).groupBy(f"_{c}").agg(F.count("*").alias("n"))
+        best = counts.groupBy(F.lower(f"_{c}").alias("_key")).agg(F.min(F.struct((-F.col("n")).alias("n"), F.col(f"_{c}").alias("name")))["name"].alias("_best"))
+        named = named.join(best, F.lower(f"_{c}") == F.col("_key"), "left").withColumn(c, F.col("_best")).drop("_key", "_best", f"_{c}")
+    return named.select(*sales.columns)
+
+
+def clean_ledger(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(every sale once, all rows of sales that have several different versions)."""
+    rows = one_spelling(sales).distinct()
+    versions = rows.groupBy("sale_id").agg(F.count("*").alias("_n")).filter("_n > 1").select("sale_id")
+    return rows.join(versions, "sale_id", "left_anti"), rows.join(versions, "sale_id", "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import blog as ops
-from tallyhouse.plans.publish import JobRun, current_run_dir, publish_tables
+from tallyhouse.operators import post_index
+from tallyhouse.plans.publish import JobRun, current_run_dir, publish_tables, read_published
 from tallyhouse.tables import TableSource
 
 
@@ -190,3 +191,16 @@ def blog_editing_job(spark: SparkSession, root: str, edits: DataFrame, output: s
     run.write(checked.filter(F.col("outcome") != "saved").select("id", F.col("outcome").alias("reject_reason")), "refused")
     run.publish()
     return checked.select("id", "outcome", "title", "category", "tags", "scheduled_for", "published_at", "updated_at")
+
+
+def post_search_index_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the word index of the posts, which ``ranked_search`` reads."""
+    run = JobRun(spark, "post_index", output)
+    post_index.build_index(_t(spark, root).blog_posts).repartitionByRange("term").sortWithinPartitions("term").write.parquet(run.path("terms"))
+    run.publish()
+    return run.read("terms")
+
+
+def ranked_search(spark: SparkSession, query: str, output: str | None = None) -> DataFrame:
+    """Posts that hold any word of ``query``, best first, from the published index."""
+    return post_index.ranked_search(read_published(spark, "post_index", "terms", output), query)

@@ -49,13 +49,12 @@ def sale_posting(spark: SparkSession, root: str, output: str | None = None) -> D
         "product_id", F.coalesce(F.col("stock"), F.lit(0)).cast("bigint").alias("quantity")
     )
     known_sales = recorded.join(t.stock_products.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    run = publish_tables(
-        spark,
-        "sale_posting",
-        {"rejects": rejects, "stock": ops.stock_after_sales(stock, known_sales)},
-        output,
-    )
+    run = JobRun(spark, "sale_posting", output)
+    run.write(rejects, "rejects")
+    run.write(ops.stock_after_sales(stock, known_sales), "stock")
+    # The sales come first: a failure before the last line leaves the stock as it was.
     recorded.withColumn("batch", F.lit(run.run_id)).write.mode("append").parquet(f"{run.job_dir}/sales")
+    run.publish()
     return recorded
 
 

@@ -121,6 +121,16 @@ def customer_value_job(spark: SparkSession, root: str, output: str | None = None
     return run.read("customers")
 
 
+def sales_cleanup_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publishes the clean ledger and the sales to review, whose versions contradict each other."""
+    run = JobRun(spark, "sales_cleanup", output)
+    clean, review = ops.clean_ledger(_sales(spark, root))
+    run.write(clean.select(*ops.SALE_COLUMNS), "sales")
+    run.write(review.select(*ops.SALE_COLUMNS), "review")
+    run.publish()
+    return run.read("sales")
+
+
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.cohort_retention(_valid(spark, root))
 

@@ -18,7 +18,7 @@ from tests.conftest import data_root
 
 REPORTS = [
     (sales, "customer_value_job"), (sales, "cohort_retention"), (accounts, "login_attack_report"), (inventory, "gross_profit_report"),
-    (inventory, "replenishment_plan"), (inventory, "stockout_report"), (blog_plans, "blog_traffic_report"),
+    (inventory, "replenishment_plan"), (inventory, "stockout_report"), (sales, "sales_cleanup_job"), (blog_plans, "blog_traffic_report"),
 ]
 
 
@@ -168,3 +168,46 @@ def test_edits_by_permission_text_and_schedule(spark, tmp_path):
         assert names["refused"].count() == 4
         ids.append((sorted(map(tuple, names["tags"].collect())), sorted(map(tuple, names["categories"].collect()))))
     assert ids[0] == ids[1] and [n for _, n in ids[0][1]] == ["News", "Tips"]
+
+
+def test_monthly_results_add_up(spark, tmp_path):
+    from tallyhouse.operators import shop
+    from tallyhouse.plans.results import monthly_results_job
+    from tallyhouse.plans.shop import current_replay
+
+    root = os.path.join(data_root(), "odd")
+    got = monthly_results_job(spark, root, str(tmp_path)).toPandas().set_index("month").astype(float)
+    undated = spark.read.parquet(f"{current_run_dir(spark, 'monthly_results', str(tmp_path))}/undated").toPandas().groupby("source").amount.sum()
+    profit = inventory.gross_profit_report(spark, root).toPandas()
+    products = spark.read.parquet(os.path.join(root, "shop_products.parquet"))
+    paid = shop.paid_sales(current_replay(spark, root, str(tmp_path)), products).toPandas()
+    valid = sales.sales_valid_rows(spark, root).toPandas()
+    totals = {
+        "ledger_revenue": valid.revenue.astype(float).sum(), "stock_revenue": profit.revenue.astype(float).sum(), "stock_cost": profit.cost.astype(float).sum(),
+        "shop_revenue": paid.revenue.astype(float).sum(), "expenses": sum(r.total for r in expenses.monthly_expenses(spark, root).collect()),
+    }
+    for name, total in totals.items():
+        assert got[name].sum() + undated.get(name, 0) == pytest.approx(total), name
+    assert got.result.tolist() == pytest.approx((got.ledger_revenue + got.stock_revenue + got.shop_revenue - got.stock_cost - got.expenses).tolist())
+    assert undated["ledger_revenue"] > 0 and got.index.str.fullmatch(r"\d{4}-\d\d").all()
+
+
+def test_word_index_and_ranked_search(spark, tmp_path):
+    import math
+    from collections import Counter
+
+    import regex
+
+    root = os.path.join(data_root(), "odd")
+    posts = [p for p in spark.read.parquet(os.path.join(root, "blog_posts.parquet")).collect() if p.is_deleted is False]
+    split = lambda text: regex.findall(r"[\p{L}\p{M}\p{N}]+", "".join(c.lower() if c.isascii() else c for c in text))
+    counts = {p.id: Counter(split(p.title) + split(p.content)) for p in posts}
+    spread = Counter(term for c in counts.values() for term in c)
+    titles = {p.id: set(split(p.title)) for p in posts}
+    got = {(r.term, r.post_id): (r.occurrences, r.in_title, r.weight) for r in blog_plans.post_search_index_job(spark, root, str(tmp_path)).collect()}
+    weight = lambda term, post: counts[post][term] * math.log(len(posts) / spread[term])
+    assert got == {(t, p): (n, t in titles[p], pytest.approx(weight(t, p))) for p, c in counts.items() for t, n in c.items()}
+    words = [t for t, _ in spread.most_common(40)[30:33]]
+    found = [(r.post_id, r.weight) for r in blog_plans.ranked_search(spark, " ".join(words).upper() if all(map(str.isascii, words)) else " ".join(words), str(tmp_path)).collect()]
+    expected = {p: sum(weight(t, p) for t in words) for p in counts if any(t in counts[p] for t in words)}
+    assert dict(found) == pytest.approx(expected) and found == sorted(found, key=lambda r: (-r[1], -r[0]))
