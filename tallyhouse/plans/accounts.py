@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import accounts as ops
+from tallyhouse.operators import erasure
+from tallyhouse.operators.linking import account_names, link_accounts
+from tallyhouse.operators.policy import audit_actions, logged_actions
 from tallyhouse.plans.progress import begin, finish
+from tallyhouse.plans.publish import publish_tables
 from tallyhouse.tables import TableSource
 
 
@@ -53,6 +59,38 @@ def api_request_access(spark: SparkSession, root: str, requests: DataFrame) -> D
     return ops.request_access(requests, t.account_events, t.shop_users)
 
 
+def action_policy_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged admin and author action with its verdict under the permission rules."""
+    t = _t(spark, root)
+    return audit_actions(logged_actions(t.action_log), t.blog_users, t.blog_posts, t.shop_users)
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return link_accounts(account_names(t.blog_users, t.shop_users, t.account_events))
+
+
+def account_erasure_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Erases the shop accounts that administrators deleted and reports how many rows named each of them.
+
+    Publishes ``shop_users`` and ``account_events`` without these accounts, and ``shop_events`` and ``action_log`` with
+    stand-ins for them.  The key of the stand-ins is drawn anew for every run and not stored; Spark's own event log may
+    show it, so that log must not outlive the old tables.
+    """
+    t = _t(spark, root)
+    accounts = erasure.erased_accounts(t.action_log, t.shop_users, t.blog_users, t.blog_posts)
+    users, account_events = erasure.without_accounts(accounts, t.shop_users, t.account_events)
+    names = erasure.stand_ins(accounts, secrets.token_hex(32))
+    tables = {
+        "shop_users.parquet": users,
+        "account_events.parquet": account_events,
+        "shop_events.parquet": erasure.rename_accounts(t.shop_events, ["user_id"], names),
+        "action_log.parquet": erasure.rename_accounts(t.action_log, ["shop_user_id", "target"], names),
+    }
+    publish_tables(spark, "account_erasure", tables, output)
+    return erasure.erasure_report(accounts, t.shop_events, t.account_events, t.action_log)
+
+
 def account_security_job(spark: SparkSession, root: str, output: str | None = None, until: int | None = None) -> DataFrame:
     """Applies the account events since the last run and publishes the users' security state.
 

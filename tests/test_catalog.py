@@ -108,19 +108,20 @@ def test_listing_and_cascade_delete(spark):
 def test_policy_rules(spark):
     from tallyhouse.operators.policy import audit_actions
 
-    blog_users = spark.createDataFrame([(1, True), (2, False), (3, None)], "id long, is_admin boolean")
+    blog_users = spark.createDataFrame([(1, "ann", True), (2, "ben", False), (3, "cas", None)], "id long, username string, is_admin boolean")
     posts = spark.createDataFrame([(10, 2), (11, None)], "id long, author_id long")
-    shop_users = spark.createDataFrame([("a", "admin"), ("c", "customer")], "id string, role string")
+    shop_users = spark.createDataFrame([("a", "ada", "admin"), ("c", "cy", "customer")], "id string, username string, role string")
     # Made-up attempted actions covering each rule.
     rows = [
         ("1", "blog", "2", "edit_post", "10"), ("2", "blog", "3", "delete_post", "10"), ("3", "blog", "1", "delete_post", "11"),
         ("4", "blog", "2", "view_dashboard", None), ("5", "shop", "c", "add_product", None), ("6", "shop", "a", "delete_user", "a"),
         ("7", "shop", "a", "delete_user", "c"), ("8", "shop", "c", "create_admin", None), ("9", "shop", "zz", "list_orders", None),
+        ("10", "shop", "a", "delete_user", "ada"), ("11", "shop", "a", "delete_user", "cy"),
     ]
     actions = spark.createDataFrame(rows, "action_id string, system string, actor_id string, action string, target_id string")
     got = {r.action_id: (r.allowed, r.reason) for r in audit_actions(actions, blog_users, posts, shop_users).collect()}
     assert got == {
         "1": (True, "author"), "2": (False, "not_author"), "3": (True, "admin"), "4": (False, "not_admin"),
         "5": (False, "not_admin"), "6": (False, "self_delete"), "7": (True, "admin"), "8": (False, "not_admin"),
-        "9": (False, "unknown_actor"),
+        "9": (False, "unknown_actor"), "10": (False, "self_delete"), "11": (True, "admin"),
     }
