@@ -4,7 +4,7 @@ A rolling hash over the hashes of neighbouring lines chooses chunk boundaries, s
 that inserted or deleted lines shift no boundary further on.  Chunks of two or
 more lines that occur again, in another document or the same one, are removed but
 for their first occurrence.  Grouping by the chunk's own bytes proves equality.
-Runs too short to hold a whole chunk are found by their pairs of neighbouring lines.
+Runs too short to hold a whole chunk are found by their pairs of neighbouring lines, grouped by their bytes as well.
 """
 
 from __future__ import annotations
@@ -65,13 +65,13 @@ def repeated_chunks(docs: DataFrame, window: int = 2) -> DataFrame:
 
 
 def _pairs(docs: DataFrame) -> DataFrame:
-    """Rows (doc_id, version, line, last, h1, h2): each line with text and the next such line, by their hashes."""
-    hashed = F.transform(F.split("text", "\n"), lambda text, i: F.struct(i.alias("line"), F.when(F.trim(text) != "", F.xxhash64(text)).alias("hash")))
-    full = docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(hashed, lambda x: x["hash"].isNotNull()).alias("full"))
+    """Rows (doc_id, version, line, last, text): each line with text, joined to the next such line."""
+    lines = F.transform(F.split("text", "\n"), lambda text, i: F.struct(i.alias("line"), text.alias("text")))
+    full = docs.select("doc_id", F.xxhash64("text").alias("version"), F.filter(lines, lambda x: F.trim(x["text"]) != "").alias("full"))
     zipped = full.select("doc_id", "version", F.explode_outer(F.arrays_zip(F.col("full").alias("a"), F.expr("slice(full, 2, size(full))").alias("b"))).alias("pair"))
-    return zipped.select(
-        "doc_id", "version", F.col("pair.a.line").alias("line"), F.col("pair.b.line").alias("last"), F.col("pair.a.hash").alias("h1"), F.col("pair.b.hash").alias("h2")
-    ).where("h2 is not null")
+    return zipped.where("pair.b is not null").select(
+        "doc_id", "version", F.col("pair.a.line").alias("line"), F.col("pair.b.line").alias("last"), F.concat_ws("\n", "pair.a.text", "pair.b.text").alias("text")
+    )
 
 
 def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
@@ -79,10 +79,10 @@ def repeated_lines(docs: DataFrame, window: int = 2) -> DataFrame:
     repeats = saved(repeated_chunks(docs, window), "line-repeats")
     places = _places(docs, window).select("doc_id", "version", "line", F.expr("line + size(lines) - 1").alias("last"), F.md5(F.array_join("lines", "\n")).alias("digest"))
     chunks = places.join(repeats, "digest").where("doc_id > first_doc or (doc_id = first_doc and line > first_line)")
-    same = _pairs(docs).groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first")).where("n > 1")
-    known = saved(same.select("h1", "h2", F.col("first.doc_id").alias("first_doc"), F.col("first.last").alias("first_last")), "line-pairs")
+    same = _pairs(docs).groupBy("text").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "line", "last")).alias("first")).where("n > 1")
+    known = saved(same.select(F.md5("text").alias("digest"), F.col("first.doc_id").alias("first_doc"), F.col("first.last").alias("first_last")), "line-pairs")
     # In a row of equal lines the pairs overlap; those that reach into the first one stay.
-    pairs = _pairs(docs).join(known, ["h1", "h2"]).where("doc_id > first_doc or (doc_id = first_doc and line > first_last)")
+    pairs = _pairs(docs).withColumn("digest", F.md5("text")).drop("text").join(known, "digest").where("doc_id > first_doc or (doc_id = first_doc and line > first_last)")
     stretch = ["doc_id", "version", "line", "last"]
     return chunks.select(*stretch).unionByName(pairs.select(*stretch))
 
