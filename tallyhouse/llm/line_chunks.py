@@ -43,10 +43,13 @@ def _chunked(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _places(docs: DataFrame, window: int) -> DataFrame:
-    """Rows (doc_id, version, line, lines): every chunk with two or more lines of text; ``version`` tells texts of one doc_id apart."""
+    """Rows (doc_id, version, line, lines): every chunk with two or more lines of text; ``version`` tells texts of one doc_id apart.
+
+    Chunks of just two lines are left to ``_pairs``, which holds each of them.
+    """
     chunks = _chunked(docs.select("doc_id", "text"), window)
     return chunks.select("doc_id", F.xxhash64("text").alias("version"), F.explode_outer("_chunks").alias("chunk")).select("doc_id", "version", "chunk.*").where(
-        "size(filter(lines, l -> trim(l) != '')) > 1"
+        "size(lines) > 2 and size(filter(lines, l -> trim(l) != '')) > 1"
     )
 
 
