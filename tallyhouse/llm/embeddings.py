@@ -8,16 +8,27 @@ still reach the threshold are computed in full, in double precision.
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.common import map_arrow, saved
 from tallyhouse.llm.components import components
 
+#: Every tile meets every other one, so each vector travels as often as there are tiles.  A large table is cut into tiles
+#: of so many bytes of double precision, a small one into tiles that give each core some pairs of tiles.
+TILE_BYTES = 16 << 20
+LEAST_TILE = 4096
+PAIRS_PER_CORE = 4
+MOST_TASKS = 4096
+#: Products of leading coordinates that are held at once.
+BLOCK = 1 << 22
+
 
 def _matrix(column) -> np.ndarray:
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -68,8 +79,9 @@ def compare(units: np.ndarray, left: np.ndarray, right: np.ndarray, axes: np.nda
         rest = np.sqrt(np.maximum(0, 1 - (turned[:, :stop] ** 2).sum(axis=1)))
         bounds.append(np.column_stack([turned[:, :stop], rest]))
     quick = bounds[0].astype(np.float32)  # single precision errs by less than the margin of 1e-5
-    for start in range(0, len(left), 1024):
-        rows = left[start : start + 1024]
+    step = max(1, BLOCK // max(1, len(right)))
+    for start in range(0, len(left), step):
+        rows = left[start : start + step]
         i, j = np.nonzero(quick[rows] @ quick[right].T >= threshold - 1e-5)
         for part in range(0, len(i), 1 << 17):
             a, b = rows[i[part : part + (1 << 17)]], right[j[part : part + (1 << 17)]]
@@ -81,7 +93,7 @@ def compare(units: np.ndarray, left: np.ndarray, right: np.ndarray, axes: np.nda
 
 def _compare_tiles(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     """For every vector with links between two tiles: (node, links, root), root being the smallest one reached here."""
-    order = pa.compute.sort_indices(table["node"])
+    order = pc.sort_indices(table["node"])
     table = table.take(order)
     nodes, copies, tiles = (table[c].to_numpy() for c in ("node", "copies", "tile"))
     units, cell = _units(table["embedding"]), table["other"].to_numpy()
@@ -99,13 +111,19 @@ def _compare_tiles(table: pa.Table, axes: np.ndarray, threshold: float) -> pa.Ta
     return pa.table({"node": nodes[found], "links": links[found], "root": nodes[labels[found]]})
 
 
-def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096) -> DataFrame:
+def tile_count(count: int, length: int, cores: int) -> int:
+    """Number of tiles for ``count`` vectors of ``length`` components."""
+    busy = math.isqrt(2 * PAIRS_PER_CORE * cores) + 1
+    return max(-(-count * length * 8 // TILE_BYTES), min(-(-count // LEAST_TILE), busy))
+
+
+def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int | None = None) -> DataFrame:
     """Rows (vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     ``n_links`` counts the other vectors with a cosine of at least ``threshold``, ``component_id`` is the smallest
     vec_id reachable over links, ``kept`` marks that vector.  Vectors that are null, empty or zero or hold null or
     non-finite components link with nothing, and vectors of different length never link.  Equal vectors are compared
-    once.
+    once.  ``tile`` is the number of vectors in a tile; by default it follows from the table (see ``tile_count``).
     """
     usable = "embedding is not null and exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf'))"
     rows = vectors.select("vec_id", "embedding")
@@ -119,7 +137,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096) -
         for place, value in sums.collect():  # length squared numbers
             moments[place] = value
         axes = np.linalg.eigh(moments.reshape(length, length))[1][:, ::-1].copy()
-        tiles = -(-count // tile)
+        tiles = -(-count // tile) if tile else tile_count(count, length, vectors.sparkSession.sparkContext.defaultParallelism)
         schema = same.select("node", "copies", "embedding").schema.add("place", "double")
         placed = map_arrow(same.select("node", "copies", "embedding"), partial(_first_axis, axis=axes[:, 0], names=schema.names), schema)
         placed = saved(placed, "vector-places")
@@ -127,6 +145,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, tile: int = 4096) -
         own = F.size(F.filter(F.lit(cuts), lambda c: c < F.col("place"))) if cuts else F.lit(0)
         cells = placed.withColumn("tile", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         cells = cells.withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        # Pairs of tiles are small to send but long to compare: they stay in tasks of their own.
+        cells = cells.repartition(min(tiles * (tiles + 1) // 2, MOST_TASKS), "low", "high")
         compared = _per_cell(cells, axes, threshold)
         found = compared if found is None else found.unionByName(compared)
     if found is None:
