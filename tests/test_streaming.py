@@ -97,3 +97,21 @@ def test_state_entries_stay_small_for_one_busy_key(spark, tmp_path):
             r.n for r in state.select(F.explode("map_value")).select(F.size("value.seqs").alias("n")).collect()
         ]
         assert sum(sizes) >= n - 301 - 60 and max(sizes) <= RANGE_EVENTS
+
+
+def test_state_has_few_parts_for_each_core(spark, tmp_path):
+    """Every part costs time in every batch, so a session made for large shuffles must not set their number."""
+    from tallyhouse.streaming.state import PARTITIONS, STATE_PARTS_PER_CORE
+
+    spark.range(20).selectExpr("id as seq", "timestamp_ntz'2025-01-01' as ts", "id % 3 as post_id", "1L as user_id").write.parquet(str(tmp_path / "hits"))
+    posts = spark.createDataFrame([(i, False, 0) for i in range(3)], "id long, is_deleted boolean, views long")
+    before = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, "40")
+    try:
+        counts = views.run_view_counts(spark, str(tmp_path / "hits"), posts, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+        assert sorted(r.hits for r in counts.collect()) == [6, 7, 7]
+        assert spark.conf.get(PARTITIONS) == "40"
+    finally:
+        spark.conf.set(PARTITIONS, before)
+    parts = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
+    assert len(parts) == STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism < 40
