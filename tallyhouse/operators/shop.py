@@ -47,7 +47,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import utc_wall_clock
 from tallyhouse.operators.replay import carry_last, keyed_fold, running_sum
-from tallyhouse.session import durable, session_time_zone
+from tallyhouse.session import saved, session_time_zone
 
 # Default payment rules: method, initial receipt status, whether it needs a
 # confirmation, reference prefix and how a confirmation is judged.
@@ -261,7 +261,7 @@ def _optimistic(
     created = F.col("valid_add") & (F.col("held") == 0)
     rows = rows.withColumn("created_seq", F.last(F.when(created, F.col("seq")), ignorenulls=True).over(upto))
     # Lines, restocks, levels and events all derive from these rows; compute them once.
-    rows = durable(rows)
+    rows = saved(rows, "cart-rows")
     finals = rows.filter(F.col("action") != "probe").groupBy(*line).agg(
         F.max_by("x", "seq").alias("q"), F.max_by("created_seq", "seq").alias("created_seq")
     )
@@ -276,17 +276,19 @@ def _optimistic(
         F.when(F.col("valid_add"), -q).when(F.col("valid_remove") & F.col("known"), q).otherwise(F.lit(0)).alias("delta"),
     ).unionByName(restocks.select("product_id", "seq", F.col("quantity").alias("delta")))
     levels = running_sum(moves.join(stock0.select("product_id"), "product_id", "left_semi"), ["product_id"], "seq", F.col("delta"), "moved")
-    levels = durable(
-        levels.join(stock0.select("product_id", "stock0"), "product_id").withColumn("level", F.col("stock0") + F.col("moved"))
+    levels = saved(
+        levels.join(stock0.select("product_id", "stock0"), "product_id").withColumn("level", F.col("stock0") + F.col("moved")), "stock-moves"
     )
     level_at = levels.select("product_id", "seq", "level")
-    short = (
+    # Every kind of row is matched with this short list.
+    short = saved(
         rows.filter("valid_add")
         .select("product_id", "seq")
         .join(level_at, ["product_id", "seq"])
         .filter(F.col("level") < 0)
         .select("product_id")
-        .distinct()
+        .distinct(),
+        "short-products",
     )
     events = rows.filter(F.col("action") != "probe").join(level_at, ["product_id", "seq"], "left").select(
         "product_id",
@@ -405,7 +407,7 @@ def replay_shop(
     )
     marks = marks.withColumn("neg_seq", -F.col("seq"))
     marks = carry_last(marks, ["user_id"], "neg_seq", F.when(F.col("action") == "checkout", F.col("seq")), "next_ck", inclusive=False)
-    seg_rows = durable(marks.select("seq", "user_id", "action", "product_id", "quantity", F.col("next_ck").alias("seg")))
+    seg_rows = saved(marks.select("seq", "user_id", "action", "product_id", "quantity", F.col("next_ck").alias("seg")), "cart-segments")
     cart_seg = seg_rows.filter(F.col("action").isin("add", "remove"))
     probes = seg_rows.filter(F.col("action") == "probe").select("seq", "user_id", "seg")
 
@@ -414,7 +416,7 @@ def replay_shop(
     confirms = e.filter(F.col("action") == "confirm").select("seq", "ts", "reference", "otp", "transaction_id", "delivered")
     earlier = None
     if past is not None:
-        earlier = durable(_past_receipts(past, rules, confirms).select(receipts.columns))
+        earlier = saved(_past_receipts(past, rules, confirms).select(receipts.columns), "past-receipts")
         receipts = receipts.unionByName(earlier)
     outcomes = _confirm_outcomes(confirms, receipts)
     failures = outcomes.filter(F.col("outcome") == "failed").select("seq", "user_id", F.col("ck_seq").alias("seg"))
@@ -463,7 +465,7 @@ def replay_shop(
     out = optimistic.join(short, "product_id", "left_anti").unionByName(out)
     if materialize:
         # The replay feeds several outputs; keep one reliable copy instead of replaying per output.
-        out = durable(out)
+        out = saved(out, "shop-replay")
 
     event_rows = out.filter(F.col("kind") == "event").select("seq", "product_id", "action", "outcome", "stock_after", "anomaly")
     if first_seq is not None:

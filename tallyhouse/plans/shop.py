@@ -13,6 +13,7 @@ from tallyhouse.operators.ids import number_rows
 from tallyhouse.plans.progress import Progress, begin, finish
 from tallyhouse.plans.publish import JobRun, output_root, publish_tables
 from tallyhouse.plans.sales import sales_report_job
+from tallyhouse.session import small_broadcasts
 from tallyhouse.sources import snapshot
 from tallyhouse.sources.sales_csv import write_sales_csv
 from tallyhouse.tables import TableSource
@@ -42,11 +43,12 @@ def current_replay(spark: SparkSession, root: str, output: str | None = None, un
     if last is None and before.runs:
         return _read(spark, before)
     past = _read(spark, before) if before.runs else None
-    replay = ops.replay_shop(events, t.shop_products, past=past)
-    for name in (*ops.GROWING, "stock"):
-        run.write(getattr(replay, name), name)
-    run.write(replay.lines.filter(F.col("seg").isNotNull()), "lines")
-    run.write(replay.lines.filter(F.col("seg").isNull()), "open_lines")
+    with small_broadcasts(spark):
+        replay = ops.replay_shop(events, t.shop_products, past=past)
+        for name in (*ops.GROWING, "stock"):
+            run.write(getattr(replay, name), name)
+        run.write(replay.lines.filter(F.col("seg").isNotNull()), "lines")
+        run.write(replay.lines.filter(F.col("seg").isNull()), "open_lines")
     return _read(spark, finish(before, run, last))
 
 
