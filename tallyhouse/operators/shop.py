@@ -532,7 +532,7 @@ def cart_contents(replay: ShopReplay) -> DataFrame:
 def _order_lines(replay: ShopReplay, products: DataFrame) -> DataFrame:
     """Order lines keyed by the checkout seq (order ids may be missing in the log)."""
     orders = replay.checkouts.filter("accepted").select(F.col("seq").alias("seg"), "user_id", "order_id")
-    lines = replay.lines.filter(F.col("seg").isNotNull()).join(orders, ["user_id", "seg"])
+    lines = replay.lines.filter(F.col("seg").isNotNull()).join(orders.hint("merge"), ["user_id", "seg"])
     w = Window.partitionBy("seg").orderBy("created_seq", "product_id")
     numbered = lines.withColumn("position", F.row_number().over(w).cast("int"))
     catalog = products.select(F.col("id").alias("product_id"), "name", "price", F.lit(True).alias("_listed"))
@@ -574,7 +574,7 @@ def checkout_orders(replay: ShopReplay, products: DataFrame) -> tuple[DataFrame,
     """(accepted checkouts as orders with receipt, refused checkouts with reason)."""
     subtotal = _order_lines(replay, products).groupBy("seg").agg(F.sum("line_total").cast("decimal(38,2)").alias("subtotal"))
     ck = replay.checkouts
-    accepted = ck.filter("accepted").join(subtotal.withColumnRenamed("seg", "seq"), "seq", "left").select(
+    accepted = ck.filter("accepted").join(subtotal.withColumnRenamed("seg", "seq").hint("merge"), "seq", "left").select(
         "order_id",
         "seq",
         "ts",
