@@ -603,7 +603,7 @@ def order_reconciliation(replay: ShopReplay, products: DataFrame) -> tuple[DataF
         F.count_if(F.col("outcome") == "failed").alias("failures"),
         F.max_by("outcome", "seq").alias("last_outcome"),
     )
-    joined = orders.join(counts.withColumnRenamed("ck_seq", "seq"), "seq", "left")
+    joined = orders.join(counts.withColumnRenamed("ck_seq", "seq").hint("merge"), "seq", "left")
     status = F.when(F.col("last_outcome") == "success", F.lit("paid")).when(F.col("last_outcome") == "failed", F.lit("failed")).otherwise(
         F.col("status")
     )
@@ -663,10 +663,10 @@ def paid_sales(replay: ShopReplay, products: DataFrame) -> DataFrame:
     """The lines of all orders that ended up paid, as rows of the sales ledger."""
     status, _ = order_reconciliation(replay, products)
     paid = status.filter(F.col("status") == "paid").select(F.col("seq").alias("seg")).join(
-        replay.checkouts.select(F.col("seq").alias("seg"), "ts"), "seg"
+        replay.checkouts.select(F.col("seq").alias("seg"), "ts").hint("merge"), "seg"
     )
     price = F.col("price").cast("decimal(18,2)")
-    lines = _order_lines(replay, products.drop("category_id")).join(paid, "seg")
+    lines = _order_lines(replay, products.drop("category_id")).join(paid.hint("merge"), "seg")
     return lines.join(products.select(F.col("id").alias("product_id"), "category_id"), "product_id", "left").select(
         F.concat(F.col("seg").cast("string"), F.lit("-"), F.col("position").cast("string")).alias("sale_id"),
         utc_wall_clock("ts", session_time_zone(products.sparkSession)).cast("date").alias("sale_date"),

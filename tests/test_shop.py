@@ -360,3 +360,23 @@ def test_cart_view_and_paid_sales(spark, case):
         assert r.paid_amount == sum(a for _, o, a in members if o["status"] == "paid") and r.lost_amount == sum(a for _, o, a in members if o["status"] != "paid")
         hours = [(paid_at[s] - at[s]).total_seconds() / 3600 for s, _, _ in members if s in paid_at]
         assert r.hours_to_pay == (pytest.approx(sum(hours) / len(hours)) if hours else None) and r.paid_pct == pytest.approx(100 * count["paid"] / len(members))
+
+
+def test_joins_over_the_log_send_little_through_the_driver(spark, tmp_path, monkeypatch):
+    """While the log is replayed only small tables are broadcast, and orders never are."""
+    from tallyhouse.plans import shop as plans
+    from tallyhouse.session import BROADCAST_KEY
+
+    limits, replay_shop = [], ops.replay_shop
+
+    def watched(*args, **kwargs):
+        limits.append(int(spark.conf.get(BROADCAST_KEY)))
+        return replay_shop(*args, **kwargs)
+
+    monkeypatch.setattr(ops, "replay_shop", watched)
+    before, root = spark.conf.get(BROADCAST_KEY), _folder("sf0.001")
+    replay = plans.current_replay(spark, root, str(tmp_path))
+    assert limits == [1 << 20] and spark.conf.get(BROADCAST_KEY) == before
+    products = spark.read.parquet(os.path.join(root, "shop_products.parquet"))
+    for report, joins in ((ops.checkout_orders(replay, products)[0], 2), (ops.order_reconciliation(replay, products)[0], 1), (ops.paid_sales(replay, products), 4)):
+        assert report._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == joins
