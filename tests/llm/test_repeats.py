@@ -3,6 +3,10 @@
 import hashlib
 import random
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from tallyhouse.llm import repeats
 
 
@@ -67,3 +71,38 @@ def test_a_widely_shared_passage_spreads_over_tasks(spark):
 
 def test_empty_table(spark):
     assert repeats.drop_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_anchors_use_the_whole_filter():
+    """Anchors are smallest hashes; as such they would crowd in the first bits of the filter, and few texts be told apart."""
+    anchors = repeats.stretches(random.Random(5).randbytes(40_000), 50)[0]
+    counts = np.bincount((anchors >> np.uint64(61)).astype(int), minlength=8)
+    assert counts.max() < 1.5 * counts.min()
+
+
+def test_packs_are_small_and_keep_every_cell():
+    """Made-up stretches of common words, as a task sends them."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices(["the", "station", "of", "every", "morning", "answers"], k=12)).encode() for _ in range(4000)]
+    rows = pa.record_batch({"first": range(4000), "last": range(4000), "cell": [i * 7 % 24 for i in range(4000)], "text": pa.array(texts, pa.binary())})
+    packed = pa.Table.from_batches(repeats._packs([rows, rows.slice(0, 0)], 5, ["pack", "packed"]))
+    assert sum(map(len, packed["packed"].to_pylist())) < rows.nbytes / 2
+    found = {}
+    for pack in packed["pack"].to_pylist():
+        for cell in repeats._cells(packed.filter(pc.equal(packed["pack"], pack))["packed"]):
+            (number,) = set(cell["cell"].to_pylist())
+            assert number not in found
+            found[number] = cell["first"].to_pylist()
+    assert found == {c: [i for i in range(4000) if i * 7 % 24 == c] for c in range(24)}
+
+
+def test_equal_prefixes_of_repetitive_texts():
+    rng = random.Random(7)
+    for size in (1, 2, 60, 500):
+        for letters in ("a", "ab", "abcd"):
+            raw = "".join(rng.choices(letters, k=size)).encode()
+            raw = raw[: size // 2] + raw[: size - size // 2]
+            order, group = repeats.equal_prefixes(np.frombuffer(raw, np.uint8), 20)
+            prefixes = [(raw * 21)[i : i + 20] for i in order.tolist()]
+            assert prefixes == sorted(prefixes) and sorted(order.tolist()) == list(range(size))
+            assert group.tolist() == np.cumsum([0, *(a != b for a, b in zip(prefixes, prefixes[1:]))]).tolist()
