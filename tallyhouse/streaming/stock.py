@@ -13,8 +13,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
@@ -32,18 +31,18 @@ class StockLevel(StatefulProcessor):
         self.level = handle.getValueState("level", LEVEL_SCHEMA)
         self.changes = handle.getMapState("changes", "first long", "seqs array<long>, quantities array<long>")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        set_seq, quantity, last_seq, last_ts, ranges, sums = self.level.get() if self.level.exists() else (None, 0, None, None, [], [])
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        set_seq, quantity, last_seq, last_ts, ranges, sums = self.level.get() or (None, 0, None, None, [], [])
         moves, renewed = {}, False
-        for part in rows:
-            part = part[part["quantity"].notna()]
-            for seq, ts, action, units in zip(part["seq"].tolist(), part["ts_micros"].tolist(), part["action"], part["quantity"].tolist()):
-                if last_seq is None or seq > last_seq:
-                    last_seq, last_ts = seq, ts
-                if action == "set" and (set_seq is None or seq > set_seq):
-                    set_seq, quantity, renewed = seq, int(units), True
-                elif action in ("adjust", "sale"):
-                    moves[seq] = int(units if action == "adjust" else -units)
+        for _, seq, ts, action, units in rows:
+            if units is None:
+                continue
+            if last_seq is None or seq > last_seq:
+                last_seq, last_ts = seq, ts
+            if action == "set" and (set_seq is None or seq > set_seq):
+                set_seq, quantity, renewed = seq, units, True
+            elif action in ("adjust", "sale"):
+                moves[seq] = units if action == "adjust" else -units
         totals = dict(zip(ranges, sums))
         for first, held in self._merged(list(ranges), moves, set_seq, renewed):
             if held:
@@ -53,7 +52,7 @@ class StockLevel(StatefulProcessor):
                 self.changes.removeKey((first,))
         ranges = sorted(totals)
         self.level.update((set_seq, quantity, last_seq, last_ts, ranges, [totals[r] for r in ranges]))
-        yield pd.DataFrame({"product_id": [key[0]], "quantity": [quantity + sum(totals.values())], "last_updated_micros": pd.array([last_ts], "Int64")})
+        yield Row(product_id=key[0], quantity=quantity + sum(totals.values()), last_updated_micros=last_ts)
 
     def _merged(self, ranges: list[int], moves: dict[int, int], set_seq: int | None, renewed: bool):
         """Yields every range that ``moves`` or a new set change, as (first seq, changes after the set)."""
@@ -79,7 +78,7 @@ def stock_level_stream(spark: SparkSession, events_path: str, products: DataFram
     events = reader.parquet(events_path)
     ids = products.select(F.col("id").alias("product_id")).distinct()
     known = events.join(ids, "product_id", "left_semi").select("product_id", "seq", F.unix_micros(F.col("ts").cast("timestamp")).alias("ts_micros"), "action", "quantity")
-    return known.groupBy("product_id").transformWithStateInPandas(StockLevel(), OUTPUT_SCHEMA, "update", "None")
+    return known.groupBy("product_id").transformWithState(StockLevel(), OUTPUT_SCHEMA, "update", "None")
 
 
 def run_stock_levels(

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import accounts as account_ops
@@ -115,3 +116,40 @@ def test_state_has_few_parts_for_each_core(spark, tmp_path):
         spark.conf.set(PARTITIONS, before)
     parts = [p for p in os.listdir(tmp_path / "ckpt" / "state" / "0") if p.isdigit()]
     assert len(parts) == STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism < 40
+
+
+class MemoryState:
+    """The state of one key, kept in a dict in place of a state store."""
+
+    def __init__(self):
+        self.held = {}
+        self.getValueState = self.getMapState = lambda name, *schemas: self
+
+    def exists(self):
+        return () in self.held
+
+    def get(self):
+        return self.held.get(())
+
+    def update(self, value):
+        self.held[()] = value
+
+    def getValue(self, key):
+        return self.held[key]
+
+    def updateValue(self, key, value):
+        self.held[key] = value
+
+    def removeKey(self, key):
+        del self.held[key]
+
+
+def test_stock_level_takes_plain_rows():
+    """No data frame per product and batch; large quantities stay exact beside missing ones."""
+    level = stock.StockLevel()
+    level.init(MemoryState())
+    event = lambda seq, action, quantity: Row(product_id=7, seq=seq, ts_micros=seq * 10, action=action, quantity=quantity)
+    many = 2**53 + 1
+    assert list(level.handleInputRows((7,), iter([event(1, "sale", None)]), None)) == [(7, 0, None)]
+    assert list(level.handleInputRows((7,), iter([event(5, "adjust", many), event(9, "set", None), event(8, "sale", 2)]), None)) == [(7, many - 2, 80)]
+    assert list(level.handleInputRows((7,), iter([event(6, "set", 10)]), None)) == [(7, 8, 80)]
