@@ -80,6 +80,24 @@ def test_anchors_use_the_whole_filter():
     assert counts.max() < 1.5 * counts.min()
 
 
+def test_short_texts_are_hashed_together(monkeypatch):
+    """Made-up texts of up to 120 letters, empty ones and one long line of dashes among them."""
+    rng = random.Random(8)
+    texts = [bytes(rng.choices(b"ab cd", k=rng.choice([0, 20, 49, 50, 51, 120]))) for _ in range(2000)] + [b"-" * 900, b"x" * 30, b""]
+    alone = [(i, *row) for i, text in enumerate(texts) for row in zip(*(x.tolist() for x in repeats.stretches(text, 50)[:4]))]
+    calls, found, single = [], [], repeats.stretches
+    monkeypatch.setattr(repeats, "stretches", lambda *args, **named: calls.append(1) or single(*args, **named))
+    for begin, text, ends in repeats._joined(pa.array(texts, pa.binary())):
+        anchor, start, end, digest, owner = repeats.stretches(text, 50, ends=ends)
+        before = np.append(0, ends)[owner]
+        found += zip(*(x.tolist() for x in (owner + begin, anchor, start - before, end - before, digest)))
+    assert found == alone
+    rows = pa.record_batch({"text": pa.array(texts, pa.binary())})
+    calls.clear()
+    list(repeats._anchors([rows], 50, 8))
+    assert 0 < len(calls) < 20
+
+
 def test_packs_are_small_and_keep_every_cell():
     """Made-up stretches of common words, as a task sends them."""
     rng = random.Random(6)
